@@ -20,23 +20,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except Exception:
-            return v
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, pd.Timestamp):
         return v.date()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
@@ -73,6 +68,12 @@ def compare(spark_df, con, sql: str, rel=1e-6):
     if len(got) != len(want):
         return f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
-        if len(g) != len(w) or not all(same_value(x, y, rel) for x, y in zip(g, w)):
+        if len(g) != len(w) or not all(_same(x, y, rel) for x, y in zip(g, w)):
             return f"row differs: {g} vs {w}"
     return None
+
+
+def _same(a, b, rel):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return same_value(a, b, rel)
