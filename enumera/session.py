@@ -69,3 +69,16 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of :func:`work_dir` for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value for Python workers.
+
+    Grouped pandas stages then run on executors that do not have this
+    package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
