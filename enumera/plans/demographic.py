@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enumera.operators import cleaning, demographic as demo
-from enumera.operators.features import engineer_features
+from enumera.operators.features import (ADULT, CHILD, child_share, dependency_ratio, engineer_features,
+                                        row_total)
 from enumera.sources.tables import DEMOGRAPHIC, read_table
 
 
@@ -24,6 +25,17 @@ def demographic_features(spark: SparkSession, data_dir: str, bucket_width: int =
     return engineer_features(clean_demographic(spark, data_dir), bucket_width=bucket_width)
 
 
+def demographic_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the row ratios and total but without adult_change.
+
+    Reports that never read adult_change use this and skip its shuffle.
+    """
+    rows = clean_demographic(spark, data_dir)
+    return (rows.transform(dependency_ratio)
+                .transform(lambda d: row_total(d, [CHILD, ADULT], "total_population_proxy"))
+                .transform(child_share))
+
+
 def pincode_geography(spark, data_dir):
     return demo.pincode_geography(clean_demographic(spark, data_dir))
 
@@ -77,19 +89,19 @@ def stress_index(spark, data_dir, n: int = 15):
 
 
 def state_child_workload(spark, data_dir, n: int = 10):
-    return demo.state_child_workload(demographic_features(spark, data_dir), n)
+    return demo.state_child_workload(demographic_ratios(spark, data_dir), n)
 
 
 def low_child_activity(spark, data_dir, n: int = 15):
-    return demo.low_child_activity(demographic_features(spark, data_dir), n)
+    return demo.low_child_activity(demographic_ratios(spark, data_dir), n)
 
 
 def district_dependency(spark, data_dir, n: int = 10):
-    return demo.district_dependency(demographic_features(spark, data_dir), n)
+    return demo.district_dependency(demographic_ratios(spark, data_dir), n)
 
 
 def service_access(spark, data_dir, n: int = 10):
-    return demo.service_access(demographic_features(spark, data_dir), n)
+    return demo.service_access(demographic_ratios(spark, data_dir), n)
 
 
 def urban_pressure(spark, data_dir, n: int = 10):
@@ -101,11 +113,11 @@ def welfare_targets(spark, data_dir, n: int = 10):
 
 
 def state_workforce(spark, data_dir, n: int = 10):
-    return demo.state_workforce(demographic_features(spark, data_dir), n)
+    return demo.state_workforce(demographic_ratios(spark, data_dir), n)
 
 
 def low_adult_activity(spark, data_dir, n: int = 10):
-    return demo.low_adult_activity(demographic_features(spark, data_dir), n)
+    return demo.low_adult_activity(demographic_ratios(spark, data_dir), n)
 
 
 def inequality_index(spark, data_dir, n: int = 10):
@@ -117,11 +129,27 @@ def growth_candidates(spark, data_dir, threshold: float = 15.0, n: int = 10):
 
 
 def national_activity(spark, data_dir):
-    return demo.national_activity(demographic_features(spark, data_dir))
+    return demo.national_activity(demographic_ratios(spark, data_dir))
 
 
 def pincode_features(spark, data_dir):
-    return demo.pincode_features(demographic_features(spark, data_dir))
+    return demo.pincode_features(demographic_ratios(spark, data_dir))
+
+
+def detect_anomalies(spark, data_dir, contamination: float = 0.001, n_trees: int = 300, seed: int = 42):
+    """Pincodes whose child-to-adult ratio an isolation forest isolates fastest."""
+    from enumera.operators.anomaly import detect_anomalies as forest
+    return forest(pincode_features(spark, data_dir), contamination=contamination, n_trees=n_trees, seed=seed)
+
+
+def anomaly_locations(spark, data_dir, contamination: float = 0.001):
+    from enumera.operators.anomaly import anomaly_locations as locate
+    return locate(detect_anomalies(spark, data_dir, contamination), pincode_geography(spark, data_dir))
+
+
+def anomaly_district_counts(spark, data_dir, contamination: float = 0.001, n: int = 10):
+    from enumera.operators.anomaly import anomaly_district_counts as count_by_district
+    return count_by_district(anomaly_locations(spark, data_dir, contamination), n)
 
 
 # ---------------------------------------------------------------------------
