@@ -20,6 +20,7 @@ from enumera.operators.demographic import pincode_features, top_migration_pincod
 from enumera.operators.features import engineer_features
 from enumera.operators.places import district_census
 from enumera.plans.biometric import merge_district_duplicates, normalize_geography
+from enumera.plans.demographic import DEMOGRAPHIC_FEATURES_SQL
 from enumera.plans.enrolment import typed_enrolment
 from enumera.session import fresh_dir
 from enumera.sources.files import parquet_sink, tolerant_shard_scan
@@ -81,3 +82,15 @@ def merge_district_duplicates_job(spark: SparkSession, data_dir: str, out_path:
     census = district_census(merged).first()
     log.info("%d districts: %s", census["district_count"], ", ".join(census["districts"]))
     return merged
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+DEMOGRAPHIC_ANALYSIS_JOB_SQL = DEMOGRAPHIC_FEATURES_SQL
+
+BIOMETRIC_SHARD_LOAD_SQL = """
+SELECT row_id, source_file, CAST(strptime(date, '%d-%m-%Y') AS DATE) AS date, state, district, pincode,
+       bio_age_5_17, bio_age_17_
+FROM biometric_rows
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from enumera.plans.biometric import DAILY_BIOMETRIC_SQL
+from enumera.plans.demographic import CLEAN_DEMOGRAPHIC_SQL
 from enumera.session import fresh_dir
 from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC
 from enumera.streaming import ingest
@@ -19,3 +21,8 @@ def biometric_daily_stream(spark, data_dir, out_dir: str | None = None):
     out_dir = out_dir or fresh_dir(spark, "biometric_daily")
     return ingest.biometric_daily_stream(spark, data_dir, f"{out_dir}/snapshots", f"{out_dir}/checkpoint",
                                          glob=f"{BIOMETRIC}*.parquet")
+
+
+# Reference SQL: once the whole table has arrived, the streams equal the batch results.
+DEMOGRAPHIC_INCREMENTAL_INGEST_SQL = CLEAN_DEMOGRAPHIC_SQL
+BIOMETRIC_DAILY_STREAM_SQL = DAILY_BIOMETRIC_SQL
