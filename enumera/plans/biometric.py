@@ -187,14 +187,14 @@ QUALIFY rank <= 20
 _RENAMES = f"""(SELECT t, min(district) AS new_name FROM (
     SELECT {py_title_sql(py_strip_sql('alias'))} AS t, district FROM district_aliases WHERE state IS NULL) x GROUP BY t)"""
 
-LOCALITY_LOADS_SQL = f"""
+_LOCALITY_LOADS_SQL = f"""
 SELECT coalesce(r.new_name, b.t) AS district, b.pincode, b.load, b.date FROM (
   SELECT {py_title_sql(py_strip_sql('district'))} AS t, pincode, bio_age_5_17 + bio_age_17_ AS load, date
   FROM biometric_rows) b LEFT JOIN {_RENAMES} r ON r.t = b.t
 """
 
 LOAD_SHARE_SQL = f"""
-WITH a AS (SELECT district, pincode, CAST(coalesce(sum(load), 0) AS BIGINT) AS load FROM ({LOCALITY_LOADS_SQL}) l
+WITH a AS (SELECT district, pincode, CAST(coalesce(sum(load), 0) AS BIGINT) AS load FROM ({_LOCALITY_LOADS_SQL}) l
            WHERE district IS NOT NULL AND pincode IS NOT NULL GROUP BY ALL)
 SELECT district, pincode, load, load / sum(load) OVER () AS share FROM a
 """
@@ -202,7 +202,7 @@ SELECT district, pincode, load, load / sum(load) OVER () AS share FROM a
 SEASONAL_FORECAST_SQL = f"""
 SELECT month, district, pincode, avg(load) AS predicted_monthly_load FROM (
   SELECT year(d) AS year, CAST(month(d) AS INTEGER) AS month, district, pincode, CAST(coalesce(sum(load), 0) AS BIGINT) AS load
-  FROM (SELECT *, CAST(strptime(date, '%d-%m-%Y') AS DATE) AS d FROM ({LOCALITY_LOADS_SQL}) l) x
+  FROM (SELECT *, CAST(strptime(date, '%d-%m-%Y') AS DATE) AS d FROM ({_LOCALITY_LOADS_SQL}) l) x
   WHERE district IS NOT NULL AND pincode IS NOT NULL GROUP BY ALL) m
 GROUP BY month, district, pincode
 """
@@ -255,6 +255,6 @@ FROM f GROUP BY ALL
 """
 
 DISTRICT_CENSUS_SQL = f"""
-SELECT count(DISTINCT district) AS district_count, list_sort(list(DISTINCT district)) AS districts
+SELECT count(DISTINCT district) AS district_count, list_sort(list(DISTINCT district) FILTER (WHERE district IS NOT NULL)) AS districts
 FROM ({MERGE_DISTRICT_DUPLICATES_SQL}) m
 """
