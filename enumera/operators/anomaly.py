@@ -103,7 +103,8 @@ def detect_anomalies(features: DataFrame, key: str = "pincode", value: str = "de
         return pd.DataFrame({"tree": tree, "leaf": np.arange(len(leaves)),
                              "upper": [u for u, _ in leaves], "path": [p for _, p in leaves]})
 
-    forest_df = sample.select("tree", "_x").groupBy("tree").applyInPandas(
+    parts = max(int(spark.sparkContext.defaultParallelism) * 2, 1)
+    forest_df = sample.select("tree", "_x").repartition(parts, "tree").groupBy("tree").applyInPandas(
         fit, "tree int, leaf int, upper double, path double")
     forest = forest_df.orderBy("tree", "leaf").collect()
     uppers: dict[int, list[float]] = {}

@@ -178,7 +178,13 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
         out["date"] = pd.to_datetime(out["date"]).dt.date
         return out[[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"]]
 
-    result = frame.select(*key_cols, "ds", "y").groupBy(*key_cols).applyInPandas(fit_group, schema)
+    # The series are tiny next to the work of fitting them, so adaptive
+    # execution would merge them into one task; an explicit partition count
+    # by key keeps the fits spread over every core (and satisfies the
+    # grouping's distribution, so no second shuffle follows).
+    parts = max(int(frame.sparkSession.sparkContext.defaultParallelism) * 2, 1)
+    spread = frame.select(*key_cols, "ds", "y").repartition(parts, *key_cols)
+    result = spread.groupBy(*key_cols).applyInPandas(fit_group, schema)
     return result if keys else result.drop("_series")
 
 

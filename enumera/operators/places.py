@@ -34,7 +34,8 @@ def literal_map(pairs: dict[str, str]) -> Column:
 
 
 def _lookup(m: Column, key: Column) -> Column:
-    return F.when(key.isNotNull(), F.try_element_at(m, key))
+    """The map's value for ``key``; null for a null or absent key."""
+    return F.try_element_at(m, key)
 
 
 def state_alias_map(state_aliases: DataFrame) -> Column:
