@@ -133,3 +133,15 @@ def seasonal_matrix(seasonal: DataFrame, top: DataFrame, drop_months=(1, 2, 8))
     joined = grid.join(seasonal, [*LOCALITY, "month"], "left")
     return joined.select("spot_label", "rank", "month",
                          F.coalesce(F.col("predicted_monthly_load"), F.lit(0.0)).alias("load"))
+
+
+def top_spot_months(seasonal: DataFrame, top: DataFrame) -> DataFrame:
+    """Seasonal rows of the top spots only, with their label and rank."""
+    return seasonal.join(F.broadcast(top.select(*LOCALITY, "spot_label", "rank")), LOCALITY, "inner")
+
+
+def seasonal_matrix_wide(matrix: DataFrame, drop_months=(1, 2, 8)) -> DataFrame:
+    """One row per top spot and one column per kept month, in rank order."""
+    months = [m for m in range(1, 13) if m not in set(drop_months)]
+    wide = matrix.groupBy("spot_label", "rank").pivot("month", months).agg(F.first("load"))
+    return wide.fillna(0.0).orderBy("rank")

@@ -104,6 +104,32 @@ def pincode_total_quantile(totals: DataFrame, q: float = 0.95) -> DataFrame:
     return totals.agg(F.percentile(F.col("total"), F.lit(float(q))).alias("quantile"))
 
 
+def filter_place_month(df: DataFrame, state: str, district: str, month: int = 9) -> DataFrame:
+    """Exact, case-sensitive place and a calendar month of any year."""
+    return filter_month(df, month).filter((F.col("state") == F.lit(state)) & (F.col("district") == F.lit(district)))
+
+
+def filter_place_ci(df: DataFrame, state: str, district: str) -> DataFrame:
+    """Place compared case-insensitively with the row text, without trimming."""
+    return df.filter((F.lower("state") == F.lit(state.lower())) & (F.lower("district") == F.lit(district.lower())))
+
+
+def pincode_enrolment(typed: DataFrame, state: str, district: str, month: int = 9) -> DataFrame:
+    """Sum of age_5_17 per pincode of one district in one month, as ``enrollment``."""
+    return (filter_place_month(typed, state, district, month).dropna(subset=["pincode"]).groupBy("pincode")
+            .agg(F.coalesce(F.sum("age_5_17"), F.lit(0)).cast("long").alias("enrollment")))
+
+
+def service_thresholds(stats: DataFrame, keys=("state", "district")) -> DataFrame:
+    """Per group of pincode enrollments: mu, sample sigma and the two thresholds."""
+    agg = stats.groupBy(*keys).agg(F.avg("enrollment").alias("mu"), F.stddev_samp("enrollment").alias("sigma"))
+    return agg.withColumns({
+        "low_thresh": F.when(F.col("sigma").isNull(), F.lit(0.0))
+                       .otherwise(F.greatest(F.lit(0.0), F.col("mu") - F.col("sigma"))),
+        "high_thresh": F.col("mu") + 2 * F.col("sigma"),
+    })
+
+
 def service_status(typed: DataFrame, month: int = 9) -> DataFrame:
     """Under-, over- or normally served pincodes of every district in a month.
 
@@ -138,7 +164,7 @@ def service_exceptions(status: DataFrame) -> DataFrame:
 
 def childcare_demand(typed: DataFrame, state: str, district: str, n: int = 30) -> DataFrame:
     """Top pincodes of a district (names compared case-insensitively) by age_0_5."""
-    rows = typed.filter((F.lower("state") == F.lit(state.lower())) & (F.lower("district") == F.lit(district.lower())))
+    rows = filter_place_ci(typed, state, district)
     agg = (rows.dropna(subset=["pincode"]).groupBy("pincode")
            .agg(F.coalesce(F.sum("age_0_5"), F.lit(0)).cast("long").alias("age_0_5")))
     return top_n(agg, [F.col("age_0_5").desc(), *pincode_order()], n)

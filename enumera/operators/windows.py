@@ -40,6 +40,9 @@ def ordered_lag(df: DataFrame, key: str, order_col: str, tiebreak: str, value: s
         "_local_prev": F.lag(value).over(in_chunk),
         "_chunk_first": F.row_number().over(in_chunk) == 1,
     })
+    # The summary needs none of the window's columns, so Catalyst plans it
+    # as a narrow scan with a map-side partial aggregate: only one row per
+    # chunk and task is shuffled, never the rows themselves.
     summary = (rows.groupBy(*chunk_cols)
                    .agg(F.max_by(F.col(value), F.col(tiebreak)).alias("_chunk_last")))
     by_chunk = Window.partitionBy(key).orderBy(order_col, "_bucket")

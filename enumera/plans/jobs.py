@@ -65,6 +65,15 @@ def enrolment_to_typed_job(spark: SparkSession, data_dir: str, out_path: str) ->
     return spark.read.parquet(out_path)
 
 
+def csv_to_parquet(spark: SparkSession, csv_path, out_path: str, dayfirst: bool = True) -> DataFrame:
+    """Raw enrolment CSV to typed Parquet: mixed dates, 32-bit counts (a missing count fails)."""
+    from enumera.operators.enrolment import enrolment_to_typed
+    from enumera.sources.files import csv_scan
+
+    parquet_sink(enrolment_to_typed(csv_scan(spark, csv_path), dayfirst), out_path)
+    return spark.read.parquet(out_path)
+
+
 def normalize_geography_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write biometric rows with canonical names to a new path, never over the input."""
     source = table_path(data_dir, BIOMETRIC).rstrip("/")

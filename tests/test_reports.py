@@ -93,3 +93,25 @@ def test_spike_and_drop_earliest_tie(spark):
                                   "date date, total long")
     got = {r.kind: (r.date, r.total) for r in bio.spike_and_drop(daily).collect()}
     assert got == {"spike": (dt.date(2025, 1, 1), 5), "drop": (dt.date(2025, 1, 3), 1)}
+
+
+def test_pincode_enrolment_and_thresholds(spark):
+    rows = [(dt.date(2024, 9, 2), "S", "D", "1", 0, 4, 0), (dt.date(2025, 9, 2), "S", "D", "1", 0, 6, 0),
+            (dt.date(2025, 9, 3), "S", "D", "2", 0, 20, 0), (dt.date(2025, 8, 3), "S", "D", "2", 0, 99, 0),
+            (dt.date(2025, 9, 3), "s", "D", "3", 0, 7, 0)]
+    df = spark.createDataFrame(rows, "date date, state string, district string, pincode string, "
+                                     "age_0_5 int, age_5_17 int, age_18_greater int")
+    per_pin = enr.pincode_enrolment(df, "S", "D")
+    assert {r.pincode: r.enrollment for r in per_pin.collect()} == {"1": 10, "2": 20}
+    th = enr.service_thresholds(per_pin.withColumn("state", F.lit("S")).withColumn("district", F.lit("D"))).first()
+    assert th.mu == 15 and th.sigma == pytest.approx(7.0711, abs=1e-4) and th.low_thresh == pytest.approx(7.9289, abs=1e-4)
+
+
+def test_wide_seasonal_matrix(spark):
+    seasonal = spark.createDataFrame([(3, "D", "1", 5.0), (1, "D", "1", 9.0), (4, "E", "2", 2.0)],
+                                     "month int, district string, pincode string, predicted_monthly_load double")
+    top = bio.top_annual_spots(seasonal, 2)
+    assert [r.spot_label for r in top.collect()] == ["D (1)", "E (2)"]
+    assert bio.top_spot_months(seasonal, top).count() == 3
+    wide = bio.seasonal_matrix_wide(bio.seasonal_matrix(seasonal, top)).collect()
+    assert wide[0]["3"] == 5.0 and wide[0]["4"] == 0.0 and "1" not in wide[0].asDict()

@@ -32,3 +32,18 @@ def test_csv_shards_align_by_name_and_map_missing_tokens(spark, tmp_path):
 def test_geography_job_refuses_to_overwrite_its_input(spark, small_dir):
     with pytest.raises(ValueError):
         normalize_geography_job(spark, small_dir, os.path.join(small_dir, "biometric_rows.parquet"))
+
+
+def test_csv_to_parquet_types_counts(spark, tmp_path):
+    from enumera.plans.jobs import csv_to_parquet
+    raw = tmp_path / "enrol.csv"
+    raw.write_text("row_id,source_file,date,state,district,pincode,age_0_5,age_5_17,age_18_greater\n"
+                   "1,e.csv,02-09-2025,S,D,411001,1,2,3\n2,e.csv,2025-09-03,S,D,411001,4,5,6\n")
+    out = csv_to_parquet(spark, str(raw), str(tmp_path / "typed"))
+    assert dict(out.dtypes)["age_0_5"] == "int" and dict(out.dtypes)["date"] == "date"
+    assert sorted(r.age_18_greater for r in out.collect()) == [3, 6]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("row_id,source_file,date,state,district,pincode,age_0_5,age_5_17,age_18_greater\n"
+                   "1,e.csv,02-09-2025,S,D,411001,,2,3\n")
+    with pytest.raises(Exception):
+        csv_to_parquet(spark, str(bad), str(tmp_path / "typed_bad"))
