@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import compare, duckdb_over
 
-MODULES = ["demographic", "enrolment", "biometric", "profile", "forecast", "jobs", "streams"]
+MODULES = ["demographic", "enrolment", "biometric", "profile", "forecast", "jobs", "streams", "quality"]
 SKIP: set[str] = set()
 
 

@@ -12,7 +12,7 @@ def plan_of(df) -> str:
 
 
 def sql_backed():
-    for m in ["demographic", "enrolment", "biometric", "profile"]:
+    for m in ["demographic", "enrolment", "biometric", "profile", "quality"]:
         mod = importlib.import_module(f"enumera.plans.{m}")
         for attr in sorted(dir(mod)):
             name = attr[:-4].lower()

@@ -115,3 +115,17 @@ def test_wide_seasonal_matrix(spark):
     assert bio.top_spot_months(seasonal, top).count() == 3
     wide = bio.seasonal_matrix_wide(bio.seasonal_matrix(seasonal, top)).collect()
     assert wide[0]["3"] == 5.0 and wide[0]["4"] == 0.0 and "1" not in wide[0].asDict()
+
+
+def test_days_behind_delivery_across_buckets(spark):
+    from enumera.operators.quality import days_behind_delivery, resent_copies
+    days = [10, 12, 11, 30, 5, None, 31, 29]
+    df = spark.createDataFrame([(i, "a.csv" if i < 4 else "b.csv", d) for i, d in enumerate(days)],
+                               "row_id long, source_file string, d int")
+    for width in (1, 3, 1 << 20):
+        got = {r.row_id: r.days_late for r in days_behind_delivery(df, F.col("d"), bucket_rows=width).collect()}
+        assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 25, 5: None, 6: 0, 7: 2}
+    copies = spark.createDataFrame([(1, "a", "x", 1), (2, "a", "x", 1), (3, "b", "x", 1), (4, "b", "y", None),
+                                    (5, "b", "y", None)], "row_id long, source_file string, k string, v int")
+    got = {r.source_file: (r.rows, r.resent_copies) for r in resent_copies(copies, ["k", "v"], "t").collect()}
+    assert got == {"a": (2, 1), "b": (3, 2)}
