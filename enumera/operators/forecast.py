@@ -182,7 +182,7 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
     # execution would merge them into one task; an explicit partition count
     # by key keeps the fits spread over every core (and satisfies the
     # grouping's distribution, so no second shuffle follows).
-    parts = max(int(frame.sparkSession.sparkContext.defaultParallelism) * 2, 1)
+    parts = max(int(frame.sparkSession.sparkContext.defaultParallelism) * 2, 1) if keys else 1
     spread = frame.select(*key_cols, "ds", "y").repartition(parts, *key_cols)
     result = spread.groupBy(*key_cols).applyInPandas(fit_group, schema)
     return result if keys else result.drop("_series")

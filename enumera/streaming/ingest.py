@@ -5,12 +5,16 @@ progress in a checkpoint folder, so a stopped job resumes where it left off:
 the cleaned table is written by the file sink, whose commit log makes each
 shard land exactly once; the daily totals live in the state store (one row
 per calendar day, so state stays small however many rows arrive) and every
-micro-batch rewrites a snapshot folder named after its batch id, which makes
-a replayed batch harmless.
+micro-batch writes a snapshot into a new attempt folder under its batch id;
+readers take the newest completed attempt of the highest batch, so a
+replayed batch neither duplicates nor deletes anything.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +58,8 @@ def demographic_incremental_ingest(spark: SparkSession, source: str, table_path:
 
 def _snapshot_writer(snapshots: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:012d}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{snapshots}/batch={batch_id:012d}/attempt={attempt}")
     return write
 
 
@@ -76,10 +81,18 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     from enumera.sources.files import _hadoop_path
 
     fs, root = _hadoop_path(spark, snapshots)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch="))
-    if not names:
+    jvm = spark.sparkContext._jvm
+    batches = sorted((st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("batch=")),
+                     key=lambda p: p.getName(), reverse=True)
+    for batch in batches:
+        done = sorted((st.getPath() for st in fs.listStatus(batch)
+                       if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))),
+                      key=lambda p: p.getName())
+        if done:
+            latest = spark.read.parquet(done[-1].toString())
+            break
+    else:
         raise RuntimeError("no batch has completed yet")
-    latest = spark.read.parquet(f"{snapshots}/{names[-1]}")
     return latest.withColumn("total", F.col(CHILD) + F.col(ADULT))
 
 
