@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from enumera.session import ship_by_value, work_dir
+from enumera.session import materialize, ship_by_value
 
 ship_by_value(__name__)
 
@@ -79,8 +79,7 @@ def detect_anomalies(features: DataFrame, key: str = "pincode", value: str = "de
                      seed: int = 42) -> DataFrame:
     """Rows of ``features`` whose ``value`` isolates unusually fast, flagged -1."""
     spark = features.sparkSession
-    work_dir(spark)
-    points = features.filter(F.col(value).isNotNull()).checkpoint(eager=True)
+    points = materialize(features.filter(F.col(value).isNotNull()), "anomaly-points")
     n = points.count()
     if n == 0:
         return points.withColumn("anomaly_flag", F.lit(-1).cast("int")).limit(0)

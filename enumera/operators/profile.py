@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enumera.operators.places import literal_map
+from enumera.session import materialize
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -31,24 +32,73 @@ def _long(df: DataFrame, cols) -> DataFrame:
     ])).alias("x")).select("x.column_name", "x.value")
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, probs=QUARTILES,
+                    rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per ``group``.
+
+    No task ever holds a whole group: the values are range-partitioned and
+    placed by sampled boundaries, so partitions are balanced), each row keeps
+    its partition number, and the result is written to the work folder so
+    those numbers stay fixed.
+    Per-partition counts (a small table) give every partition's rank offset;
+    each wanted rank is then read by numbering the rows of just the
+    partition that holds it.
+    """
+    spark = long.sparkSession
+    values = long.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    total = values.count()
+    parts = max(int(spark.sparkContext.defaultParallelism) * 2, -(-total // rows_per_partition), 1)
+    ranged = materialize(values.repartitionByRange(parts, "g", "v").withColumn("pid", F.spark_partition_id()),
+                         "quantile-ranges")
+    sizes = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("size"))
+    by_pid = Window.partitionBy("g").orderBy("pid")
+    sizes = sizes.withColumns({"start": F.coalesce(F.sum("size").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)),
+                                                   F.lit(0)),
+                               "n": F.sum("size").over(Window.partitionBy("g"))})
+    wanted = sizes.select("g", "n").distinct().select("g", "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("q"))
+    wanted = wanted.select("g", "q.qi", "q.p", (F.col("q.p") * (F.col("n") - 1)).alias("pos"))
+    ranks = wanted.select("g", "qi", "pos", F.floor("pos").cast("long").alias("rank")).unionByName(
+        wanted.select("g", "qi", "pos", F.ceil("pos").cast("long").alias("rank")))
+    located = ranks.join(sizes, "g").filter((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("size")))
+    needed = located.select("g", "pid").distinct()
+    in_part = Window.partitionBy("g", "pid").orderBy("v")
+    numbered = (ranged.join(F.broadcast(needed), ["g", "pid"])
+                .withColumn("_i", F.row_number().over(in_part) - 1))
+    picked = numbered.join(located.select("g", "pid", "qi", "pos", "rank", "start"), ["g", "pid"]) \
+                     .filter(F.col("_i") == F.col("rank") - F.col("start"))
+    qv = picked.groupBy("g", "qi", "pos").agg(F.min(F.when(F.col("rank") == F.floor("pos"), F.col("v"))).alias("lo"),
+                                               F.max(F.when(F.col("rank") == F.ceil("pos"), F.col("v"))).alias("hi"))
+    frac = F.col("pos") - F.floor("pos")
+    qv = qv.select("g", "qi", (F.col("lo") + frac * (F.col("hi") - F.col("lo"))).alias("q"))
+    return qv.groupBy("g").pivot("qi", list(range(len(probs)))).agg(F.first("q")) \
+             .toDF("g", *[f"q{i}" for i in range(len(probs))]).withColumnRenamed("g", group)
+
+
 def describe(df: DataFrame, cols, approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column.
 
-    Quartiles are exact and linearly interpolated by default; with
-    ``approx_accuracy`` they come from ``percentile_approx``, whose rank error
-    is at most ``count / approx_accuracy`` and whose memory does not grow with
-    the number of distinct values.
+    Quartiles are exact and linearly interpolated by default, through
+    :func:`exact_quantiles`; with ``approx_accuracy`` they come from
+    ``percentile_approx``, whose rank error is at most
+    ``count / approx_accuracy`` and which needs one pass and no sort.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    long = _long(df, cols)
+    stats = [F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+             F.min("value").alias("min"), F.max("value").alias("max")]
     if approx_accuracy:
-        q = F.percentile_approx("value", probs, approx_accuracy)
+        probs = F.array(*[F.lit(p) for p in QUARTILES])
+        agg = long.groupBy("column_name").agg(*stats, F.percentile_approx("value", probs, approx_accuracy).alias("_q"))
+        agg = agg.select("*", *[F.col("_q")[i].alias(f"q{i}") for i in range(3)])
     else:
-        q = F.percentile(F.col("value"), probs)
-    agg = _long(df, cols).groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
-    return agg.select("column_name", "count", "mean", "stddev", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+        long = materialize(long, "describe-values")  # one evaluation serves stats, counts and the sort
+        agg = long.groupBy("column_name").agg(*stats).join(exact_quantiles(long, "column_name", "value"),
+                                                           "column_name", "left")
+    return agg.select("column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
+                      F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 100, lo: float | None = None, hi: float | None = None) -> DataFrame:

@@ -82,3 +82,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but evaluates the input a
+    single time (a reliable checkpoint of an unpersisted plan evaluates it
+    twice), and the written table survives the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

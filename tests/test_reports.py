@@ -129,3 +129,16 @@ def test_days_behind_delivery_across_buckets(spark):
                                     (5, "b", "y", None)], "row_id long, source_file string, k string, v int")
     got = {r.source_file: (r.rows, r.resent_copies) for r in resent_copies(copies, ["k", "v"], "t").collect()}
     assert got == {"a": (2, 1), "b": (3, 2)}
+
+
+def test_exact_quantiles_match_numpy_on_many_partitions(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 50, 3000).astype(float)
+    b = rng.normal(0, 1, 1001)
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.q0, r.q1, r.q2) for r in profile.exact_quantiles(df, "g", "v", rows_per_partition=97).collect()}
+    for name, vals in (("a", a), ("b", b), ("c", np.array([4.0]))):
+        assert got[name] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
+    assert "d" not in got
