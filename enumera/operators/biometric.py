@@ -67,9 +67,20 @@ def spike_and_drop(daily: DataFrame) -> DataFrame:
     return both.filter(F.col("x.date").isNotNull()).select("x.kind", "x.date", "x.total")
 
 
+def _by_raw_names(df: DataFrame, names: list[str]) -> DataFrame:
+    """Band sums per raw name spelling.
+
+    Canonical names depend only on the raw ones, so reports grouped by a
+    canonical name first sum per raw spelling (combined map-side) and run
+    the string expressions on those few groups instead of on every row.
+    """
+    return df.groupBy(*names).agg(F.sum(CHILD).alias(CHILD), F.sum(ADULT).alias(ADULT))
+
+
 def state_biometric(df: DataFrame, district_homes: DataFrame) -> DataFrame:
     """Band sums per cleaned state, split-state districts moved to their home state."""
-    rows = resolve_multi_state_districts(clean_place_columns(df), district_homes)
+    pre = _by_raw_names(df, ["state", "district"])
+    rows = resolve_multi_state_districts(clean_place_columns(pre), district_homes)
     agg = (rows.filter(F.col("state_clean").isNotNull()).groupBy("state_clean")
            .agg(_sum0(CHILD, CHILD), _sum0(ADULT, ADULT)))
     return agg.withColumn("total_biometric", F.col(CHILD) + F.col(ADULT))
@@ -88,7 +99,8 @@ def region_totals(regions: DataFrame, states: DataFrame) -> DataFrame:
 
 def top_biometric_districts(df: DataFrame, n: int = 20) -> DataFrame:
     """Districts by cleaned name alone (equal names in two states merge)."""
-    rows = clean_place_columns(df).filter(F.col("district_clean").isNotNull())
+    pre = _by_raw_names(df.withColumn("state", F.lit(None).cast("string")), ["district", "state"])
+    rows = clean_place_columns(pre).filter(F.col("district_clean").isNotNull())
     agg = rows.groupBy("district_clean").agg(_sum0(CHILD, CHILD), _sum0(ADULT, ADULT))
     agg = agg.withColumn("total_biometric", F.col(CHILD) + F.col(ADULT))
     return top_n(agg, [F.col("total_biometric").desc(), F.col("district_clean").asc()], n)
@@ -111,10 +123,15 @@ def load_share(rows: DataFrame) -> DataFrame:
 
 
 def seasonal_forecast(rows: DataFrame) -> DataFrame:
-    """Mean over the years with data of the monthly load per locality."""
+    """Mean over the years with data of the monthly load per locality.
+
+    ``rows`` carries ``district``, ``pincode``, ``load`` and either ``date``
+    or ``year`` and ``month`` (partial sums are fine).
+    """
     kept = rows.dropna(subset=LOCALITY)
-    monthly = kept.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), *LOCALITY) \
-                  .agg(_sum0("load", "_load"))
+    if "year" not in kept.columns:
+        kept = kept.withColumns({"year": F.year("date"), "month": F.month("date")})
+    monthly = kept.groupBy("year", "month", *LOCALITY).agg(_sum0("load", "_load"))
     return monthly.groupBy("month", *LOCALITY).agg(F.avg("_load").alias("predicted_monthly_load"))
 
 

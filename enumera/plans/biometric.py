@@ -50,12 +50,15 @@ def top_biometric_districts(spark, data_dir, n: int = 20):
 
 
 def locality_loads(spark: SparkSession, data_dir: str, with_dates: bool = False) -> DataFrame:
-    """Biometric rows with renamed districts and the row load."""
-    rows = read_table(spark, data_dir, BIOMETRIC)
+    """Load sums per raw district spelling and pincode (and year and month),
+    with the district renamed afterwards: the rename runs on groups, not rows."""
+    rows = bio.row_load(read_table(spark, data_dir, BIOMETRIC))
+    keys = ["district", "pincode"]
     if with_dates:
-        rows = bio.with_strict_dates(rows)
-    rows = places.renamed_districts(rows, read_table(spark, data_dir, DISTRICT_ALIASES))
-    return bio.row_load(rows)
+        rows = bio.with_strict_dates(rows).withColumns({"year": F.year("date"), "month": F.month("date")})
+        keys += ["year", "month"]
+    partial = rows.groupBy(*keys).agg(F.sum("load").alias("load"))
+    return places.renamed_districts(partial, read_table(spark, data_dir, DISTRICT_ALIASES))
 
 
 def load_share(spark, data_dir):

@@ -108,9 +108,10 @@ def allocation_consistency(spark, data_dir, until: str = FUTURE_UNTIL):
 def state_load_forecast(spark, data_dir, horizon: int = 180):
     """180-day forecast of each canonical state's daily load, one model per state."""
     rows = bio.row_load(bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC)))
-    rows = rows.withColumn("state", normalize_state(F.col("state"), state_alias_map(read_table(spark, data_dir, STATE_ALIASES))))
-    series = (rows.filter(F.col("state").isNotNull()).groupBy("state", F.col("date").alias("ds"))
-              .agg(F.coalesce(F.sum("load"), F.lit(0)).cast("double").alias("y")))
+    partial = rows.filter(F.col("state").isNotNull()).groupBy("state", F.col("date").alias("ds")).agg(
+        F.sum("load").alias("load"))
+    canon = partial.withColumn("state", normalize_state(F.col("state"), state_alias_map(read_table(spark, data_dir, STATE_ALIASES))))
+    series = canon.groupBy("state", "ds").agg(F.coalesce(F.sum("load"), F.lit(0)).cast("double").alias("y"))
     out = fc.forecast_series(series, ["state"], horizon=horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
     return _clipped(out, ["state"])
 

@@ -39,11 +39,11 @@ def late_arrival_profile(spark, data_dir, late_after_days: int = 7):
 
 def district_load_forecast(spark, data_dir, horizon: int = 90):
     """Daily biometric load forecast per canonical (state, district), one model each."""
-    rows = normalize_geography(with_strict_dates(read_table(spark, data_dir, BIOMETRIC)),
-                               read_table(spark, data_dir, STATE_ALIASES), read_table(spark, data_dir, DISTRICT_ALIASES),
-                               district_col="district")
-    rows = row_load(rows.dropna(subset=["state", "district"]))
-    series = (rows.groupBy("state", "district", F.col("date").alias("ds"))
+    rows = row_load(with_strict_dates(read_table(spark, data_dir, BIOMETRIC)).dropna(subset=["state", "district"]))
+    partial = rows.groupBy("state", "district", "date").agg(F.sum("load").alias("load"))
+    canon = normalize_geography(partial, read_table(spark, data_dir, STATE_ALIASES),
+                                read_table(spark, data_dir, DISTRICT_ALIASES), district_col="district")
+    series = (canon.groupBy("state", "district", F.col("date").alias("ds"))
               .agg(F.coalesce(F.sum("load"), F.lit(0)).cast("double").alias("y")))
     out = fc.forecast_series(series, ["state", "district"], horizon=horizon, changepoint_prior_scale=0.5)
     return out.select("state", "district", "date", *[F.greatest(F.col(c), F.lit(0.0)).alias(c)
