@@ -133,9 +133,13 @@ def merge_district_duplicates(typed: DataFrame, state: str, state_aliases: DataF
     The merge is a grouped sum on (date, state, district, pincode), combined
     map-side before its shuffle.
     """
-    canon = typed.withColumn("state", normalize_state(F.col("state"), state_alias_map(state_aliases)))
-    rows = canon.filter(F.col("state") == F.lit(state))
-    rows = canonical_districts(rows, state, DistrictAliases(district_aliases))
+    spellings = {state} | {r["alias"] for r in _collect_small(state_aliases, ["alias", "state"])
+                           if r["state"] == state and r["alias"] is not None}
+    # A row belongs to the state when its stripped, title-cased name is the
+    # state or one of its aliases; every kept row's canonical state is then
+    # the state itself, so the name expression runs once per row.
+    rows = typed.filter(py_title(py_strip(F.col("state"))).isin(*sorted(spellings)))
+    rows = canonical_districts(rows.withColumn("state", F.lit(state)), state, DistrictAliases(district_aliases))
     ages = ["age_0_5", "age_5_17", "age_18_greater"]
     return (rows.groupBy("date", "state", "district", "pincode")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ages]))
