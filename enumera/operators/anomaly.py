@@ -17,7 +17,7 @@ As a Spark job:
 3. The forest (at most ``n_trees * 2 ** depth`` intervals, a bound fixed by
    the parameters) is broadcast and points are scored by a vectorised pandas
    UDF.
-4. The cut is an exact ``percentile`` of the scores.
+4. The cut is an exact ``percentile`` of the scores, a scalar subquery.
 """
 
 from __future__ import annotations
@@ -125,10 +125,10 @@ def detect_anomalies(features: DataFrame, key: str = "pincode", value: str = "de
         mean = total / max(len(shipped.value), 1)
         return pd.Series(np.power(2.0, -mean / norm))
 
-    scored = points.withColumn("_score", score(F.col(value).cast("double")))
-    cut = scored.agg(F.percentile(F.col("_score"), F.lit(1.0 - contamination)).alias("_cut"))
-    flagged = scored.crossJoin(F.broadcast(cut)).filter(F.col("_score") > F.col("_cut"))
-    return flagged.drop("_score", "_cut").withColumn("anomaly_flag", F.lit(-1).cast("int"))
+    scored = materialize(points.withColumn("_score", score(F.col(value).cast("double"))), "anomaly-scores")
+    cut = scored.agg(F.percentile(F.col("_score"), F.lit(1.0 - contamination))).scalar()
+    flagged = scored.filter(F.col("_score") > cut)
+    return flagged.drop("_score").withColumn("anomaly_flag", F.lit(-1).cast("int"))
 
 
 def anomaly_locations(anomalies: DataFrame, geography: DataFrame) -> DataFrame:

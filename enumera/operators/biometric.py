@@ -113,13 +113,12 @@ def load_share(rows: DataFrame) -> DataFrame:
     """Load per (district, pincode) and its share of all load.
 
     ``rows`` carries ``district``, ``pincode`` and ``load``.  The grand total
-    is a one-row aggregate attached by a broadcast cross join.
+    is a scalar subquery over the aggregate.
     """
     kept = rows.dropna(subset=LOCALITY)
     agg = kept.groupBy(*LOCALITY).agg(_sum0("load", "load"))
-    total = agg.agg(F.sum("load").cast("double").alias("_all"))
-    return agg.crossJoin(F.broadcast(total)).select(
-        *LOCALITY, "load", F.try_divide(F.col("load").cast("double"), F.col("_all")).alias("share"))
+    total = agg.agg(F.sum("load").cast("double")).scalar()
+    return agg.select(*LOCALITY, "load", F.try_divide(F.col("load").cast("double"), total).alias("share"))
 
 
 def seasonal_forecast(rows: DataFrame) -> DataFrame:

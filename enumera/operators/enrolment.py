@@ -188,10 +188,11 @@ def _fit(summary: DataFrame) -> DataFrame:
 def age_trendline(summary: DataFrame) -> DataFrame:
     """Least-squares line of age_5_17 on age_0_5, with each district's fitted value.
 
-    The fit is a one-row aggregate, attached by a broadcast cross join.
+    The fit is a one-row aggregate used as a scalar subquery.
     """
-    fit = _fit(summary)
-    out = summary.select("district", "age_0_5", "age_5_17").crossJoin(F.broadcast(fit))
+    fit = _fit(summary).select(F.struct("slope", "intercept")).scalar()
+    out = summary.select("district", "age_0_5", "age_5_17",
+                         fit.getField("slope").alias("slope"), fit.getField("intercept").alias("intercept"))
     return out.withColumn("fitted", F.col("slope") * F.col("age_0_5") + F.col("intercept"))
 
 

@@ -235,6 +235,6 @@ def peak_of(forecast: DataFrame) -> DataFrame:
 
 def allocate_peak_load(shares: DataFrame, peak: DataFrame) -> DataFrame:
     """``round_half_even(share * peak)`` per locality; parts need not add up to the peak."""
-    joined = shares.crossJoin(F.broadcast(peak.select("peak")))
-    return joined.select("district", "pincode",
-                         round_half_even(F.col("share") * F.col("peak")).cast("long").alias("future_biometric_load"))
+    peak_value = peak.select("peak").scalar()
+    return shares.select("district", "pincode",
+                         round_half_even(F.col("share") * peak_value).cast("long").alias("future_biometric_load"))

@@ -106,28 +106,29 @@ def histogram(df: DataFrame, col: str, bins: int = 100, lo: float | None = None,
 
     The edges are ``min + i * (max - min) / bins`` as in NumPy; a value at the
     maximum falls in the last bin, and a constant column is widened by 0.5 on
-    each side.  Stats are a one-row aggregate; counting is a grouped count.
+    each side.  The range (two numbers) is read first; counting is a grouped count.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if lo is not None and hi is not None:
         values = values.filter(F.col("v").between(float(lo), float(hi)))
-    stats = values.agg(F.min("v").alias("_mn"), F.max("v").alias("_mx")).filter(F.col("_mn").isNotNull())
-    stats = stats.select(
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("first"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("last"))
-    stats = stats.withColumn("step", (F.col("last") - F.col("first")) / F.lit(float(bins)))
+    lo_hi = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+    if lo_hi is None or lo_hi["mn"] is None:
+        return values.sparkSession.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    mn, mx = float(lo_hi["mn"]), float(lo_hi["mx"])
+    if mn == mx:
+        mn, mx = mn - 0.5, mx + 0.5
+    first, last, step = F.lit(mn), F.lit(mx), F.lit((mx - mn) / bins)
 
     def edge(i):
-        return F.when(i >= bins, F.col("last")).otherwise(i * F.col("step") + F.col("first"))
+        return F.when(i >= bins, last).otherwise(i * step + first)
 
     v = F.col("v")
-    raw = F.floor((v - F.col("first")) * F.lit(float(bins)) / (F.col("last") - F.col("first"))).cast("int")
+    raw = F.floor((v - first) * F.lit(float(bins)) / (last - first)).cast("int")
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     idx = F.when(v < edge(idx), idx - 1).otherwise(idx)
     idx = F.when((v >= edge(idx + 1)) & (idx != bins - 1), idx + 1).otherwise(idx)
-    counts = values.crossJoin(F.broadcast(stats)).select(idx.alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("count"))
-    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    counts = values.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     grid = grid.select(F.col("bin").cast("int").alias("bin"), edge(F.col("bin")).alias("lower"),
                        edge(F.col("bin") + 1).alias("upper"))
     return grid.join(counts, "bin", "left").select(

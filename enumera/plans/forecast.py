@@ -100,9 +100,9 @@ def allocation_consistency(spark, data_dir, until: str = FUTURE_UNTIL):
     shares = load_share(spark, data_dir)
     peak_df = peak_future_load(spark, data_dir, until)
     future = fc.allocate_peak_load(shares, peak_df)
-    joined = shares.join(future, ["district", "pincode"]).crossJoin(F.broadcast(peak_df.select("peak")))
+    joined = shares.join(future, ["district", "pincode"])
     return joined.select("district", "pincode", "share", "future_biometric_load",
-                         round_half_even(F.col("share") * F.col("peak")).cast("long").alias("expected"))
+                         round_half_even(F.col("share") * peak_df.select("peak").scalar()).cast("long").alias("expected"))
 
 
 def state_load_forecast(spark, data_dir, horizon: int = 180):
