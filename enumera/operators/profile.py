@@ -51,8 +51,12 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs=QUARTILES,
     values = long.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     total = values.count()
     parts = max(int(spark.sparkContext.defaultParallelism) * 2, -(-total // rows_per_partition), 1)
-    ranged = materialize(values.repartitionByRange(parts, "g", "v").withColumn("pid", F.spark_partition_id()),
-                         "quantile-ranges")
+    # A seeded random tiebreaker lets the range partitioner split a value
+    # that repeats in a large share of rows; ranks do not care which copy of
+    # an equal value comes first.
+    spread = values.withColumn("_t", F.rand(17))
+    ranged = materialize(spread.repartitionByRange(parts, "g", "v", "_t").withColumn("pid", F.spark_partition_id())
+                         .drop("_t"), "quantile-ranges")
     sizes = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("size"))
     by_pid = Window.partitionBy("g").orderBy("pid")
     sizes = sizes.withColumns({"start": F.coalesce(F.sum("size").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)),

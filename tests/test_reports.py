@@ -142,3 +142,11 @@ def test_exact_quantiles_match_numpy_on_many_partitions(spark):
     for name, vals in (("a", a), ("b", b), ("c", np.array([4.0]))):
         assert got[name] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
     assert "d" not in got
+
+
+def test_exact_quantiles_split_a_dominant_value(spark):
+    import numpy as np
+    vals = [0.0] * 2000 + [float(i) for i in range(1, 500)]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
+    ranged_sizes = profile.exact_quantiles(df, "g", "v", rows_per_partition=300).first()
+    assert (ranged_sizes.q0, ranged_sizes.q1, ranged_sizes.q2) == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
