@@ -49,7 +49,7 @@ class TrendSeasonModel:
     def __init__(self, changepoint_prior_scale: float = 0.05, n_changepoints: int = 25,
                  changepoint_range: float = 0.8, yearly: bool | None = None, weekly: bool | None = None,
                  yearly_order: int = 10, weekly_order: int = 3, seasonality_prior_scale: float = 10.0,
-                 interval_z: float = Z80, max_iter: int = 200):
+                 interval_z: float = Z80, max_iter: int = 100, tol: float = 1e-6):
         self.tau = changepoint_prior_scale
         self.n_changepoints = n_changepoints
         self.changepoint_range = changepoint_range
@@ -58,6 +58,7 @@ class TrendSeasonModel:
         self.season_scale = seasonality_prior_scale
         self.z = interval_z
         self.max_iter = max_iter
+        self.tol = tol
 
     def _days(self, ds) -> np.ndarray:
         return (np.asarray(ds, dtype="datetime64[D]") - EPOCH).astype(float)
@@ -116,10 +117,13 @@ class TrendSeasonModel:
         sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
         delta_mag = np.full(n_cp, self.tau)
         XtX, Xty = X.T @ X, X.T @ ys
+        self.iterations = 0
         for _ in range(self.max_iter):
+            self.iterations += 1
             d = base.copy()
             d[2:2 + n_cp] = 1.0 / (self.tau * np.maximum(delta_mag, 1e-10))
-            A = XtX / sigma2 + np.diag(d)
+            A = XtX / sigma2
+            A[np.diag_indices_from(A)] += d
             try:
                 new = np.linalg.solve(A, Xty / sigma2)
             except np.linalg.LinAlgError:
@@ -129,7 +133,7 @@ class TrendSeasonModel:
             moved = float(np.max(np.abs(new - theta)))
             theta = new
             delta_mag = np.abs(theta[2:2 + n_cp])
-            if moved < 1e-9:
+            if moved < self.tol * (1.0 + float(np.max(np.abs(theta)))):
                 break
         self.theta = theta
         self.sigma = math.sqrt(sigma2)
