@@ -37,6 +37,23 @@ def get_session(master: str | None = None, app_name: str = "enumera",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for a given input volume and cluster.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (never fewer than twice the cores) and adaptive execution merges
+    the ones that turn out small; file splits match the same size, and skew
+    splitting starts at four times it.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 

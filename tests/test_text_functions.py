@@ -65,3 +65,10 @@ def test_ratio_or_inf(spark):
     df = spark.createDataFrame([(1.0, 0.0), (0.0, 0.0), (3.0, 2.0)], "a double, b double")
     got = [r[0] for r in df.select(ratio_or_inf("a", "b")).collect()]
     assert got == [float("inf"), None, 1.5]
+
+
+def test_scale_conf_sizes_partitions():
+    from enumera.session import scale_conf
+    conf = scale_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert int(scale_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
