@@ -26,7 +26,7 @@ def enrolment_to_typed(df: DataFrame, dayfirst: bool = True) -> DataFrame:
     return out.select(*[c for c in TYPED_COLUMNS if c in out.columns])
 
 
-def _band_sums(keys):
+def _band_sums():
     return [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in AGES]
 
 
@@ -37,7 +37,7 @@ def age_bands_long(df: DataFrame, ids: list[str], value_name: str) -> DataFrame:
 
 def daily_enrolment(typed: DataFrame) -> DataFrame:
     """Sum of each band per date, in long form (date, age_group, enrolments)."""
-    daily = typed.groupBy("date").agg(*_band_sums(["date"]))
+    daily = typed.groupBy("date").agg(*_band_sums())
     return age_bands_long(daily, ["date"], "enrolments")
 
 
@@ -55,7 +55,7 @@ def filter_month(df: DataFrame, month: int = 9) -> DataFrame:
 
 def state_month_summary(typed: DataFrame, month: int = 9) -> DataFrame:
     """Band sums per state for the month, ranked by the sum of the three."""
-    agg = filter_month(typed, month).dropna(subset=["state"]).groupBy("state").agg(*_band_sums(["state"]))
+    agg = filter_month(typed, month).dropna(subset=["state"]).groupBy("state").agg(*_band_sums())
     total = F.col("age_0_5") + F.col("age_5_17") + F.col("age_18_greater")
     return rank_all(agg, [total.desc(), F.col("state").asc()])
 
@@ -65,7 +65,7 @@ def district_month_summary(typed: DataFrame, month: int = 9, state: str | None =
     rows = filter_month(typed, month)
     if state is not None:
         rows = rows.filter(F.col("state") == F.lit(state))
-    agg = rows.dropna(subset=["district"]).groupBy("district").agg(*_band_sums(["district"]))
+    agg = rows.dropna(subset=["district"]).groupBy("district").agg(*_band_sums())
     return agg.withColumn("total_enrollment", F.col("age_0_5") + F.col("age_5_17") + F.col("age_18_greater"))
 
 

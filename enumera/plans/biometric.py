@@ -224,13 +224,13 @@ SELECT t.spot_label, t.rank, m.month, coalesce(s.predicted_monthly_load, 0.0) AS
 FROM t CROSS JOIN m LEFT JOIN s ON s.district = t.district AND s.pincode = t.pincode AND s.month = m.month
 """
 
-_STATE_CANON = f"""coalesce((SELECT min(a.state) FROM state_aliases a WHERE a.alias = {py_title_sql(py_strip_sql('x.state'))}),
+CANONICAL_STATE_EXPR = f"""coalesce((SELECT min(a.state) FROM state_aliases a WHERE a.alias = {py_title_sql(py_strip_sql('x.state'))}),
                             {py_title_sql(py_strip_sql('x.state'))})"""
 
-_DISTRICT_TEXT = "regexp_replace(replace(" + py_strip_sql("lower(x.district)") + ", '&', 'and'), '\\s+', ' ', 'g')"
+DISTRICT_TEXT_EXPR = "regexp_replace(replace(" + py_strip_sql("lower(x.district)") + ", '&', 'and'), '\\s+', ' ', 'g')"
 
 NORMALIZE_GEOGRAPHY_SQL = f"""
-WITH s AS (SELECT x.*, {_STATE_CANON} AS cstate, {_DISTRICT_TEXT} AS dtext FROM biometric_rows x),
+WITH s AS (SELECT x.*, {CANONICAL_STATE_EXPR} AS cstate, {DISTRICT_TEXT_EXPR} AS dtext FROM biometric_rows x),
 f AS (SELECT s.*, coalesce((SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state = s.cstate),
                            (SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state IS NULL),
                            s.dtext) AS fixed FROM s)
@@ -239,7 +239,7 @@ FROM f
 """
 
 _ENROL_CANON = f"""
-SELECT x.*, {_STATE_CANON} AS cstate, regexp_replace({py_strip_sql("lower(x.district)")}, '\\s+', ' ', 'g') AS dkey
+SELECT x.*, {CANONICAL_STATE_EXPR} AS cstate, regexp_replace({py_strip_sql("lower(x.district)")}, '\\s+', ' ', 'g') AS dkey
 FROM (SELECT * REPLACE ({MIXED_DATE_SQL} AS date) FROM enrolment_rows) x
 """
 

@@ -12,7 +12,7 @@ from enumera.operators import biometric as bio
 from enumera.operators import forecast as fc
 from enumera.operators.places import normalize_state, state_alias_map
 from enumera.operators.ranking import top_n
-from enumera.plans.biometric import daily_biometric, load_share, locality_loads, seasonal_forecast
+from enumera.plans.biometric import daily_biometric, load_share, seasonal_forecast
 from enumera.session import fresh_dir
 from enumera.sources.files import parquet_sink
 from enumera.sources.tables import BIOMETRIC, STATE_ALIASES, read_table

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enumera.operators import cleaning
 from enumera.operators.anomaly import detect_anomalies
