@@ -157,6 +157,28 @@ def service_status(typed: DataFrame, month: int = 9) -> DataFrame:
         "state", "district", "pincode", "enrollment", "mu", "sigma", "low_thresh", "high_thresh", "status")
 
 
+def service_status_trend(typed: DataFrame) -> DataFrame:
+    """Service status of every pincode in every year-month.
+
+    As :func:`service_status`, but with the month as part of the key: the
+    thresholds of a district are recomputed each month over the pincodes
+    that have rows in it, so a locality that stays under-served shows up
+    month after month.
+    """
+    from enumera.functions.dates import year_month
+
+    keys = ["state", "district", "month", "pincode"]
+    rows = typed.withColumn("month", year_month("date")).dropna(subset=keys)
+    agg = rows.groupBy(*keys).agg(F.coalesce(F.sum("age_5_17"), F.lit(0)).cast("long").alias("enrollment"))
+    w = Window.partitionBy("state", "district", "month")
+    stats = agg.withColumns({"mu": F.avg("enrollment").over(w), "sigma": F.stddev_samp("enrollment").over(w)})
+    low = F.when(F.col("sigma").isNull(), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.col("mu") - F.col("sigma")))
+    high = F.col("mu") + 2 * F.col("sigma")
+    status = (F.when(F.col("enrollment") < low, "Underserved").when(F.col("enrollment") > high, "Overserved")
+               .otherwise("Normal"))
+    return stats.select(*keys, "enrollment", "mu", "sigma", status.alias("status"))
+
+
 def service_exceptions(status: DataFrame) -> DataFrame:
     """Pincodes whose status is not Normal."""
     return status.filter(F.col("status") != "Normal")

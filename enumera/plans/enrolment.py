@@ -46,6 +46,11 @@ def service_status(spark, data_dir, month: int = 9):
     return enr.service_status(typed_enrolment(spark, data_dir), month)
 
 
+def service_status_trend(spark, data_dir):
+    """Monthly service status of every pincode, to find localities that stay under-served."""
+    return enr.service_status_trend(typed_enrolment(spark, data_dir))
+
+
 def service_exceptions(spark, data_dir, month: int = 9):
     return enr.service_exceptions(enr.service_status(typed_enrolment(spark, data_dir), month))
 
@@ -165,6 +170,17 @@ SELECT state, district, pincode, enrollment, mu, sigma, low_thresh, high_thresh,
 FROM t
 """
 
+SERVICE_STATUS_TREND_SQL = f"""
+WITH a AS (SELECT state, district, strftime(date, '%Y-%m') AS month, pincode, CAST(sum(age_5_17) AS BIGINT) AS enrollment
+           FROM {_T} WHERE state IS NOT NULL AND district IS NOT NULL AND pincode IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, avg(enrollment) OVER (PARTITION BY state, district, month) AS mu,
+             stddev_samp(enrollment) OVER (PARTITION BY state, district, month) AS sigma FROM a)
+SELECT state, district, month, pincode, enrollment, mu, sigma,
+       CASE WHEN enrollment < (CASE WHEN sigma IS NULL THEN 0.0 ELSE greatest(0.0, mu - sigma) END) THEN 'Underserved'
+            WHEN enrollment > mu + 2*sigma THEN 'Overserved' ELSE 'Normal' END AS status
+FROM s
+"""
+
 SERVICE_EXCEPTIONS_SQL = f"SELECT * FROM ({SERVICE_STATUS_SQL}) x WHERE status <> 'Normal'"
 
 CHILDCARE_DEMAND_SQL = f"""
