@@ -179,6 +179,20 @@ def service_status_trend(typed: DataFrame) -> DataFrame:
     return stats.select(*keys, "enrollment", "mu", "sigma", status.alias("status"))
 
 
+def chronic_underservice(trend: DataFrame, months: int = 6, min_months: int = 3) -> DataFrame:
+    """Pincodes Underserved in at least ``min_months`` of the last ``months``
+    months of the data (the latest month is a scalar subquery)."""
+    index = F.year(F.to_date(F.concat(F.col("month"), F.lit("-01")))) * 12 \
+        + F.month(F.to_date(F.concat(F.col("month"), F.lit("-01"))))
+    rows = trend.withColumn("_m", index)
+    latest = rows.agg(F.max("_m")).scalar()
+    recent = rows.filter(F.col("_m") > latest - F.lit(months))
+    agg = recent.groupBy("state", "district", "pincode").agg(
+        F.count_if(F.col("status") == "Underserved").alias("underserved_months"),
+        F.count(F.lit(1)).alias("months_with_rows"))
+    return agg.filter(F.col("underserved_months") >= F.lit(min_months))
+
+
 def service_exceptions(status: DataFrame) -> DataFrame:
     """Pincodes whose status is not Normal."""
     return status.filter(F.col("status") != "Normal")

@@ -51,6 +51,11 @@ def service_status_trend(spark, data_dir):
     return enr.service_status_trend(typed_enrolment(spark, data_dir))
 
 
+def chronic_underservice(spark, data_dir, months: int = 6, min_months: int = 3):
+    """Pincodes under-served in most recent months: the list a district office acts on."""
+    return enr.chronic_underservice(service_status_trend(spark, data_dir), months, min_months)
+
+
 def service_exceptions(spark, data_dir, month: int = 9):
     return enr.service_exceptions(enr.service_status(typed_enrolment(spark, data_dir), month))
 
@@ -181,6 +186,16 @@ SELECT state, district, month, pincode, enrollment, mu, sigma,
 FROM s
 """
 
+CHRONIC_UNDERSERVICE_SQL = f"""
+WITH t AS (SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+           FROM ({SERVICE_STATUS_TREND_SQL}) x)
+SELECT state, district, pincode, count(*) FILTER (WHERE status = 'Underserved') AS underserved_months,
+       count(*) AS months_with_rows
+FROM t WHERE m > (SELECT max(m) FROM t) - 6
+GROUP BY state, district, pincode
+HAVING count(*) FILTER (WHERE status = 'Underserved') >= 3
+"""
+
 SERVICE_EXCEPTIONS_SQL = f"SELECT * FROM ({SERVICE_STATUS_SQL}) x WHERE status <> 'Normal'"
 
 CHILDCARE_DEMAND_SQL = f"""
