@@ -179,7 +179,7 @@ def service_status_trend(typed: DataFrame) -> DataFrame:
     return stats.select(*keys, "enrollment", "mu", "sigma", status.alias("status"))
 
 
-def chronic_underservice(trend: DataFrame, months: int = 6, min_months: int = 3) -> DataFrame:
+def chronic_underservice(trend: DataFrame, months: int = 12, min_months: int = 3) -> DataFrame:
     """Pincodes Underserved in at least ``min_months`` of the last ``months``
     months of the data (the latest month is a scalar subquery)."""
     index = F.year(F.to_date(F.concat(F.col("month"), F.lit("-01")))) * 12 \

@@ -51,7 +51,7 @@ def service_status_trend(spark, data_dir):
     return enr.service_status_trend(typed_enrolment(spark, data_dir))
 
 
-def chronic_underservice(spark, data_dir, months: int = 6, min_months: int = 3):
+def chronic_underservice(spark, data_dir, months: int = 12, min_months: int = 3):
     """Pincodes under-served in most recent months: the list a district office acts on."""
     return enr.chronic_underservice(service_status_trend(spark, data_dir), months, min_months)
 
@@ -191,7 +191,7 @@ WITH t AS (SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(mon
            FROM ({SERVICE_STATUS_TREND_SQL}) x)
 SELECT state, district, pincode, count(*) FILTER (WHERE status = 'Underserved') AS underserved_months,
        count(*) AS months_with_rows
-FROM t WHERE m > (SELECT max(m) FROM t) - 6
+FROM t WHERE m > (SELECT max(m) FROM t) - 12
 GROUP BY state, district, pincode
 HAVING count(*) FILTER (WHERE status = 'Underserved') >= 3
 """
