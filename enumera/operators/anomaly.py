@@ -12,8 +12,9 @@ As a Spark job:
    keeps its ``psi`` smallest hashes.  Only about ``1.5 * psi`` candidate rows
    per tree are ever produced, however many points there are, and the draw
    does not depend on partitioning.
-2. Trees are grown in parallel, one ``applyInPandas`` group per tree.  With
-   one feature a tree is a list of intervals with a path length each.
+2. Trees are grown in parallel, the trees partitioned by number and each
+   task growing its share in one pandas pass.  With one feature a tree is a
+   list of intervals with a path length each.
 3. The forest (at most ``n_trees * 2 ** depth`` intervals, a bound fixed by
    the parameters) is broadcast and points are scored by a vectorised pandas
    UDF.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from enumera.operators.grouped import map_sorted_groups
 from enumera.session import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -103,8 +105,8 @@ def detect_anomalies(features: DataFrame, key: str = "pincode", value: str = "de
                              "upper": [u for u, _ in leaves], "path": [p for _, p in leaves]})
 
     parts = max(int(spark.sparkContext.defaultParallelism) * 2, 1)
-    forest_df = sample.select("tree", "_x").repartition(parts, "tree").groupBy("tree").applyInPandas(
-        fit, "tree int, leaf int, upper double, path double")
+    forest_df = map_sorted_groups(sample.select("tree", "_x"), ["tree"], fit,
+                                  "tree int, leaf int, upper double, path double", parts)
     forest = forest_df.orderBy("tree", "leaf").collect()
     uppers: dict[int, list[float]] = {}
     paths: dict[int, list[float]] = {}

@@ -9,10 +9,10 @@ posteriori fit is found by iteratively reweighted ridge regression with
 NumPy.  Intervals are ``yhat +/- z * residual deviation``.
 
 Spark reduces the facts to one daily series per key (partial aggregation,
-so a hot key costs nothing extra), then ``applyInPandas`` fits each series
-in its own group: a series has at most one point per calendar day, so every
-group is small whatever the data volume, and thousands of series fit in
-parallel.
+so a hot key costs nothing extra), then each task fits its share of the
+series in one pandas pass (:func:`map_sorted_groups`): a series has at most
+one point per calendar day, so every group is small whatever the data
+volume, and thousands of series fit in parallel.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enumera.functions.numbers import round_half_even
+from enumera.operators.grouped import map_sorted_groups
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -117,13 +118,14 @@ class TrendSeasonModel:
         sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
         delta_mag = np.full(n_cp, self.tau)
         XtX, Xty = X.T @ X, X.T @ ys
+        diagonal = np.diag_indices(p)
         self.iterations = 0
         for _ in range(self.max_iter):
             self.iterations += 1
             d = base.copy()
             d[2:2 + n_cp] = 1.0 / (self.tau * np.maximum(delta_mag, 1e-10))
             A = XtX / sigma2
-            A[np.diag_indices_from(A)] += d
+            A[diagonal] += d
             try:
                 new = np.linalg.solve(A, Xty / sigma2)
             except np.linalg.LinAlgError:
@@ -182,13 +184,10 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
         out["date"] = pd.to_datetime(out["date"]).dt.date
         return out[[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"]]
 
-    # The series are tiny next to the work of fitting them, so adaptive
-    # execution would merge them into one task; an explicit partition count
-    # by key keeps the fits spread over every core (and satisfies the
-    # grouping's distribution, so no second shuffle follows).
+    # One task per core pair, each fitting its share of the series in one
+    # pandas pass; a series never spans two tasks.
     parts = max(int(frame.sparkSession.sparkContext.defaultParallelism) * 2, 1) if keys else 1
-    spread = frame.select(*key_cols, "ds", "y").repartition(parts, *key_cols)
-    result = spread.groupBy(*key_cols).applyInPandas(fit_group, schema)
+    result = map_sorted_groups(frame.select(*key_cols, "ds", "y"), key_cols, fit_group, schema, parts, order=["ds"])
     return result if keys else result.drop("_series")
 
 
