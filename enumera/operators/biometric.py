@@ -146,7 +146,12 @@ def seasonal_matrix(seasonal: DataFrame, top: DataFrame, drop_months=(1, 2, 8))
     months = [m for m in range(1, 13) if m not in set(drop_months)]
     grid = top.select(*LOCALITY, "spot_label", "rank",
                       F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
-    joined = grid.join(seasonal, [*LOCALITY, "month"], "left")
+    # Cut the seasonal table to the top spots first (an inner join with the n
+    # broadcast spots, unique per locality), so the outer join's other side
+    # holds at most n * 12 rows whatever the number of localities.  A semi
+    # join would be pushed below the aggregate onto every raw row.
+    spots = seasonal.join(F.broadcast(top.select(*LOCALITY)), LOCALITY, "inner")
+    joined = grid.join(spots, [*LOCALITY, "month"], "left")
     return joined.select("spot_label", "rank", "month",
                          F.coalesce(F.col("predicted_monthly_load"), F.lit(0.0)).alias("load"))
 

@@ -58,7 +58,11 @@ def locality_loads(spark: SparkSession, data_dir: str, with_dates: bool = False)
         rows = bio.with_strict_dates(rows).withColumns({"year": F.year("date"), "month": F.month("date")})
         keys += ["year", "month"]
     partial = rows.groupBy(*keys).agg(F.sum("load").alias("load"))
-    return places.renamed_districts(partial, read_table(spark, data_dir, DISTRICT_ALIASES))
+    renamed = places.renamed_districts(partial, read_table(spark, data_dir, DISTRICT_ALIASES))
+    # A locality now has at most (spellings x months) rows, so one shuffle by
+    # locality serves every later grouping that includes it (monthly sums,
+    # means over years, per-locality totals) with no further exchange.
+    return renamed.repartition("district", "pincode")
 
 
 def load_share(spark, data_dir):
