@@ -24,8 +24,12 @@ def lenient_double(c) -> Column:
     Numeric input is passed through as a double.
     """
     col = _col(c)
-    text = py_strip(col.cast("string"))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    raw = col.cast("string")
+    text = py_strip(raw)
+    # Most values are already bare numbers; only the rest pay for the
+    # white-space strip (a match has no white space to strip).
+    return (F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast("double"))
+            .when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def round_half_even(c, digits: int = 0) -> Column:

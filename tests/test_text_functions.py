@@ -33,9 +33,10 @@ def test_collapse_ws(spark):
 
 
 def test_lenient_double(spark):
-    values = ["10", " 3.5 ", "2e3", "-4", "abc", "NA", "1,204", "", None, "1.5d", "Infinity", ".5", "7."]
+    values = ["10", " 3.5 ", "2e3", "-4", "abc", "NA", "1,204", "", None, "1.5d", "Infinity", ".5", "7.",
+              "\t8\u00a0", " - 1"]
     got = [r[0] for r in one_column(spark, values).select(lenient_double("v")).collect()]
-    assert got == [10.0, 3.5, 2000.0, -4.0, None, None, None, None, None, None, None, 0.5, 7.0]
+    assert got == [10.0, 3.5, 2000.0, -4.0, None, None, None, None, None, None, None, 0.5, 7.0, 8.0, None]
 
 
 def test_day_first_dates(spark):
