@@ -45,3 +45,27 @@ def test_month_filter_runs_before_the_aggregate(spark, small_dir):
     df = enrolment.service_status(spark, small_dir)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.rfind("Filter") > optimized.find("Aggregate")
+
+
+def test_locality_rollups_shuffle_once_after_the_rename(spark, small_dir):
+    from enumera.plans import biometric
+    plan = plan_of(biometric.seasonal_forecast(spark, small_dir))
+    # One shuffle of the raw-name partial sums, one by locality; the monthly
+    # sum and the mean over years then run in place.
+    assert plan.count("Exchange hashpartitioning") == 2
+    by_locality = [line for line in plan.split("\n") if "REPARTITION_BY_COL" in line]
+    assert len(by_locality) == 1 and "hashpartitioning(district#" in by_locality[0]
+
+
+def test_update_backlog_shuffles_each_registry_once_then_by_district(spark, small_dir):
+    from enumera.plans import profile
+    plan = plan_of(profile.update_backlog(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["pincode_load_forecast", "state_load_forecast"])
+def test_series_fits_stream_through_one_pandas_pass_per_partition(spark, small_dir, name):
+    from enumera.plans import forecast
+    plan = plan_of(getattr(forecast, name)(spark, small_dir))
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
