@@ -22,22 +22,42 @@ from enumera.session import ship_by_value
 ship_by_value(__name__)
 
 
+def _continues(piece: pd.DataFrame, run: pd.DataFrame, keys: list[str]) -> bool:
+    """Whether ``run`` starts with the key that ``piece`` ends with (nulls equal)."""
+    for k in keys:
+        a, b = piece[k].iloc[-1], run[k].iloc[0]
+        if pd.isna(a) and pd.isna(b):
+            continue
+        if pd.isna(a) or pd.isna(b) or a != b:
+            return False
+    return True
+
+
+def _joined(pieces: list[pd.DataFrame]) -> pd.DataFrame:
+    return pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)
+
+
 def split_runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Yield each run of equal ``keys`` (nulls equal) from key-sorted batches.
 
-    A run may straddle batches: the last run of a batch is carried into the
-    next one until a different key shows it is complete.
+    A run may straddle batches: its pieces are kept until a different key
+    shows it is complete, then joined once, so a long run costs one copy.
     """
-    carry: pd.DataFrame | None = None
+    open_run: list[pd.DataFrame] = []
     for batch in batches:
         if batch.empty:
             continue
-        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-        runs = [g for _, g in frame.groupby(keys, sort=False, dropna=False)]
-        carry = runs.pop()
-        yield from runs
-    if carry is not None:
-        yield carry
+        runs = [g for _, g in batch.groupby(keys, sort=False, dropna=False)]
+        if open_run and not _continues(open_run[-1], runs[0], keys):
+            yield _joined(open_run)
+            open_run = []
+        open_run.append(runs[0])
+        if len(runs) > 1:
+            yield _joined(open_run)
+            yield from runs[1:-1]
+            open_run = [runs[-1]]
+    if open_run:
+        yield _joined(open_run)
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -42,3 +42,11 @@ def test_map_sorted_groups_matches_a_grouped_sum(spark):
     assert {r["k"]: (r["total"], r["n"]) for r in got} == want
     assert len(got) == len(want)
     assert all(r["ordered"] for r in got)
+
+
+def test_split_runs_keeps_a_run_open_over_many_batches():
+    batches = [pd.DataFrame({"k": ["a"] * 3, "v": [i, i, i]}) for i in range(5)]
+    batches.append(pd.DataFrame({"k": ["a", None], "v": [9, 10]}))
+    batches.append(pd.DataFrame({"k": [None], "v": [11]}))
+    runs = [(r["k"].iloc[0], len(r), int(r["v"].sum())) for r in split_runs(iter(batches), ["k"])]
+    assert runs == [("a", 16, 3 * sum(range(5)) + 9), (None, 2, 21)]
