@@ -27,9 +27,11 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def _long(df: DataFrame, cols) -> DataFrame:
+    """(column_index, value) for every value of ``cols``; a small integer key
+    keeps the sort, shuffle and written copy of the long form cheap."""
     return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("x")).select("x.column_name", "x.value")
+        F.struct(F.lit(i).alias("column_index"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)
+    ])).alias("x")).select("x.column_index", "x.value")
 
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -90,18 +92,21 @@ def describe(df: DataFrame, cols, approx_accuracy: int | None = None) -> DataFra
     ``percentile_approx``, whose rank error is at most
     ``count / approx_accuracy`` and which needs one pass and no sort.
     """
+    cols = list(cols)
     long = _long(df, cols)
     stats = [F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
              F.min("value").alias("min"), F.max("value").alias("max")]
     if approx_accuracy:
         probs = F.array(*[F.lit(p) for p in QUARTILES])
-        agg = long.groupBy("column_name").agg(*stats, F.percentile_approx("value", probs, approx_accuracy).alias("_q"))
+        agg = long.groupBy("column_index").agg(*stats, F.percentile_approx("value", probs, approx_accuracy).alias("_q"))
         agg = agg.select("*", *[F.col("_q")[i].alias(f"q{i}") for i in range(3)])
     else:
         long = materialize(long, "describe-values")  # one evaluation serves stats, counts and the sort
-        agg = long.groupBy("column_name").agg(*stats).join(exact_quantiles(long, "column_name", "value"),
-                                                           "column_name", "left")
-    return agg.select("column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
+        agg = long.groupBy("column_index").agg(*stats).join(exact_quantiles(long, "column_index", "value"),
+                                                            "column_index", "left")
+    names = F.array(*[F.lit(c) for c in cols])
+    return agg.select(F.element_at(names, F.col("column_index") + 1).alias("column_name"),
+                      "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
                       F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
