@@ -65,7 +65,9 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame
     """Apply ``fn`` to every ``keys`` group of ``df`` and union the results.
 
     ``fn`` gets one group's rows (sorted by ``order`` when given) and returns
-    a pandas frame matching ``schema``.  ``partitions`` sets the fixed number
+    a pandas frame matching ``schema``.  A group is handled whole by one task,
+    so callers first reduce the data to groups bounded by something other
+    than the data volume (one point per calendar day, a fixed-size sample).  ``partitions`` sets the fixed number
     of tasks: the groups are usually tiny next to the work done on them, so
     adaptive coalescing would otherwise pack them into a single task.
     """
