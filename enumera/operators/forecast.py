@@ -179,10 +179,9 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
         model = TrendSeasonModel(changepoint_prior_scale=cps, yearly=yearly_, weekly=weekly_)
         model.fit(pd.to_datetime(pdf["ds"]).values, pdf["y"].values)
         out = model.forecast(horizon=horizon_, until=until_)
-        for k in key_cols:
-            out.insert(0, k, pdf[k].iloc[0])
-        out["date"] = pd.to_datetime(out["date"]).dt.date
-        return out[[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"]]
+        cols = {k: [pdf[k].iloc[0]] * len(out) for k in key_cols}
+        cols.update({c: out[c].to_numpy() for c in ("date", "yhat", "yhat_lower", "yhat_upper")})
+        return pd.DataFrame(cols)
 
     # One task per core pair, each fitting its share of the series in one
     # pandas pass; a series never spans two tasks.

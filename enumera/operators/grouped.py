@@ -21,6 +21,8 @@ from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
+OUTPUT_ROWS = 10_000  # rows per output batch of the grouped pass
+
 
 def _continues(piece: pd.DataFrame, run: pd.DataFrame, keys: list[str]) -> bool:
     """Whether ``run`` starts with the key that ``piece`` ends with (nulls equal)."""
@@ -73,10 +75,19 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Small outputs are gathered into batches of about OUTPUT_ROWS rows,
+        # so thousands of groups do not each become an Arrow batch.
+        done, rows = [], 0
         for group in split_runs(batches, keys):
             out = fn(group.reset_index(drop=True))
             if out is not None and len(out):
-                yield out
+                done.append(out)
+                rows += len(out)
+                if rows >= OUTPUT_ROWS:
+                    yield _joined(done)
+                    done, rows = [], 0
+        if done:
+            yield _joined(done)
 
     spread = df.repartition(partitions, *keys).sortWithinPartitions(*keys, *(order or []))
     return spread.mapInPandas(run, schema)
