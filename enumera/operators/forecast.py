@@ -177,7 +177,7 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
         if pdf.empty:
             return pd.DataFrame(columns=[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"])
         model = TrendSeasonModel(changepoint_prior_scale=cps, yearly=yearly_, weekly=weekly_)
-        model.fit(pd.to_datetime(pdf["ds"]).values, pdf["y"].values)
+        model.fit(pdf["ds"].to_numpy().astype("int64").astype("datetime64[D]"), pdf["y"].to_numpy())
         out = model.forecast(horizon=horizon_, until=until_)
         cols = {k: [pdf[k].iloc[0]] * len(out) for k in key_cols}
         cols.update({c: out[c].to_numpy() for c in ("date", "yhat", "yhat_lower", "yhat_upper")})
@@ -186,7 +186,9 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
     # One task per core pair, each fitting its share of the series in one
     # pandas pass; a series never spans two tasks.
     parts = max(int(frame.sparkSession.sparkContext.defaultParallelism) * 2, 1) if keys else 1
-    result = map_sorted_groups(frame.select(*key_cols, "ds", "y"), key_cols, fit_group, schema, parts, order=["ds"])
+    # Days travel as day numbers (days since 1970-01-01), not date objects.
+    days = frame.select(*key_cols, F.unix_date(F.col("ds").cast("date")).alias("ds"), "y")
+    result = map_sorted_groups(days, key_cols, fit_group, schema, parts, order=["ds"])
     return result if keys else result.drop("_series")
 
 
