@@ -50,3 +50,17 @@ def test_split_runs_keeps_a_run_open_over_many_batches():
     batches.append(pd.DataFrame({"k": [None], "v": [11]}))
     runs = [(r["k"].iloc[0], len(r), int(r["v"].sum())) for r in split_runs(iter(batches), ["k"])]
     assert runs == [("a", 16, 3 * sum(range(5)) + 9), (None, 2, 21)]
+
+
+def test_map_sorted_groups_gathers_outputs_past_the_batch_size(spark):
+    from enumera.operators.grouped import OUTPUT_ROWS
+
+    df = spark.createDataFrame([(f"g{i}", i) for i in range(30)], "k string, v long")
+    per_group = OUTPUT_ROWS // 4 + 1
+
+    def expand(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]] * per_group, "i": range(per_group)})
+
+    out = map_sorted_groups(df, ["k"], expand, "k string, i long", 2)
+    counts = {r["k"]: r["n"] for r in out.groupBy("k").agg(F.count("*").alias("n")).collect()}
+    assert counts == {f"g{i}": per_group for i in range(30)}
