@@ -12,7 +12,7 @@ from enumera.operators import biometric as bio
 from enumera.operators import forecast as fc
 from enumera.operators.places import normalize_state, state_alias_map
 from enumera.operators.ranking import top_n
-from enumera.plans.biometric import daily_biometric, load_share, seasonal_forecast
+from enumera.plans.biometric import daily_biometric, load_share, locality_loads, seasonal_forecast
 from enumera.session import fresh_dir
 from enumera.sources.files import parquet_sink
 from enumera.sources.tables import BIOMETRIC, STATE_ALIASES, read_table
@@ -86,10 +86,16 @@ def top_future_districts(spark, data_dir, n: int = 20):
 def future_load_job(spark, data_dir, out_dir: str | None = None, until: str = FUTURE_UNTIL):
     """Write future load per locality, the top districts, and the seasonal tables."""
     out_dir = out_dir or fresh_dir(spark, "future_load")
-    parquet_sink(future_load(spark, data_dir, until), f"{out_dir}/future_load")
+    # Monthly load per locality (raw rows reduced, names canonicalised) is
+    # written once and feeds both branches: the shares sum its months, the
+    # seasonal table averages them over years.
+    parquet_sink(locality_loads(spark, data_dir, with_dates=True), f"{out_dir}/locality_months")
+    months = spark.read.parquet(f"{out_dir}/locality_months")
+    peak = peak_future_load(spark, data_dir, until)
+    parquet_sink(fc.allocate_peak_load(bio.load_share(months), peak), f"{out_dir}/future_load")
     future = spark.read.parquet(f"{out_dir}/future_load")
     parquet_sink(top_future_districts_of(future, 20), f"{out_dir}/top_districts")
-    parquet_sink(seasonal_forecast(spark, data_dir), f"{out_dir}/seasonal_forecast")
+    parquet_sink(bio.seasonal_forecast(months), f"{out_dir}/seasonal_forecast")
     seasonal = spark.read.parquet(f"{out_dir}/seasonal_forecast")
     parquet_sink(bio.seasonal_matrix(seasonal, bio.top_annual_spots(seasonal, 20)), f"{out_dir}/seasonal_matrix")
     return future
