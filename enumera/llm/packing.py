@@ -134,6 +134,8 @@ def pack_documents(docs: DataFrame, shares: dict[str, float] | None = None, fold
     else:
         given = spark.createDataFrame(list(shares.items()), "source string, share double")
         starts = starts.join(given, "source", "left").fillna(0.001, "share")
+    # Written first, so that Spark knows its size when it plans the join and needn't shuffle the ids for it.
+    starts = stored(starts, "queue-starts")
     step = F.col("share") * block_tokens
     placed = (tokens.join(starts, ["source", "task"]).withColumn("at", F.col("before") + F.col("base"))
               .withColumn("block", F.floor(F.col("at") / step)).withColumn("due", F.col("block") * step))
