@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
+from array import array
 
 import numpy as np
 import tiktoken
@@ -38,16 +38,17 @@ class Encoder(dict):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.unsafe = re.compile(r"\s\s|\0")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = np.array(self.bpe.encode_ordinary(piece), "<u2").tobytes()
+        ids = self[piece] = array("H", self.bpe.encode_ordinary(piece)).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.unsafe.search(text):
+        inner = text.strip()
+        single = len(" ".join(text.split())) == len(inner) >= len(text) - 1
+        if not single or "\0" in text:
             return np.array(self.bpe.encode_ordinary(text), "<u2").tobytes()
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
 
