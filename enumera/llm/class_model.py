@@ -8,7 +8,6 @@ has a class, seen or not.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enumera.llm.text import coded_words, hashes, slices, stored
+from enumera.llm.text import mixed, slices, stored, word_hashes
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -28,22 +27,17 @@ WORDS, ENDINGS, CLASSES = 512, 256, 48
 HELD_WORDS = 200_000
 #: Added to every count of a word, and to every count of a class transition.
 SMOOTH, SMOOTH_STEP = 0.1, 0.5
-#: The token that ends a text; no word holds a line feed.
-END = b"\n"
-
-
-def _ending(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % ENDINGS
+#: Bytes of an ending, and the token that ends a text: a number that stands for no word.
+LAST_BYTES, END = 3, np.int64(-1)
 
 
 def _coded(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens with the end tokens: ``(codes, hashes by code, endings by code, where each text begins)``."""
-    codes, distinct, counts = coded_words(texts)
-    distinct = [*distinct, END]
+    """All tokens with the end tokens: ``(codes, word hashes by code, ending groups by code, where each text begins)``."""
+    word, counts, last = word_hashes(texts, LAST_BYTES)
     stops = np.cumsum(counts)
-    codes = np.insert(codes, stops, len(distinct) - 1)
-    starts = np.concatenate([[0], (stops + np.arange(1, len(stops) + 1))[:-1]]).astype(np.int64)
-    return codes, hashes(distinct).view(np.int64), np.fromiter(map(_ending, distinct), np.int32, len(distinct)), starts
+    word, first, codes = np.unique(np.insert(word.view(np.int64), stops, END), return_index=True, return_inverse=True)
+    ending = np.insert((mixed(last) % np.uint64(ENDINGS)).astype(np.int32), stops, 0)[first]
+    return codes, word, ending, (stops + np.arange(len(stops)) - counts).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

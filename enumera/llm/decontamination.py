@@ -29,7 +29,7 @@ SLOTS = 1 << 22
 
 def _item_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        flat, counts = word_hashes(batch["text"].fillna(""))
+        flat, counts, _ = word_hashes(batch["text"].fillna(""))
         for item, word in zip(batch["item_id"], np.split(flat, np.cumsum(counts)[:-1])):
             grams = window_hashes(word, WORDS).view(np.int64)
             yield pd.DataFrame({"item_id": item, "at": np.arange(len(grams)), "gram": grams})
@@ -37,7 +37,7 @@ def _item_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        flat, counts = word_hashes(batch["text"].fillna(""))
+        flat, counts, _ = word_hashes(batch["text"].fillna(""))
         yield pd.DataFrame({"item_id": batch["item_id"], "item": np.split(flat.view(np.int64), np.cumsum(counts)[:-1])})
 
 
@@ -50,7 +50,7 @@ def _marked(grams: DataFrame):
 
 def _hits(part: pd.DataFrame, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts, their n-grams, where marked ones begin, and where each text begins."""
-    flat, counts = word_hashes(part["text"])
+    flat, counts, _ = word_hashes(part["text"])
     grams = window_hashes(flat, WORDS).view(np.int64)
     starts = np.cumsum(counts) - counts
     at = np.flatnonzero(slots[grams % SLOTS])

@@ -38,7 +38,7 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: i
 
 def _sets(texts: pd.Series, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word hashes and the set of n-gram hashes of every text; a shorter text is one n-gram."""
-    flat, counts = word_hashes(texts)
+    flat, counts, _ = word_hashes(texts)
     for word in np.split(flat, np.cumsum(counts)[:-1]):
         yield word, np.unique(window_hashes(word, min(n, max(1, len(word)))))
 

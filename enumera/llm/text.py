@@ -44,33 +44,42 @@ def utf8(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
 
-def words(text: str) -> list[bytes]:
-    """The words of a text between ASCII white space, with A-Z in lower case."""
-    return utf8(text).lower().split()
-
-
-def coded_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of many texts as ``(codes, distinct words, number of words of each text)``."""
-    split = [words(t) for t in texts]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    flat = np.empty(int(counts.sum()), object)
-    at = 0
-    for part in split:
-        flat[at : at + len(part)] = part
-        at += len(part)
-    codes, distinct = pd.factorize(flat)
-    return codes, distinct, counts
-
-
 def hashes(values) -> np.ndarray:
     """A 64-bit hash of each byte string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def word_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of many texts in order, and the number of words of each text."""
-    codes, distinct, counts = coded_words(texts)
-    return hashes(distinct)[codes], counts
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit integers evenly; distinct ones stay distinct."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(texts: pd.Series, ending: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """``(hash of every word in order, number of words of each text, hash of each word's last bytes)``.
+
+    Words lie between ASCII white space, and A-Z count as lower case.  A hash is
+    the sum of a word's bytes, each times a number that belongs to its place.
+    The last part is ``None`` unless ``ending`` gives a number of bytes.
+    """
+    raw = [utf8(t) for t in texts]
+    chars = np.frombuffer(b"\n".join([*raw, b""]).lower(), np.uint8)
+    inside = (chars != 32) & ((chars < 9) | (chars > 13))
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0)))
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    firsts = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
+    factors = mixed(np.arange(1, int(lengths.max(initial=0)) + 1, dtype=np.uint64))
+    hashed = mixed(np.add.reduceat((chars[inside] + np.uint64(1)) * factors[place], firsts)) if len(firsts) else np.empty(0, np.uint64)
+    texts_at = np.cumsum([0, *(len(r) + 1 for r in raw)])
+    last = None
+    if ending:
+        last = np.zeros(len(ends), np.uint64)
+        for k in range(1, ending + 1):
+            last = last * np.uint64(257) + np.where(k <= lengths, chars[ends - k] + np.uint64(1), np.uint64(0))
+    return hashed, np.diff(np.searchsorted(starts, texts_at)), last
 
 
 def window_hashes(word: np.ndarray, n: int) -> np.ndarray:
