@@ -23,7 +23,7 @@ ship_by_value(__name__)
 
 #: Words clustered one by one, ending groups of the others, and classes.
 WORDS, ENDINGS, CLASSES = 512, 256, 48
-#: Frequent words whose counts every task holds; the counts of the others are joined.
+#: The most frequent words whose counts every task holds; the counts of the others are joined.
 HELD_WORDS = 200_000
 #: Added to every count of a word, and to every count of a class transition.
 SMOOTH, SMOOTH_STEP = 0.1, 0.5
@@ -141,7 +141,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     vocabulary = stored(train.mapInPandas(_count_words, "word long, ending int, n long").groupBy("word")
                         .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    # A coarse histogram gives the least count of a held word, so that only held words reach the driver.
+    size = F.floor(8 * F.log2("n"))
+    above = vocabulary.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    fitting = above["size"][above["count"].cumsum() <= HELD_WORDS]
+    head = vocabulary.where(size >= int(fitting.min())).toPandas() if len(fitting) else vocabulary.limit(0).toPandas()
+    head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     order = np.argsort(head["word"].to_numpy())
     held = spark.sparkContext.broadcast((head["word"].to_numpy()[order], head["n"].to_numpy()[order], order))
     width = WORDS + ENDINGS
