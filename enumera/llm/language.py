@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from enumera.llm.text import slices
+from enumera.llm.text import slices, stored
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -61,7 +61,8 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     depend on the corpus.
     """
     known = docs.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    rate = known.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("rate"))
+    # Written first, so that Spark knows its size and needn't shuffle the texts by language.
+    rate = stored(known.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("rate")), "language-rates")
     chosen = known.join(rate, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("rate") * (1 << 20))
     counts = (chosen.select("text", "lang").mapInPandas(_count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
