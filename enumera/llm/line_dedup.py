@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from enumera.llm.text import hashes, stored, utf8, window_hashes
 from enumera.session import ship_by_value
@@ -23,6 +24,9 @@ ship_by_value(__name__)
 #: Lines under one rolling hash, and words that a repeated chunk needs at least.
 LINES, LEAST_WORDS = 2, 50
 
+WINDOW_BYTES = ArrayType(StructType([StructField("hash", LongType()), StructField("bytes", BinaryType())]))
+CUT = StructType([StructField("text", StringType()), StructField("removed_lines", IntegerType())])
+
 
 def _windows(text: str, least_words: int) -> tuple[list[int], list[int], np.ndarray]:
     """First line, number of lines and hash of every window that can show a repetition.
@@ -79,7 +83,7 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             .withColumn("removed_lines", F.coalesce("_cut.removed_lines", F.lit(0))).drop("_of_doc", "_line", "_lines", "_cut"))
 
 
-@F.pandas_udf("array<struct<hash:long,bytes:binary>>")
+@F.pandas_udf(WINDOW_BYTES)
 def _cut_windows(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.Series) -> pd.Series:
     out = []
     for t, starts, counts, keys in zip(text, line, lines, hash_):
@@ -88,7 +92,7 @@ def _cut_windows(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.S
     return pd.Series(out)
 
 
-@F.pandas_udf("text string, removed_lines int")
+@F.pandas_udf(CUT)
 def _cut_chunks(text: pd.Series, line: pd.Series, lines: pd.Series, least_words: pd.Series) -> pd.DataFrame:
     out = []
     for t, starts, counts, least in zip(text, line, lines, least_words):
