@@ -1,7 +1,7 @@
 """Pack documents into fixed-length sequences that keep every source at its share of the tokens.
 
 The sources are queues of token ids.  Deficit round-robin serves them: every
-window adds a source's share to its credit, and a source with enough credit
+window adds a source's share to its credit, and the source with the most credit
 places its next piece.  Credit or debt passes on to the next window, and to the
 next block of windows.
 """
@@ -52,33 +52,23 @@ def _serve(block: int, docs: list, credit: np.ndarray, share: np.ndarray, window
     queues = [[] for _ in share]
     for k in range(len(docs) - 1, -1, -1):
         queues[docs[k][0]].append(k)
-    left, placed = sum(n for _, n in docs), np.zeros(len(docs), np.int64)
-    credit, sequence, room = credit.copy(), block << 24, window
-    credit += share * window
-    while left:
-        served = False
-        for s in np.argsort(-credit, kind="stable").tolist():
-            while room and queues[s]:
-                k = queues[s][-1]
-                start = int(placed[k])
-                rest = docs[k][1] - start
-                piece = min(rest, room, max(least, int(credit[s])))
-                if credit[s] < min(least, rest, room):
-                    break
-                yield k, start, start + piece, sequence, window - room
-                served, placed[k] = True, start + piece
-                credit[s] -= piece
-                room, left = room - piece, left - piece
-                if piece == rest:
-                    queues[s].pop()
-            if not room:
-                break
+    waiting, placed = np.array([bool(q) for q in queues]), [0] * len(docs)
+    sequence, room, credit = block << 24, 0, credit.copy()
+    while waiting.any():
         if not room:
             sequence, room = sequence + 1, window
-            credit += share * window
-        elif not served:
-            # No source has credit for its next piece: those with documents share another round.
-            credit += np.where([bool(q) for q in queues], np.maximum(share, 1e-6), 0) * window
+            # Sources that have run out leave their part to the others.
+            credit += np.where(waiting, share, 0) * window / share[waiting].sum()
+        s = int(np.argmax(np.where(waiting, credit, -np.inf)))
+        k = queues[s][-1]
+        start = placed[k]
+        piece = min(docs[k][1] - start, room, max(least, int(credit[s])))
+        yield k, start, start + piece, sequence, window - room
+        placed[k], room = start + piece, room - piece
+        credit[s] -= piece
+        if placed[k] == docs[k][1]:
+            queues[s].pop()
+            waiting[s] = bool(queues[s])
 
 
 def _pack(window: int, least: int):
