@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FIRST_DASH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
-DAY_FIRST_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
-ISO_DASH = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DAY_FIRST_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -38,7 +38,7 @@ def parse_day_first_strict(c) -> Column:
 
 
 def parse_mixed(c, dayfirst: bool = True) -> Column:
-    """Dates in ``D-M-YYYY``, ``D/M/YYYY`` (day first by default) or ISO form."""
+    """Dates in ``D-M-YYYY``, ``DD/MM/YYYY`` (day first by default) or ``YYYY-MM-DD``."""
     col = _col(c)
     dash, slash = ("d-M-yyyy", "d/M/yyyy") if dayfirst else ("M-d-yyyy", "M/d/yyyy")
     return F.coalesce(

@@ -6,7 +6,8 @@ the first 80% of the history, Fourier terms for yearly (order 10) and weekly
 (order 3) seasonality, a Laplace prior on the slope changes (its scale is the
 changepoint prior scale) and Gaussian priors elsewhere.  The maximum a
 posteriori fit is found by iteratively reweighted ridge regression with
-NumPy.  Intervals are ``yhat +/- z * residual deviation``.
+NumPy.  Intervals are ``yhat +/- z * deviation``, from the residuals and from
+how far the trend may turn after the history, which grows with the horizon.
 
 Spark reduces the facts to one daily series per key (partial aggregation,
 so a hot key costs nothing extra), then each task fits its share of the
@@ -18,6 +19,7 @@ volume, and thousands of series fit in parallel.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -50,7 +52,7 @@ class TrendSeasonModel:
     def __init__(self, changepoint_prior_scale: float = 0.05, n_changepoints: int = 25,
                  changepoint_range: float = 0.8, yearly: bool | None = None, weekly: bool | None = None,
                  yearly_order: int = 10, weekly_order: int = 3, seasonality_prior_scale: float = 10.0,
-                 interval_z: float = Z80, max_iter: int = 100, tol: float = 1e-6):
+                 interval_z: float = Z80, max_iter: int = 2000, tol: float = 1e-6):
         self.tau = changepoint_prior_scale
         self.n_changepoints = n_changepoints
         self.changepoint_range = changepoint_range
@@ -137,14 +139,28 @@ class TrendSeasonModel:
             delta_mag = np.abs(theta[2:2 + n_cp])
             if moved < self.tol * (1.0 + float(np.max(np.abs(theta)))):
                 break
+        else:
+            warnings.warn(f"the fit still moved by {moved:.2g} after {self.max_iter} iterations", stacklevel=2)
         self.theta = theta
         self.sigma = math.sqrt(sigma2)
         return self
 
+    def _trend_variance(self, days: np.ndarray) -> np.ndarray:
+        """How far the trend may have turned by each day after the history.
+
+        Slopes are taken to change as often as in the history and by as much
+        (Laplace distributed), each change acting from its day on.
+        """
+        if not len(self.cps):
+            return np.zeros(len(days))
+        ahead = np.maximum(days - self.last_day, 0.0) / self.t_span
+        size = float(np.mean(np.abs(self.theta[2:2 + len(self.cps)])))
+        return len(self.cps) * 2 * size**2 * ahead**3 / 3
+
     def predict_days(self, days: np.ndarray) -> pd.DataFrame:
         X = self._design(days)
         yhat = (X @ self.theta) * self.y_scale
-        half = self.z * self.sigma * self.y_scale
+        half = self.z * self.y_scale * np.sqrt(self.sigma**2 + self._trend_variance(days))
         return pd.DataFrame({"yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
 
     def forecast(self, horizon: int | None = None, until=None) -> pd.DataFrame:

@@ -118,8 +118,10 @@ def histogram(df: DataFrame, col: str, bins: int = 100, lo: float | None = None,
     each side.  The range (two numbers) is read first; counting is a grouped count.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if lo is not None and hi is not None:
-        values = values.filter(F.col("v").between(float(lo), float(hi)))
+    if lo is not None:
+        values = values.filter(F.col("v") >= float(lo))
+    if hi is not None:
+        values = values.filter(F.col("v") <= float(hi))
     lo_hi = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
     if lo_hi is None or lo_hi["mn"] is None:
         return values.sparkSession.createDataFrame([], "bin int, lower double, upper double, count bigint")

@@ -38,7 +38,7 @@ def national_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_forecast(spark, data_dir, horizon: int = 180):
     """The 180-day national forecast with capacity figures."""
     forecast = fc.forecast_series(national_total_series(spark, data_dir), [], horizon=horizon,
-                                  changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
+                                  changepoint_prior_scale=CAPACITY_PRIOR_SCALE, yearly=True, weekly=True)
     return fc.capacity_table(forecast)
 
 
@@ -66,7 +66,7 @@ def capacity_metrics(spark, data_dir):
 def peak_future_load(spark, data_dir, until: str = FUTURE_UNTIL):
     """Largest unclipped national forecast after the last observed day up to ``until``."""
     forecast = fc.forecast_series(national_load_series(spark, data_dir), [], horizon=None, until=until,
-                                  changepoint_prior_scale=FUTURE_PRIOR_SCALE)
+                                  changepoint_prior_scale=FUTURE_PRIOR_SCALE, yearly=True, weekly=True)
     return fc.peak_of(forecast)
 
 
@@ -101,11 +101,15 @@ def future_load_job(spark, data_dir, out_dir: str | None = None, until: str = FU
     return future
 
 
-def allocation_consistency(spark, data_dir, until: str = FUTURE_UNTIL):
-    """Allocated loads next to ``round_half_even(share * peak)`` for every locality."""
+def allocation_consistency(spark, data_dir, until: str = FUTURE_UNTIL, future: DataFrame | None = None):
+    """Allocated loads next to ``round_half_even(share * peak)`` for every locality.
+
+    ``future`` is the written table of :func:`future_load_job`, which runs now
+    unless its result is given.
+    """
     shares = load_share(spark, data_dir)
     peak_df = peak_future_load(spark, data_dir, until)
-    future = fc.allocate_peak_load(shares, peak_df)
+    future = future if future is not None else future_load_job(spark, data_dir, until=until)
     joined = shares.join(future, ["district", "pincode"])
     return joined.select("district", "pincode", "share", "future_biometric_load",
                          round_half_even(F.col("share") * peak_df.select("peak").scalar()).cast("long").alias("expected"))

@@ -58,8 +58,9 @@ def biometric_shard_load(spark: SparkSession, data_dir: str, paths: list[str] |
     return frame.select(*[c for c in BIOMETRIC_COLUMNS if c in frame.columns])
 
 
-def enrolment_to_typed_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def enrolment_to_typed_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the typed enrolment table; an unreadable date or null count fails."""
+    out_path = out_path or fresh_dir(spark, "typed_enrolment")
     parquet_sink(typed_enrolment(spark, data_dir), out_path)
     return spark.read.parquet(out_path)
 
@@ -73,8 +74,9 @@ def csv_to_parquet(spark: SparkSession, csv_path, out_path: str, dayfirst: bool
     return spark.read.parquet(out_path)
 
 
-def normalize_geography_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def normalize_geography_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write biometric rows with canonical names to a new path, never over the input."""
+    out_path = out_path or fresh_dir(spark, "biometric_places")
     source = table_path(data_dir, BIOMETRIC).rstrip("/")
     if out_path.rstrip("/") == source or out_path.rstrip("/").startswith(source + "/"):
         raise ValueError("the output path must differ from the input")
@@ -82,12 +84,14 @@ def normalize_geography_job(spark: SparkSession, data_dir: str, out_path: str) -
     return spark.read.parquet(out_path)
 
 
-def merge_district_duplicates_job(spark: SparkSession, data_dir: str, out_path: str,
+def merge_district_duplicates_job(spark: SparkSession, data_dir: str, out_path: str | None = None,
                                   state: str | None = None) -> DataFrame:
-    """Write one state's merged enrolment rows and log its district census."""
+    """Write one state's merged enrolment rows and, beside them, its district census, which is logged too."""
+    out_path = out_path or fresh_dir(spark, "merged_districts")
     parquet_sink(merge_district_duplicates(spark, data_dir, state), out_path)
     merged = spark.read.parquet(out_path)
-    census = district_census(merged).first()
+    parquet_sink(district_census(merged), f"{out_path}-census")
+    census = spark.read.parquet(f"{out_path}-census").first()
     log.info("%d districts: %s", census["district_count"], ", ".join(census["districts"]))
     return merged
 

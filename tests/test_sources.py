@@ -47,3 +47,28 @@ def test_csv_to_parquet_types_counts(spark, tmp_path):
                    "1,e.csv,02-09-2025,S,D,411001,,2,3\n")
     with pytest.raises(Exception):
         csv_to_parquet(spark, str(bad), str(tmp_path / "typed_bad"))
+
+
+def test_damaged_shard_is_reported_and_other_queries_still_fail_on_it(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(small_dir, "biometric_rows.parquet"))
+    for name in ("good", "hurt"):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+    part = next((tmp_path / "hurt").glob("part-*"))
+    data = bytearray(part.read_bytes())
+    data[len(data) // 4 : len(data) // 2] = bytes(len(data) // 2 - len(data) // 4)  # deliberately corrupted for the test
+    part.write_bytes(data)
+    next((tmp_path / "hurt").glob(".part-*.crc")).unlink()
+    load = tolerant_shard_scan(spark, [str(tmp_path / "good"), str(tmp_path / "hurt")])
+    assert load.skipped == [(str(tmp_path / "hurt"), "damaged data")] and load.frame.count() == rows.count()
+    with pytest.raises(Exception):
+        spark.read.parquet(str(tmp_path / "hurt")).toPandas()
+
+
+def test_writing_jobs_leave_tables_behind(spark, small_dir, tmp_path):
+    from enumera.plans.jobs import enrolment_to_typed_job, merge_district_duplicates_job
+    typed = enrolment_to_typed_job(spark, small_dir, str(tmp_path / "typed"))
+    assert spark.read.parquet(str(tmp_path / "typed")).count() == typed.count() > 0
+    merged = merge_district_duplicates_job(spark, small_dir, str(tmp_path / "merged"))
+    census = spark.read.parquet(str(tmp_path / "merged-census")).first()
+    districts = sorted({r.district for r in merged.select("district").distinct().collect() if r.district is not None})
+    assert census["districts"] == districts and census["district_count"] == len(districts)

@@ -61,3 +61,16 @@ def test_stream_names_missing_columns(spark, tmp_path):
         assert "district" in str(err)
     else:
         raise AssertionError("missing columns were not reported")
+
+
+def test_streams_read_a_folder_of_part_files(spark, small_dir, tmp_path):
+    from enumera.plans import streams
+    for name in ("biometric_rows", "demographic_rows"):
+        shard(os.path.join(small_dir, f"{name}.parquet"), str(tmp_path / f"{name}.parquet"), 3)
+    out = str(tmp_path / "out")
+    streams.biometric_daily_stream(spark, str(tmp_path), out)
+    got = streams.biometric_daily_stream(spark, str(tmp_path), out)
+    want = daily_biometric(with_strict_dates(spark.read.parquet(os.path.join(small_dir, "biometric_rows.parquet"))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    clean = streams.demographic_incremental_ingest(spark, str(tmp_path))
+    assert clean.count() == cleaning.clean_demographic(spark.read.parquet(os.path.join(small_dir, "demographic_rows.parquet"))).count()
