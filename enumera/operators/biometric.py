@@ -166,3 +166,25 @@ def seasonal_matrix_wide(matrix: DataFrame, drop_months=(1, 2, 8)) -> DataFrame:
     months = [m for m in range(1, 13) if m not in set(drop_months)]
     wide = matrix.groupBy("spot_label", "rank").pivot("month", months).agg(F.first("load"))
     return wide.fillna(0.0).orderBy("rank")
+
+
+def spike_attribution(loads: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each district's load on the spike and drop days against its usual load.
+
+    ``loads`` holds one row per (state, district, date) with ``load``, and
+    ``daily`` the national totals.  Usual is the mean over the other dates of
+    the same weekday; a date without rows of the district counts as 0.
+    """
+    dates = daily.groupBy(F.weekday("date").alias("weekday")).agg(F.count(F.lit(1)).alias("dates"))
+    days = spike_and_drop(daily).withColumn("weekday", F.weekday("date")).join(dates, "weekday")
+    both = days.agg(F.collect_list(F.struct("kind", "date", "weekday", "dates"))).scalar()
+    rows = loads.withColumn("_days", both).select("state", "district", "load", F.col("date").alias("_on"),
+                                                  F.explode("_days").alias("_day"))
+    that_day = F.col("_on") == F.col("_day.date")
+    same_weekday = (F.weekday("_on") == F.col("_day.weekday")) & ~that_day
+    sums = rows.groupBy("state", "district", "_day").agg(
+        F.sum(F.when(that_day, F.col("load")).otherwise(0)).alias("load"),
+        F.sum(F.when(same_weekday, F.col("load")).otherwise(0)).alias("_others"))
+    usual = F.when(F.col("_day.dates") > 1, F.col("_others") / (F.col("_day.dates") - 1))
+    return sums.select("_day.kind", "state", "district", "_day.date", "load", usual.alias("usual"),
+                       (F.col("load") - usual).alias("excess"))

@@ -49,23 +49,14 @@ def top_migration_pincodes(df: DataFrame, n: int = 20) -> DataFrame:
     return top_n(migration_index(df), [_desc("avg_monthly_adult_change"), *pincode_order()], n)
 
 
-MIGRATION_CLASSES = [
-    (10.0, "gt", "High In-Migration"),
-    (2.0, "gt", "Moderate In-Migration"),
-    (-2.0, "ge", "Stable"),
-    (-10.0, "ge", "Moderate Out-Migration"),
-]
-LOWEST_CLASS = "High Out-Migration"
-
-
 def classify_migration(c):
-    """Migration class of a mean change; first match wins, null is the lowest."""
-    col = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for bound, op, name in MIGRATION_CLASSES:
-        cond = col > bound if op == "gt" else col >= bound
-        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    return expr.otherwise(LOWEST_CLASS)
+    """Migration class of a mean change; null falls in the lowest."""
+    change = F.col(c) if isinstance(c, str) else c
+    return (F.when(change > 10, "High In-Migration")
+             .when(change > 2, "Moderate In-Migration")
+             .when(change >= -2, "Stable")
+             .when(change >= -10, "Moderate Out-Migration")
+             .otherwise("High Out-Migration"))
 
 
 def district_migration(df: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Place-name canonicalisation.
 
 Raw names differ in case, surrounding and inner white space, ``&`` against
-``and``, old spellings and aliases.  The lookups that fix them are small
-tables of fixed size; each is turned into a literal map once and applied as
-a projection, so canonicalising never shuffles the facts.  A lookup larger
-than ``MAX_LOOKUP_ENTRIES`` is refused rather than shipped to every task.
+``and``, old spellings and aliases.  The lookup tables that fix them are
+joined to the rows.  Spark broadcasts a lookup that its own size check finds
+small, so that the facts stay where they are, and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -14,43 +13,24 @@ from pyspark.sql import functions as F
 
 from enumera.functions.text import collapse_ws, py_strip, py_title
 
-MAX_LOOKUP_ENTRIES = 100_000
-_SEP = "\u0001"  # joins the two parts of a state-scoped key
 
+def look_up(df: DataFrame, table: DataFrame, keys: dict[str, str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the table's ``value`` for the row, null if it has none.
 
-def _collect_small(df: DataFrame, cols: list[str], max_entries: int = MAX_LOOKUP_ENTRIES):
-    rows = df.select(*cols).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"lookup has more than {max_entries} rows; join it instead of mapping it")
-    return rows
-
-
-def literal_map(pairs: dict[str, str]) -> Column:
-    """A map literal from a Python dict (keys sorted for a stable plan)."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = sorted(pairs)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(pairs[k]) for k in keys]))
-
-
-def _lookup(m: Column, key: Column) -> Column:
-    """The map's value for ``key``; null for a null or absent key."""
-    return F.try_element_at(m, key)
-
-
-def state_alias_map(state_aliases: DataFrame) -> Column:
-    """Map of title-cased raw state spelling to canonical state."""
-    pairs = {}
-    for r in _collect_small(state_aliases, ["alias", "state"]):
-        if r["alias"] is not None and r["state"] is not None:
-            pairs.setdefault(r["alias"], r["state"])
-    return literal_map(pairs)
+    ``keys`` maps the table's key columns to the row's.  Entries with a null
+    part are ignored; the least value by code point wins when a key has several.
+    """
+    entries = table.dropna(subset=[*keys, value]).groupBy(*keys).agg(F.min(value).alias(out))
+    renamed = entries.withColumnsRenamed({k: f"_{out}_{k}" for k in keys})
+    match = [df[column] == renamed[f"_{out}_{key}"] for key, column in keys.items()]
+    return df.join(renamed, match, "left").select(*[df[f"`{c}`"] for c in df.columns], renamed[out])
 
 
-def normalize_state(c, aliases: Column) -> Column:
+def normalize_state(df: DataFrame, state_aliases: DataFrame, col: str = "state") -> DataFrame:
     """Strip, Python title case, then the alias's canonical name; nulls pass."""
-    t = py_title(py_strip(c if isinstance(c, Column) else F.col(c)))
-    return F.coalesce(_lookup(aliases, t), t)
+    named = df.withColumn("_name", py_title(py_strip(F.col(col))))
+    fixed = look_up(named, state_aliases, {"alias": "_name"}, "state", "_fix")
+    return fixed.withColumn(col, F.coalesce("_fix", "_name")).drop("_name", "_fix")
 
 
 def normalize_district_text(c) -> Column:
@@ -65,37 +45,12 @@ def district_lower_key(c) -> Column:
     return collapse_ws(py_strip(F.lower(col)))
 
 
-class DistrictAliases:
-    """District corrections: scoped to a canonical state, or valid in any state."""
-
-    def __init__(self, district_aliases: DataFrame):
-        scoped, anywhere = {}, {}
-        rows = _collect_small(district_aliases, ["alias", "state", "district"])
-        for r in sorted(rows, key=lambda r: (r["alias"] or "", r["state"] or "", r["district"] or "")):
-            if r["alias"] is None or r["district"] is None:
-                continue
-            if r["state"] is None:
-                anywhere.setdefault(r["alias"], r["district"])
-            else:
-                scoped.setdefault(r["state"] + _SEP + r["alias"], r["district"])
-        self.scoped_pairs, self.anywhere_pairs = scoped, anywhere
-        self.scoped, self.anywhere = literal_map(scoped), literal_map(anywhere)
-
-    def resolve(self, state: Column, key: Column) -> Column:
-        """The scoped fix for (state, key), else the any-state fix, else null."""
-        scoped_key = F.concat(state, F.lit(_SEP), key)
-        return F.coalesce(_lookup(self.scoped, scoped_key), _lookup(self.anywhere, key))
-
-    def renames(self) -> Column:
-        """Any-state fixes keyed by the title-cased alias (old name to new name)."""
-        pairs = {}
-        for alias in sorted(self.anywhere_pairs):
-            pairs.setdefault(_py_title_text(alias), self.anywhere_pairs[alias])
-        return literal_map(pairs)
-
-
-def _py_title_text(s: str) -> str:
-    return s.strip().title()
+def fix_district(df: DataFrame, district_aliases: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: the fix of district ``key`` in the row's state, else the one for any state, else null."""
+    scoped = look_up(df, district_aliases, {"state": "state", "alias": key}, "district", "_scoped")
+    anywhere = district_aliases.filter(F.col("state").isNull())
+    both = look_up(scoped, anywhere, {"alias": key}, "district", "_anywhere")
+    return both.withColumn(out, F.coalesce("_scoped", "_anywhere")).drop("_scoped", "_anywhere")
 
 
 def normalize_geography(df: DataFrame, state_aliases: DataFrame, district_aliases: DataFrame,
@@ -109,21 +64,18 @@ def normalize_geography(df: DataFrame, state_aliases: DataFrame, district_aliase
         return df
     if district_col is None:
         district_col = next((c for c in df.columns if "district" in c.lower()), None)
-    state = normalize_state(F.col("state"), state_alias_map(state_aliases))
-    out = df.withColumn("state", state)
+    out = normalize_state(df, state_aliases)
     if district_col is None:
         return out
-    fixes = DistrictAliases(district_aliases)
-    text = normalize_district_text(F.col(district_col))
-    district = py_title(F.coalesce(fixes.resolve(F.col("state"), text), text))
-    return out.withColumn(district_col, district)
+    keyed = out.withColumn("_text", normalize_district_text(F.col(district_col)))
+    fixed = fix_district(keyed, district_aliases, "_text", "_district")
+    return fixed.withColumn(district_col, py_title(F.coalesce("_district", "_text"))).drop("_text", "_district")
 
 
-def canonical_districts(df: DataFrame, state: str, fixes: DistrictAliases) -> DataFrame:
-    """One state's district spellings: its scoped fix, the any-state fix, else title case."""
-    key = district_lower_key(F.col("district"))
-    fixed = fixes.resolve(F.lit(state), key)
-    return df.withColumn("district", F.coalesce(fixed, py_title(key)))
+def canonical_districts(df: DataFrame, district_aliases: DataFrame) -> DataFrame:
+    """District spellings of canonical states: the state's fix, the any-state fix, else title case."""
+    fixed = fix_district(df.withColumn("_key", district_lower_key(F.col("district"))), district_aliases, "_key", "_fix")
+    return fixed.withColumn("district", F.coalesce(F.col("_fix"), py_title("_key"))).drop("_key", "_fix")
 
 
 def merge_district_duplicates(typed: DataFrame, state: str, state_aliases: DataFrame,
@@ -133,15 +85,9 @@ def merge_district_duplicates(typed: DataFrame, state: str, state_aliases: DataF
     The merge is a grouped sum on (date, state, district, pincode), combined
     map-side before its shuffle.
     """
-    spellings = {state} | {r["alias"] for r in _collect_small(state_aliases, ["alias", "state"])
-                           if r["state"] == state and r["alias"] is not None}
-    # A row belongs to the state when its stripped, title-cased name is the
-    # state or one of its aliases; every kept row's canonical state is then
-    # the state itself, so the name expression runs once per row.
-    rows = typed.filter(py_title(py_strip(F.col("state"))).isin(*sorted(spellings)))
-    rows = canonical_districts(rows.withColumn("state", F.lit(state)), state, DistrictAliases(district_aliases))
+    rows = normalize_state(typed, state_aliases).filter(F.col("state") == state)
     ages = ["age_0_5", "age_5_17", "age_18_greater"]
-    return (rows.groupBy("date", "state", "district", "pincode")
+    return (canonical_districts(rows, district_aliases).groupBy("date", "state", "district", "pincode")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ages]))
 
 
@@ -158,18 +104,11 @@ def clean_place_columns(df: DataFrame) -> DataFrame:
                            "district_clean": py_title(py_strip(district))})
 
 
-def home_map(district_homes: DataFrame) -> Column:
-    pairs = {}
-    for r in _collect_small(district_homes, ["district", "state"]):
-        if r["district"] is not None and r["state"] is not None:
-            pairs.setdefault(r["district"], r["state"])
-    return literal_map(pairs)
-
-
-def resolve_multi_state_districts(df: DataFrame, district_homes: DataFrame) -> DataFrame:
-    """Force ``state_clean`` for districts whose home state is fixed."""
-    forced = _lookup(home_map(district_homes), F.col("district_clean"))
-    return df.withColumn("state_clean", F.coalesce(forced, F.col("state_clean")))
+def resolve_multi_state_districts(df: DataFrame, district_homes: DataFrame, state: str = "state_clean",
+                                  district: str = "district_clean") -> DataFrame:
+    """Force the state of districts whose home state is fixed."""
+    homed = look_up(df, district_homes, {"district": district}, "state", "_home")
+    return homed.withColumn(state, F.coalesce("_home", state)).drop("_home")
 
 
 def state_join_key(c) -> Column:
@@ -179,6 +118,8 @@ def state_join_key(c) -> Column:
 
 def renamed_districts(df: DataFrame, district_aliases: DataFrame) -> DataFrame:
     """Strip and title-case ``district``, then apply the any-state renames."""
-    t = py_title(py_strip(F.col("district")))
-    renames = DistrictAliases(district_aliases).renames()
-    return df.withColumn("district", F.coalesce(_lookup(renames, t), t))
+    renames = (district_aliases.filter(F.col("state").isNull())
+               .select(py_title(py_strip("alias")).alias("alias"), F.col("district").alias("new_name")))
+    named = df.withColumn("district", py_title(py_strip("district")))
+    fixed = look_up(named, renames, {"alias": "district"}, "new_name", "_fix")
+    return fixed.withColumn("district", F.coalesce("_fix", "district")).drop("_fix")

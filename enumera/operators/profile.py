@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enumera.operators.places import literal_map
 from enumera.session import materialize
 
 
@@ -18,12 +17,10 @@ def table_profile(df: DataFrame) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("__rows"),
                  *[F.count(F.col(f"`{c}`")).alias(f"__nn{i}") for i, c in enumerate(cols)])
     long = agg.select("__rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__nn{i}").alias("non_null")) for i, c in enumerate(cols)
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.col(f"__nn{i}").alias("non_null")) for i, f in enumerate(df.schema.fields)
     ])).alias("x"))
-    types = literal_map({f.name: f.dataType.simpleString() for f in df.schema.fields})
-    return long.select(F.col("x.column_name").alias("column_name"),
-                       F.element_at(types, F.col("x.column_name")).alias("data_type"),
-                       F.col("x.non_null").alias("non_null"), F.col("__rows").alias("rows"))
+    return long.select("x.column_name", "x.data_type", "x.non_null", F.col("__rows").alias("rows"))
 
 
 def _long(df: DataFrame, cols) -> DataFrame:

@@ -89,6 +89,16 @@ def normalize_geography(spark, data_dir):
                                       read_table(spark, data_dir, DISTRICT_ALIASES))
 
 
+def spike_attribution(spark, data_dir):
+    """How far each district lay above or below its usual load on the spike and drop days."""
+    rows = typed_biometric(spark, data_dir)
+    load = F.coalesce(bio.CHILD, F.lit(0)) + F.coalesce(bio.ADULT, F.lit(0))
+    spellings = rows.groupBy("state", "district", "date").agg(F.sum(load).alias("load"))
+    named = places.normalize_geography(spellings, read_table(spark, data_dir, STATE_ALIASES),
+                                       read_table(spark, data_dir, DISTRICT_ALIASES))
+    return bio.spike_attribution(named, bio.daily_biometric(rows))
+
+
 def most_corrected_state(district_aliases: DataFrame) -> str:
     """The canonical state with the most state-scoped district corrections."""
     row = (district_aliases.filter(F.col("state").isNotNull()).groupBy("state").count()
@@ -233,13 +243,35 @@ CANONICAL_STATE_EXPR = f"""coalesce((SELECT min(a.state) FROM state_aliases a WH
 
 DISTRICT_TEXT_EXPR = "regexp_replace(replace(" + py_strip_sql("lower(x.district)") + ", '&', 'and'), '\\s+', ' ', 'g')"
 
+
+def canonical_places_sql(source: str) -> str:
+    """The rows of ``source`` with canonical ``state`` and ``district``, and some helper columns."""
+    return f"""
+SELECT f.* REPLACE (f.cstate AS state, {py_title_sql("f.fixed")} AS district) FROM (
+  SELECT s.*, coalesce((SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state = s.cstate),
+                       (SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state IS NULL),
+                       s.dtext) AS fixed
+  FROM (SELECT x.*, {CANONICAL_STATE_EXPR} AS cstate, {DISTRICT_TEXT_EXPR} AS dtext FROM ({source}) x) s) f"""
+
+
 NORMALIZE_GEOGRAPHY_SQL = f"""
-WITH s AS (SELECT x.*, {CANONICAL_STATE_EXPR} AS cstate, {DISTRICT_TEXT_EXPR} AS dtext FROM biometric_rows x),
-f AS (SELECT s.*, coalesce((SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state = s.cstate),
-                           (SELECT min(a.district) FROM district_aliases a WHERE a.alias = s.dtext AND a.state IS NULL),
-                           s.dtext) AS fixed FROM s)
-SELECT row_id, source_file, date, cstate AS state, {py_title_sql("fixed")} AS district, pincode, bio_age_5_17, bio_age_17_
-FROM f
+SELECT row_id, source_file, date, state, district, pincode, bio_age_5_17, bio_age_17_
+FROM ({canonical_places_sql("SELECT * FROM biometric_rows")}) c
+"""
+
+SPIKE_ATTRIBUTION_SQL = f"""
+WITH n AS (SELECT date, total, isodow(date) AS dow, count(*) OVER (PARTITION BY isodow(date)) AS dates
+           FROM ({DAILY_BIOMETRIC_SQL}) d),
+k AS (SELECT s.kind, n.* FROM ({SPIKE_AND_DROP_SQL}) s JOIN n ON n.date = s.date),
+l AS (SELECT state, district, {STRICT_DATE_SQL} AS d, coalesce(bio_age_5_17, 0) + coalesce(bio_age_17_, 0) AS load
+      FROM ({canonical_places_sql("SELECT * FROM biometric_rows")}) c),
+g AS (SELECT k.kind, l.state, l.district, k.date, k.dates,
+             CAST(coalesce(sum(load) FILTER (l.d = k.date), 0) AS BIGINT) AS load,
+             coalesce(sum(load) FILTER (l.d <> k.date AND isodow(l.d) = k.dow), 0) AS others
+      FROM l CROSS JOIN k GROUP BY ALL)
+SELECT kind, state, district, date, load, CASE WHEN dates > 1 THEN others / (dates - 1) END AS usual,
+       CASE WHEN dates > 1 THEN load - others / (dates - 1) END AS excess
+FROM g
 """
 
 _ENROL_CANON = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from enumera.functions.numbers import round_half_even
 from enumera.operators import biometric as bio
 from enumera.operators import forecast as fc
-from enumera.operators.places import normalize_state, state_alias_map
+from enumera.operators.places import normalize_state
 from enumera.operators.ranking import top_n
 from enumera.plans.biometric import daily_biometric, load_share, locality_loads, seasonal_forecast
 from enumera.session import fresh_dir
@@ -120,7 +120,7 @@ def state_load_forecast(spark, data_dir, horizon: int = 180):
     rows = bio.row_load(bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC)))
     partial = rows.filter(F.col("state").isNotNull()).groupBy("state", F.col("date").alias("ds")).agg(
         F.sum("load").alias("load"))
-    canon = partial.withColumn("state", normalize_state(F.col("state"), state_alias_map(read_table(spark, data_dir, STATE_ALIASES))))
+    canon = normalize_state(partial, read_table(spark, data_dir, STATE_ALIASES))
     series = canon.groupBy("state", "ds").agg(F.coalesce(F.sum("load"), F.lit(0)).cast("double").alias("y"))
     out = fc.forecast_series(series, ["state"], horizon=horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
     return _clipped(out, ["state"])

@@ -20,7 +20,7 @@ def lookups(spark):
 def test_state_names(spark, lookups):
     states, _, _ = lookups
     df = spark.createDataFrame([("\tORISSA",), ("jammu & kashmir",), ("dadra & nagar haveli",), (None,)], "state string")
-    got = [r[0] for r in df.select(places.normalize_state(F.col("state"), places.state_alias_map(states))).collect()]
+    got = [r[0] for r in places.normalize_state(df, states).collect()]
     assert got == ["Odisha", "Jammu & Kashmir", "Dadra & Nagar Haveli", None]
 
 
@@ -57,7 +57,10 @@ def test_renames_and_forced_homes(spark, lookups):
     assert forced[2].state_clean == "Telangana" and forced[2].district_clean == "K.V. Rangareddy"
 
 
-def test_oversized_lookup_is_refused(spark):
-    big = spark.range(20).select(F.col("id").cast("string").alias("alias"), F.lit("s").alias("state"))
-    with pytest.raises(ValueError):
-        places._collect_small(big, ["alias", "state"], max_entries=10)
+def test_large_alias_table(spark, lookups):
+    states, districts, _ = lookups
+    # Made-up entries that no row needs.
+    more = spark.range(200_000).select(F.concat(F.lit("Old "), "id").alias("alias"), F.lit("Nowhere").alias("state"))
+    df = spark.createDataFrame([("orissa", "gurgaon"), ("old 150000", "x")], "state string, district string")
+    got = places.normalize_geography(df, states.unionByName(more), districts).collect()
+    assert {tuple(r) for r in got} == {("Odisha", "Gurugram"), ("Nowhere", "X")}

@@ -11,6 +11,12 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def fact_shuffles(plan: str) -> int:
+    """Exchanges by key, without those that only gather the alias tables' entries."""
+    lines = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    return sum("alias#" not in line for line in lines)
+
+
 def sql_backed():
     for m in ["demographic", "enrolment", "biometric", "profile", "quality"]:
         mod = importlib.import_module(f"enumera.plans.{m}")
@@ -52,7 +58,7 @@ def test_locality_rollups_shuffle_once_after_the_rename(spark, small_dir):
     plan = plan_of(biometric.seasonal_forecast(spark, small_dir))
     # One shuffle of the raw-name partial sums, one by locality; the monthly
     # sum and the mean over years then run in place.
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert fact_shuffles(plan) == 2
     by_locality = [line for line in plan.split("\n") if "REPARTITION_BY_COL" in line]
     assert len(by_locality) == 1 and "hashpartitioning(district#" in by_locality[0]
 
@@ -60,7 +66,7 @@ def test_locality_rollups_shuffle_once_after_the_rename(spark, small_dir):
 def test_update_backlog_shuffles_each_registry_once_then_by_district(spark, small_dir):
     from enumera.plans import profile
     plan = plan_of(profile.update_backlog(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert fact_shuffles(plan) == 3
     assert "SinglePartition" not in plan
 
 
