@@ -3,11 +3,12 @@ the locality load shares and seasonal profile that feed load planning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enumera.functions.dates import parse_day_first_strict, year_month
 from enumera.functions.numbers import round_half_even
+from enumera.functions.outlines import outline_shape
 from enumera.operators.places import (clean_place_columns, resolve_multi_state_districts,
                                       state_join_key)
 from enumera.operators.ranking import top_n
@@ -188,3 +189,37 @@ def spike_attribution(loads: DataFrame, daily: DataFrame) -> DataFrame:
     usual = F.when(F.col("_day.dates") > 1, F.col("_others") / (F.col("_day.dates") - 1))
     return sums.select("_day.kind", "state", "district", "_day.date", "load", usual.alias("usual"),
                        (F.col("load") - usual).alias("excess"))
+
+
+def shaded_regions(outlines: DataFrame, states: DataFrame) -> DataFrame:
+    """Every region with its total, its shade from 0 (lowest total) to 1 (highest), and its shape."""
+    totals = region_totals(outlines.withColumnRenamed("outline", "geometry"), states)
+    ends = totals.agg(F.struct(F.min("total_biometric").alias("low"), F.max("total_biometric").alias("high"))).scalar()
+    above, span = F.col("total_biometric") - ends.getField("low"), ends.getField("high") - ends.getField("low")
+    shade = F.when(span == 0, above.cast("double")).otherwise(F.try_divide(above, span))
+    shaped = totals.withColumns({"shade": shade, "_shape": outline_shape("geometry")})
+    return shaped.select("region_name", "total_biometric", "shade", "_shape.*")
+
+
+def region_map(regions: DataFrame) -> DataFrame:
+    """The map as one row of SVG text: shaded outlines, labelled with name and total.
+
+    There is one short row per region, a fixed number, so one task can join them.
+    """
+    label_size = F.greatest(F.max("max_x") - F.min("min_x"), F.max("max_y") - F.min("min_y")) / 80
+    fill = F.when(F.col("shade").isNull(), 'fill="#cccccc"').otherwise(
+        F.concat(F.lit('fill="#08519c" fill-opacity="'), F.round(0.1 + 0.8 * F.col("shade"), 3), F.lit('"')))
+    name = F.replace(F.replace("region_name", F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+    area = F.concat(F.lit('<path fill-rule="evenodd" '), fill, F.lit(' d="'), "path", F.lit('"/>'))
+    label = F.concat(F.lit('<text x="'), "label_x", F.lit('" y="'), -F.col("label_y"), F.lit('">'), name, F.lit(" "),
+                     "total_biometric", F.lit("</text>"))
+
+    def drawn(item: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.when(item.isNotNull(), F.struct("region_name", item.alias("part")))))
+        return F.concat_ws("\n", parts.getField("part"))
+
+    view = F.concat_ws(" ", F.min("min_x"), -F.max("max_y"), F.max("max_x") - F.min("min_x"), F.max("max_y") - F.min("min_y"))
+    start = F.concat(F.lit('<svg xmlns="http://www.w3.org/2000/svg" viewBox="'), view, F.lit('" stroke="#ffffff" stroke-width="'),
+                     label_size / 10, F.lit('">'))
+    texts = F.concat(F.lit('<g fill="#000000" stroke="none" text-anchor="middle" font-size="'), label_size, F.lit('">'))
+    return regions.agg(F.concat_ws("\n", start, drawn(area), texts, drawn(label), F.lit("</g>\n</svg>")).alias("svg"))

@@ -23,7 +23,7 @@ import warnings
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enumera.functions.numbers import round_half_even
@@ -177,9 +177,11 @@ class TrendSeasonModel:
 
 def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 180, until=None,
                     changepoint_prior_scale: float = 0.05, yearly: bool | None = None,
-                    weekly: bool | None = None) -> DataFrame:
+                    weekly: bool | None = None, after: str | None = None) -> DataFrame:
     """Fit one model per ``keys`` group of (keys..., ds, y) and forecast.
 
+    The horizon starts after the group's last day, or after the date in the
+    key column ``after`` if it is given.
     Returns (keys..., date, yhat, yhat_lower, yhat_upper), unclipped.
     """
     key_cols = list(keys) or ["_series"]
@@ -194,7 +196,12 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
             return pd.DataFrame(columns=[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"])
         model = TrendSeasonModel(changepoint_prior_scale=cps, yearly=yearly_, weekly=weekly_)
         model.fit(pdf["ds"].to_numpy().astype("int64").astype("datetime64[D]"), pdf["y"].to_numpy())
-        out = model.forecast(horizon=horizon_, until=until_)
+        if after:
+            start = np.datetime64(pdf[after].iloc[0], "D")
+            out = model.forecast(until=start + horizon_)
+            out = out[out["date"] > start]
+        else:
+            out = model.forecast(horizon=horizon_, until=until_)
         cols = {k: [pdf[k].iloc[0]] * len(out) for k in key_cols}
         cols.update({c: out[c].to_numpy() for c in ("date", "yhat", "yhat_lower", "yhat_upper")})
         return pd.DataFrame(cols)
@@ -208,6 +215,30 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
     return result if keys else result.drop("_series")
 
 
+def backtest(series: DataFrame, keys: list[str], cutoffs: Column, horizon: int, **model) -> DataFrame:
+    """Forecasts from the days up to each cutoff, beside what the days after it brought.
+
+    ``cutoffs`` is an array of dates.  A series with fewer than two days up to
+    a cutoff has no rows for it, nor has a day on which the series has none.
+    """
+    groups = [*keys, "cutoff"]
+    # One row per day and cutoff: bounded by the calendar, whatever the data volume.
+    past = (series.withColumn("_cutoffs", cutoffs).select(*keys, "ds", "y", F.explode("_cutoffs").alias("cutoff"))
+            .filter(F.col("ds") <= F.col("cutoff"))
+            .withColumn("_days", F.count(F.lit(1)).over(Window.partitionBy(*groups))).filter("_days >= 2"))
+    forecast = forecast_series(past, groups, horizon=horizon, after="cutoff", **model)
+    came = series.select(*keys, F.col("ds").alias("date"), F.col("y").cast("long").alias("actual"))
+    bounds = [F.greatest(F.col(c), F.lit(0.0)).alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")]
+    return forecast.join(came, [*keys, "date"]).select(*groups, "date", "actual", *bounds)
+
+
+def forecast_accuracy(tested: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean absolute error and share of days inside the interval, per series and cutoff."""
+    inside = F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return tested.groupBy(*keys, "cutoff").agg(F.avg(F.abs(F.col("actual") - F.col("yhat"))).alias("mean_absolute_error"),
+                                               F.avg(inside.cast("double")).alias("inside_interval"))
+
+
 PEAK_HOUR_SHARE = 0.18     # share of a day's load that falls in its busiest hour
 SECONDS_PER_HOUR = 3600.0
 SESSION_SECONDS = 5.0      # mean time a request holds a session

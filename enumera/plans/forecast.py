@@ -126,6 +126,35 @@ def state_load_forecast(spark, data_dir, horizon: int = 180):
     return _clipped(out, ["state"])
 
 
+def forecast_backtest_job(spark, data_dir, out_dir: str | None = None, horizon: int = 180, every: int = 90,
+                          least_history: int = 540):
+    """Write how the national and state forecasts would have met past days, and their accuracy.
+
+    Cutoffs lie ``horizon`` days before the last date and every ``every`` days
+    earlier, while ``least_history`` days of data come before them.
+    """
+    out_dir = out_dir or fresh_dir(spark, "forecast_backtest")
+    nation = national_total_series(spark, data_dir)
+    rows = bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC)).filter(F.col("state").isNotNull())
+    load = F.coalesce(bio.CHILD, F.lit(0)) + F.coalesce(bio.ADULT, F.lit(0))
+    spellings = rows.groupBy("state", F.col("date").alias("ds")).agg(F.sum(load).alias("y"))
+    states = (normalize_state(spellings, read_table(spark, data_dir, STATE_ALIASES)).groupBy("state", "ds")
+              .agg(F.sum("y").cast("double").alias("y")))
+    first, last = F.date_add(F.min("ds"), least_history), F.date_sub(F.max("ds"), horizon)
+    step = F.make_dt_interval(F.lit(-every))
+    cutoffs = nation.agg(F.when(first <= last, F.sequence(last, first, step)).alias("cutoffs")).scalar()
+    country = fc.backtest(nation, [], cutoffs, horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE,
+                          yearly=True, weekly=True).withColumn("state", F.lit(None).cast("string"))
+    by_state = fc.backtest(states, ["state"], cutoffs, horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
+    parquet_sink(by_state.unionByName(country), f"{out_dir}/backtest")
+    tested = spark.read.parquet(f"{out_dir}/backtest")
+    parquet_sink(fc.forecast_accuracy(tested, ["state"]), f"{out_dir}/accuracy")
+    for r in spark.read.parquet(f"{out_dir}/accuracy").orderBy("state", "cutoff").toLocalIterator():
+        log.info("%s from %s: mean absolute error %.0f, %.0f%% of days inside the interval", r["state"] or "country",
+                 r["cutoff"], r["mean_absolute_error"], 100 * r["inside_interval"])
+    return tested
+
+
 def pincode_load_forecast(spark, data_dir, horizon: int = 28):
     """Short-horizon forecast of every pincode's daily load, thousands of models at once."""
     rows = bio.row_load(bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC)))

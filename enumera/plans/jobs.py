@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enumera.operators import cleaning
 from enumera.operators.anomaly import detect_anomalies
-from enumera.operators.biometric import with_strict_dates
+from enumera.operators.biometric import region_map, shaded_regions, with_strict_dates
 from enumera.operators.demographic import pincode_features, top_migration_pincodes
 from enumera.operators.features import engineer_features
 from enumera.operators.places import district_census
-from enumera.plans.biometric import merge_district_duplicates, normalize_geography
+from enumera.plans.biometric import merge_district_duplicates, normalize_geography, state_biometric
 from enumera.plans.demographic import DEMOGRAPHIC_FEATURES_SQL
 from enumera.plans.enrolment import typed_enrolment
 from enumera.session import fresh_dir
 from enumera.sources.files import parquet_sink, tolerant_shard_scan
-from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC, read_table, table_path
+from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC, REGION_OUTLINES, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +96,16 @@ def merge_district_duplicates_job(spark: SparkSession, data_dir: str, out_path:
     return merged
 
 
+def region_map_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Draw biometric updates per region: write the table of regions and, as SVG text, the map."""
+    out_dir = out_dir or fresh_dir(spark, "region_map")
+    regions = shaded_regions(read_table(spark, data_dir, REGION_OUTLINES), state_biometric(spark, data_dir))
+    parquet_sink(regions, f"{out_dir}/regions")
+    regions = spark.read.parquet(f"{out_dir}/regions")
+    region_map(regions).write.text(f"{out_dir}/map")
+    return regions.drop("path")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 

@@ -15,6 +15,7 @@ STATE_ALIASES = "state_aliases"
 DISTRICT_ALIASES = "district_aliases"
 DISTRICT_HOMES = "district_homes"
 REGION_SHAPES = "region_shapes"
+REGION_OUTLINES = "region_outlines"
 
 
 def table_path(data_dir: str, name: str) -> str:
