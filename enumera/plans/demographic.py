@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from enumera.operators import cleaning, demographic as demo
 from enumera.operators.features import (ADULT, CHILD, child_share, dependency_ratio, engineer_features,
                                         row_total)
+from enumera.session import materialize
 from enumera.sources.tables import DEMOGRAPHIC, read_table
 
 
@@ -69,7 +70,10 @@ def state_migration(spark, data_dir):
 
 
 def shock_events(spark, data_dir, threshold: float = -500.0, n: int = 10):
-    return demo.shock_events(demographic_features(spark, data_dir), threshold, n)
+    # The second lag starts from the written result of the first, so the raw rows are cleaned and sorted once.
+    columns = ["row_id", "date", "state", "district", "pincode", ADULT, "adult_change"]
+    changes = materialize(demographic_features(spark, data_dir).select(*columns), "adult-changes")
+    return demo.shock_events(changes, threshold, n)
 
 
 def state_dependency(spark, data_dir, n: int = 10):

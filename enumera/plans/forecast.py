@@ -14,7 +14,7 @@ from enumera.operators.places import normalize_state
 from enumera.operators.ranking import top_n
 from enumera.plans.biometric import daily_biometric, load_share, locality_loads, seasonal_forecast
 from enumera.session import fresh_dir
-from enumera.sources.files import parquet_sink
+from enumera.sources.files import write_result
 from enumera.sources.tables import BIOMETRIC, STATE_ALIASES, read_table
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,10 @@ def capacity_forecast(spark, data_dir, horizon: int = 180):
     return fc.capacity_table(forecast)
 
 
-def capacity_forecast_job(spark, data_dir, out_dir: str | None = None, horizon: int = 180):
-    """Write the capacity table, report the ten busiest days, return the table."""
+def capacity_forecast_job(spark, data_dir, out_dir: str | None = None, horizon: int = 180, as_csv: bool = False):
+    """Write the capacity table (on request as CSV too), report the ten busiest days, return the table."""
     out_dir = out_dir or fresh_dir(spark, "capacity_forecast")
-    parquet_sink(capacity_forecast(spark, data_dir, horizon), f"{out_dir}/capacity")
-    table = spark.read.parquet(f"{out_dir}/capacity")
+    table = write_result(capacity_forecast(spark, data_dir, horizon), f"{out_dir}/capacity", as_csv)
     for r in fc.peak_load_days(table, 10).collect():
         log.info("peak day %s: %s concurrent sessions", r["date"], r["est_max_concurrent"])
     return table
@@ -83,21 +82,19 @@ def top_future_districts(spark, data_dir, n: int = 20):
     return top_future_districts_of(future_load(spark, data_dir), n)
 
 
-def future_load_job(spark, data_dir, out_dir: str | None = None, until: str = FUTURE_UNTIL):
-    """Write future load per locality, the top districts, and the seasonal tables."""
+def future_load_job(spark, data_dir, out_dir: str | None = None, until: str = FUTURE_UNTIL, as_csv: bool = False):
+    """Write future load per locality, the top districts, and the seasonal tables, on request as CSV too."""
     out_dir = out_dir or fresh_dir(spark, "future_load")
     # Monthly load per locality (raw rows reduced, names canonicalised) is
     # written once and feeds both branches: the shares sum its months, the
     # seasonal table averages them over years.
-    parquet_sink(locality_loads(spark, data_dir, with_dates=True), f"{out_dir}/locality_months")
-    months = spark.read.parquet(f"{out_dir}/locality_months")
+    months = write_result(locality_loads(spark, data_dir, with_dates=True), f"{out_dir}/locality_months")
     peak = peak_future_load(spark, data_dir, until)
-    parquet_sink(fc.allocate_peak_load(bio.load_share(months), peak), f"{out_dir}/future_load")
-    future = spark.read.parquet(f"{out_dir}/future_load")
-    parquet_sink(top_future_districts_of(future, 20), f"{out_dir}/top_districts")
-    parquet_sink(bio.seasonal_forecast(months), f"{out_dir}/seasonal_forecast")
-    seasonal = spark.read.parquet(f"{out_dir}/seasonal_forecast")
-    parquet_sink(bio.seasonal_matrix(seasonal, bio.top_annual_spots(seasonal, 20)), f"{out_dir}/seasonal_matrix")
+    future = write_result(fc.allocate_peak_load(bio.load_share(months), peak), f"{out_dir}/future_load", as_csv)
+    write_result(top_future_districts_of(future, 20), f"{out_dir}/top_districts", as_csv)
+    seasonal = write_result(bio.seasonal_forecast(months), f"{out_dir}/seasonal_forecast", as_csv)
+    matrix = bio.seasonal_matrix(seasonal, bio.top_annual_spots(seasonal, 20))
+    write_result(matrix, f"{out_dir}/seasonal_matrix", as_csv)
     return future
 
 
@@ -146,10 +143,9 @@ def forecast_backtest_job(spark, data_dir, out_dir: str | None = None, horizon:
     country = fc.backtest(nation, [], cutoffs, horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE,
                           yearly=True, weekly=True).withColumn("state", F.lit(None).cast("string"))
     by_state = fc.backtest(states, ["state"], cutoffs, horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
-    parquet_sink(by_state.unionByName(country), f"{out_dir}/backtest")
-    tested = spark.read.parquet(f"{out_dir}/backtest")
-    parquet_sink(fc.forecast_accuracy(tested, ["state"]), f"{out_dir}/accuracy")
-    for r in spark.read.parquet(f"{out_dir}/accuracy").orderBy("state", "cutoff").toLocalIterator():
+    tested = write_result(by_state.unionByName(country), f"{out_dir}/backtest")
+    accuracy = write_result(fc.forecast_accuracy(tested, ["state"]), f"{out_dir}/accuracy")
+    for r in accuracy.orderBy("state", "cutoff").toLocalIterator():
         log.info("%s from %s: mean absolute error %.0f, %.0f%% of days inside the interval", r["state"] or "country",
                  r["cutoff"], r["mean_absolute_error"], 100 * r["inside_interval"])
     return tested

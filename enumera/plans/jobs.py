@@ -22,7 +22,7 @@ from enumera.plans.biometric import merge_district_duplicates, normalize_geograp
 from enumera.plans.demographic import DEMOGRAPHIC_FEATURES_SQL
 from enumera.plans.enrolment import typed_enrolment
 from enumera.session import fresh_dir
-from enumera.sources.files import parquet_sink, tolerant_shard_scan
+from enumera.sources.files import parquet_sink, tolerant_shard_scan, write_result
 from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC, REGION_OUTLINES, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ BIOMETRIC_COLUMNS = ["row_id", "source_file", "date", "state", "district", "pinc
 
 
 def demographic_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             contamination: float = 0.001, hotspots: int = 50) -> DataFrame:
-    """Clean and enrich demographic rows; write features, anomalies and hotspots.
+                             contamination: float = 0.001, hotspots: int = 50, as_csv: bool = False) -> DataFrame:
+    """Clean and enrich demographic rows; write features, anomalies and hotspots, on request as CSV too.
 
     Fails naming any missing required column; logs the cleaning audit.
     """
@@ -41,10 +41,10 @@ def demographic_analysis_job(spark: SparkSession, data_dir: str, out_dir: str |
     cleaning.validate_schema(cleaning.standardize_columns(raw))
     audit = cleaning.cleaning_audit(raw).first().asDict()
     log.info("cleaning audit: %s", audit)
-    parquet_sink(engineer_features(cleaning.clean_demographic(raw)), f"{out_dir}/features")
-    features = spark.read.parquet(f"{out_dir}/features")
-    parquet_sink(detect_anomalies(pincode_features(features), contamination=contamination), f"{out_dir}/anomalies")
-    parquet_sink(top_migration_pincodes(features, hotspots), f"{out_dir}/hotspots")
+    features = write_result(engineer_features(cleaning.clean_demographic(raw)), f"{out_dir}/features", as_csv)
+    anomalies = detect_anomalies(pincode_features(features), contamination=contamination)
+    write_result(anomalies, f"{out_dir}/anomalies", as_csv)
+    write_result(top_migration_pincodes(features, hotspots), f"{out_dir}/hotspots", as_csv)
     return features
 
 

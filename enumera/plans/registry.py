@@ -1,4 +1,4 @@
-"""Loads the registries' CSV exports into one typed activity table."""
+"""Loads the registries' CSV exports, into one activity table or into the tables that all jobs read."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from enumera.functions.dates import parse_mixed
 from enumera.functions.numbers import lenient_double
 from enumera.session import fresh_dir
 from enumera.sources.files import NoShardLoads, list_folder, parquet_sink, tolerant_shard_scan
+from enumera.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ COUNTS = {
     "biometric": {"age_5_17": "bio_age_5_17", "adults": "bio_age_17_"},
 }
 
+# Columns of the registry tables that are numbers; all others are text.
+NUMBERS = {"row_id": "bigint", "age_0_5": "int", "age_5_17": "int", "age_18_greater": "int",
+           "bio_age_5_17": "bigint", "bio_age_17_": "bigint"}
+
 
 def typed_activity(exported: DataFrame, registry: str) -> DataFrame:
     """Exported text rows of one registry with dates and counts; unreadable values become null."""
@@ -33,6 +38,19 @@ def typed_activity(exported: DataFrame, registry: str) -> DataFrame:
         *[(lenient_double(counts[c]) if c in counts else missing).alias(c) for c in ("age_0_5", "age_5_17", "adults")])
 
 
+def import_tables(spark: SparkSession, folders: dict[str, str], data_dir: str) -> None:
+    """Write each table of ``folders`` (name to folder of CSV exports) where the jobs look for it.
+
+    Exports that can't be read are skipped and logged; a table without any is an error.
+    """
+    for table, folder in folders.items():
+        load = tolerant_shard_scan(spark, list_folder(spark, folder), fmt="csv")
+        for path, reason in load.skipped:
+            log.warning("skipped export %s: %s", path, reason)
+        typed = load.frame.select([F.col(c).cast(NUMBERS.get(c, "string")).alias(c) for c in load.frame.columns])
+        parquet_sink(typed, table_path(data_dir, table))
+
+
 def load_registry_exports(spark: SparkSession, folders: dict[str, str], out_path: str | None = None) -> DataFrame:
     """Write one typed table from the CSV exports below each registry's folder.
 
