@@ -35,7 +35,7 @@ PIECES = ("doc_id long, source string, start long, length long, ids binary, ids_
 
 def _tokenize(folder: str):
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task, before = Encoder(folder), TaskContext.get().partitionId(), {}
+        encoder, task, before = Encoder(folder, special=True), TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = [encoder.encode(text or "") + END for text in batch["text"]]
             at = []
@@ -108,7 +108,8 @@ def pack_documents(docs: DataFrame, shares: dict[str, float] | None = None, fold
     Returns one row per piece: its document, its place there (``start``,
     ``length``), its ``ids`` (little-endian 16 bits) with their checksum, and
     its place in the sequence.  A null text counts as empty and packs as one
-    end token; null sources share a queue.  An empty table gives no rows.
+    end token, and the string of the vocabulary's special token gives that token,
+    as its tokenizer has it; null sources share a queue.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     tokens = stored(

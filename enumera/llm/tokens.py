@@ -15,6 +15,8 @@ ship_by_value(__name__)
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's special token, which no merge gives.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces remembered by one task; the memory is emptied when it is full.
 REMEMBERED_PIECES = 500_000
 
@@ -25,19 +27,20 @@ def tokenizer_dir() -> str:
 
 
 class Encoder(dict):
-    """Token ids of texts as little-endian 16-bit integers (the vocabulary has 50,256 entries).
+    """Token ids of texts as little-endian 16-bit integers (the vocabulary has 50,257 entries).
 
     No token spans a single space or line feed and the character before it.
     So a text without two adjacent white-space characters splits there, and
-    every distinct piece is encoded once.  The strings of special tokens are
-    ordinary text.
+    every distinct piece is encoded once.  The string of the special token is
+    ordinary text unless ``special`` is set; then it gives that token's id.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, special: bool = False):
         super().__init__()
+        self.special = tuple(SPECIAL) if special else ()
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
@@ -46,6 +49,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return np.array(self.bpe.encode(text, allowed_special="all"), "<u2").tobytes()
         inner = text.strip()
         single = len(" ".join(text.split())) == len(inner) >= len(text) - 1
         if not single or "\0" in text:

@@ -43,16 +43,17 @@ def documents(spark, texts, lang="en", source="s"):
 
 def test_encoder_gives_the_vocabularys_ids():
     reference = Tokenizer.from_file(os.path.join(tokenizer_dir(), "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    encoder = Encoder(tokenizer_dir())
-    for text in [t for t in ODD if t is not None] + [" a", "a ", "a \nb", "\n", "a.\nB c"]:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+    for special in (True, False):
+        reference.encode_special_tokens = not special
+        encoder = Encoder(tokenizer_dir(), special=special)
+        for text in [t for t in ODD if t is not None] + [" a", "a ", "a \nb", "\n", "a.\nB c", "a  <|endoftext|>  b\n<|endoftext|>", "<|endof text|>"]:
+            assert np.frombuffer(encoder.encode(text), "<u2").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packed_pieces_cover_every_document_once(spark):
     texts = [*ODD, *(prose(k, 50 * k) for k in range(40))]
     rows = packing.pack_documents(documents(spark, texts), block_tokens=20_000).collect()
-    encoder = Encoder(tokenizer_dir())
+    encoder = Encoder(tokenizer_dir(), special=True)
     for doc_id, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         assert b"".join(r.ids for r in pieces) == encoder.encode(text or "") + packing.END
