@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from enumera.functions.dates import parse_mixed_strict, weekday_name, weekday_order
 from enumera.functions.text import pincode_order
+from enumera.operators.profile import exact_quantiles
 from enumera.operators.ranking import rank_all, top_n
 
 AGES = ["age_0_5", "age_5_17", "age_18_greater"]
@@ -100,8 +101,9 @@ def pincode_variability(totals: DataFrame) -> DataFrame:
 
 
 def pincode_total_quantile(totals: DataFrame, q: float = 0.95) -> DataFrame:
-    """Global linearly interpolated quantile of the pincode totals."""
-    return totals.agg(F.percentile(F.col("total"), F.lit(float(q))).alias("quantile"))
+    """Global linearly interpolated quantile of the pincode totals; null without any."""
+    found = exact_quantiles(totals.select(F.lit(0).alias("all"), "total"), "all", "total", (q,))
+    return found.agg(F.max("q0").alias("quantile"))
 
 
 def filter_place_month(df: DataFrame, state: str, district: str, month: int = 9) -> DataFrame:

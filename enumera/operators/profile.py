@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enumera.session import materialize
@@ -24,8 +24,7 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def _long(df: DataFrame, cols) -> DataFrame:
-    """(column_index, value) for every value of ``cols``; a small integer key
-    keeps the sort, shuffle and written copy of the long form cheap."""
+    """(column_index, value) for every value of ``cols``."""
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("column_index"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)
     ])).alias("x")).select("x.column_index", "x.value")
@@ -34,51 +33,43 @@ def _long(df: DataFrame, cols) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, probs=QUARTILES,
-                    rows_per_partition: int = 2_000_000) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per ``group``.
+def exact_quantiles(long: DataFrame, group: str, value: str, probs=QUARTILES, accuracy: int = 100_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles ``q0``, ``q1`` ... of ``value`` per ``group``.
 
-    No task ever holds a whole group: the values are range-partitioned and
-    placed by sampled boundaries, so partitions are balanced), each row keeps
-    its partition number, and the result is written to the work folder so
-    those numbers stay fixed.
-    Per-partition counts (a small table) give every partition's rank offset;
-    each wanted rank is then read by numbering the rows of just the
-    partition that holds it.
+    A sketch brackets each quantile within ``3 / accuracy`` of its rank.  Then
+    only distinct values inside the brackets are counted one by one and put in
+    order; all others are just counted, per gap between two brackets.  So a
+    group of any size, or a value that most rows repeat, costs no sort.
+
+    ``group`` must have few distinct values, such as the columns of a table.
+    Null values are ignored, and a group without others has no row.
     """
-    spark = long.sparkSession
     values = long.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    total = values.count()
-    parts = max(int(spark.sparkContext.defaultParallelism) * 2, -(-total // rows_per_partition), 1)
-    # A seeded random tiebreaker lets the range partitioner split a value
-    # that repeats in a large share of rows; ranks do not care which copy of
-    # an equal value comes first.
-    spread = values.withColumn("_t", F.rand(17))
-    ranged = materialize(spread.repartitionByRange(parts, "g", "v", "_t").withColumn("pid", F.spark_partition_id())
-                         .drop("_t"), "quantile-ranges")
-    sizes = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("size"))
-    by_pid = Window.partitionBy("g").orderBy("pid")
-    sizes = sizes.withColumns({"start": F.coalesce(F.sum("size").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)),
-                                                   F.lit(0)),
-                               "n": F.sum("size").over(Window.partitionBy("g"))})
-    wanted = sizes.select("g", "n").distinct().select("g", "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("q"))
-    wanted = wanted.select("g", "q.qi", "q.p", (F.col("q.p") * (F.col("n") - 1)).alias("pos"))
-    ranks = wanted.select("g", "qi", "pos", F.floor("pos").cast("long").alias("rank")).unionByName(
-        wanted.select("g", "qi", "pos", F.ceil("pos").cast("long").alias("rank")))
-    located = ranks.join(sizes, "g").filter((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("size")))
-    needed = located.select("g", "pid").distinct()
-    in_part = Window.partitionBy("g", "pid").orderBy("v")
-    numbered = (ranged.join(F.broadcast(needed), ["g", "pid"])
-                .withColumn("_i", F.row_number().over(in_part) - 1))
-    picked = numbered.join(located.select("g", "pid", "qi", "pos", "rank", "start"), ["g", "pid"]) \
-                     .filter(F.col("_i") == F.col("rank") - F.col("start"))
-    qv = picked.groupBy("g", "qi", "pos").agg(F.min(F.when(F.col("rank") == F.floor("pos"), F.col("v"))).alias("lo"),
-                                               F.max(F.when(F.col("rank") == F.ceil("pos"), F.col("v"))).alias("hi"))
-    frac = F.col("pos") - F.floor("pos")
-    qv = qv.select("g", "qi", (F.col("lo") + frac * (F.col("hi") - F.col("lo"))).alias("q"))
-    return qv.groupBy("g").pivot("qi", list(range(len(probs)))).agg(F.first("q")) \
-             .toDF("g", *[f"q{i}" for i in range(len(probs))]).withColumnRenamed("g", group)
+    near = [min(1.0, max(0.0, p + side * 3 / accuracy)) for p in probs for side in (-1, 1)]
+    brackets = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", near, accuracy).alias("near"))
+    v, inside, gap = F.col("v"), F.lit(False), F.lit(0)
+    for i in range(0, len(near), 2):
+        inside = inside | v.between(F.col("near")[i], F.col("near")[i + 1])
+        gap = gap + (v > F.col("near")[i + 1]).cast("int")
+    runs = (values.join(F.broadcast(brackets), "g")
+            .groupBy("g", "n", gap.alias("gap"), F.when(inside, v).alias("at"))
+            .agg(F.count(F.lit(1)).alias("size"), F.min("v").alias("first"), F.max("v").alias("last")))
+    earlier = Window.partitionBy("g").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+
+    def at_rank(rank: Column) -> Column:
+        """The value at a rank: every run knows its first and last one."""
+        found = (F.when(rank == F.col("start"), F.col("first"))
+                 .when((rank == F.col("start") + F.col("size") - 1) | (F.col("first") == F.col("last")), F.col("last"))
+                 .otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")))
+        return F.max(F.when((rank >= F.col("start")) & (rank < F.col("start") + F.col("size")), found))
+
+    quantiles = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        quantiles.append((low + (place - F.floor(place)) * (high - low)).alias(f"q{i}"))
+    return runs.groupBy("g", "n").agg(*quantiles).drop("n").withColumnRenamed("g", group)
 
 
 def describe(df: DataFrame, cols, approx_accuracy: int | None = None) -> DataFrame:
@@ -98,7 +89,7 @@ def describe(df: DataFrame, cols, approx_accuracy: int | None = None) -> DataFra
         agg = long.groupBy("column_index").agg(*stats, F.percentile_approx("value", probs, approx_accuracy).alias("_q"))
         agg = agg.select("*", *[F.col("_q")[i].alias(f"q{i}") for i in range(3)])
     else:
-        long = materialize(long, "describe-values")  # one evaluation serves stats, counts and the sort
+        long = _long(materialize(df.select(*cols), "describe-values"), cols)  # read three times, so computed once
         agg = long.groupBy("column_index").agg(*stats).join(exact_quantiles(long, "column_index", "value"),
                                                             "column_index", "left")
     names = F.array(*[F.lit(c) for c in cols])

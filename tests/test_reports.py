@@ -131,22 +131,32 @@ def test_days_behind_delivery_across_buckets(spark):
     assert got == {"a": (2, 1), "b": (3, 2)}
 
 
-def test_exact_quantiles_match_numpy_on_many_partitions(spark):
+def test_exact_quantiles_match_numpy_at_any_accuracy(spark):
     import numpy as np
     rng = np.random.default_rng(5)
     a = rng.integers(0, 50, 3000).astype(float)
     b = rng.normal(0, 1, 1001)
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 4.0), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.q0, r.q1, r.q2) for r in profile.exact_quantiles(df, "g", "v", rows_per_partition=97).collect()}
-    for name, vals in (("a", a), ("b", b), ("c", np.array([4.0]))):
-        assert got[name] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
-    assert "d" not in got
+    for accuracy in (50, 1000, 100_000):
+        got = {r.g: (r.q0, r.q1, r.q2) for r in profile.exact_quantiles(df, "g", "v", accuracy=accuracy).collect()}
+        for name, vals in (("a", a), ("b", b), ("c", np.array([4.0]))):
+            assert got[name] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
+        assert "d" not in got
+
+
+def test_exact_quantiles_of_short_columns(spark):
+    import numpy as np
+    columns = {n: np.random.default_rng(n).normal(size=n) for n in range(1, 30)}
+    df = spark.createDataFrame([(n, float(v)) for n, vals in columns.items() for v in vals], "g int, v double")
+    probs = (0.0, 0.1, 0.5, 0.95, 1.0)
+    got = {r.g: tuple(r)[1:] for r in profile.exact_quantiles(df, "g", "v", probs).collect()}
+    assert all(got[n] == pytest.approx(tuple(np.quantile(vals, probs))) for n, vals in columns.items())
 
 
 def test_exact_quantiles_split_a_dominant_value(spark):
     import numpy as np
     vals = [0.0] * 2000 + [float(i) for i in range(1, 500)]
     df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
-    ranged_sizes = profile.exact_quantiles(df, "g", "v", rows_per_partition=300).first()
-    assert (ranged_sizes.q0, ranged_sizes.q1, ranged_sizes.q2) == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
+    got = profile.exact_quantiles(df, "g", "v", accuracy=100).first()
+    assert (got.q0, got.q1, got.q2) == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
