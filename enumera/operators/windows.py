@@ -4,10 +4,12 @@
 to one task.  A single pincode may carry a third of all rows, so here each
 key is cut into chunks of consecutive rows: one chunk per (key, t, id
 bucket).  The lag runs inside chunks, which spread over all tasks.  The first
-row of a chunk takes the last value of the key's previous chunk, found by a
-lag over the per-chunk summary, which is tiny next to the rows (one row per
-chunk).  The rows are shuffled once; only the narrow chunk summary is
-shuffled again, and the join back reuses the rows' partitioning.
+row of a chunk takes the last value of the key's previous chunk.  That one is
+found the same way, in a summary with one row per chunk, which is cut by
+(key, t) in turn.  So what one task orders for a key is at most the rows of
+one bucket, the buckets of one ``t``, or one row per ``t``.  The rows are
+shuffled once; only the narrow summaries are shuffled again, and the join
+back reuses the rows' partitioning.
 """
 
 from __future__ import annotations
@@ -33,21 +35,21 @@ def ordered_lag(df: DataFrame, key: str, order_col: str, tiebreak: str, value: s
     ``bucket_width`` bounds how many consecutive ``tiebreak`` values of one
     (key, order) pair share a chunk.
     """
-    chunk_cols = [key, order_col, "_bucket"]
     rows = df.withColumn("_bucket", F.floor(F.col(tiebreak) / F.lit(bucket_width)))
-    in_chunk = Window.partitionBy(*chunk_cols).orderBy(F.col(tiebreak))
-    rows = rows.withColumns({
-        "_local_prev": F.lag(value).over(in_chunk),
-        "_chunk_first": F.row_number().over(in_chunk) == 1,
-    })
+    return _lag(rows, [key, order_col, "_bucket", tiebreak], value, out).drop("_bucket")
+
+
+def _lag(rows: DataFrame, levels: list[str], value: str, out: str) -> DataFrame:
+    """Add the previous row's ``value``; ``levels`` are the key and the columns that order its rows."""
+    *chunk, last = levels
+    in_chunk = Window.partitionBy(*chunk).orderBy(last)
+    if len(chunk) == 1:
+        return rows.withColumn(out, F.lag(value).over(in_chunk))
     # The summary needs none of the window's columns, so Catalyst plans it
     # as a narrow scan with a map-side partial aggregate: only one row per
     # chunk and task is shuffled, never the rows themselves.
-    summary = (rows.groupBy(*chunk_cols)
-                   .agg(F.max_by(F.col(value), F.col(tiebreak)).alias("_chunk_last")))
-    by_chunk = Window.partitionBy(key).orderBy(order_col, "_bucket")
-    summary = summary.select(*chunk_cols, F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last"))
-    joined = rows.join(summary, on=chunk_cols, how="left")
-    result = joined.withColumn(
-        out, F.when(F.col("_chunk_first"), F.col("_prev_chunk_last")).otherwise(F.col("_local_prev")))
-    return result.drop("_bucket", "_local_prev", "_chunk_first", "_prev_chunk_last")
+    summary = rows.groupBy(*chunk).agg(F.max_by(value, last).alias("_chunk_last"))
+    summary = _lag(summary, chunk, "_chunk_last", "_prev_chunk_last").drop("_chunk_last")
+    rows = rows.withColumns({"_local_prev": F.lag(value).over(in_chunk), "_chunk_first": F.row_number().over(in_chunk) == 1})
+    found = F.when(F.col("_chunk_first"), F.col("_prev_chunk_last")).otherwise(F.col("_local_prev"))
+    return rows.join(summary, chunk, "left").select(*[c for c in rows.columns if c not in ("_local_prev", "_chunk_first", out)], found.alias(out))
