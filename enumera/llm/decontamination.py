@@ -19,8 +19,10 @@ from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words per seed; of every so many consecutive n-grams of an item, the rarest few are seeds.
-WORDS, STRETCH, SEEDS = 3, 4, 2
+#: Words per seed, and the most contexts in which an n-gram counts as rare.
+WORDS, RARE = 3, 1000
+#: Of every so many consecutive n-grams of an item, a few are seeds even if all are common.
+STRETCH, SEEDS = 4, 2
 #: Points for a wrong word and for a left-out or added one (a right word has 1), and the least score per item word.
 WRONG, GAP, SCORE = -0.5, -0.5, 0.5
 #: Slots of the table that tells whether an n-gram may belong to an item; its size doesn't depend on the items.
@@ -116,8 +118,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = SCORE
     tells where the document has it; an item that a document repeats in
     several places is reported once, at the best one.
 
-    Seeds are the rarest word n-grams of each stretch of an item, counted over
-    all documents, so every part of an item has some, however often it leaked.
+    Seeds are all word n-grams of an item that the documents hold in few
+    contexts, so an edited copy is found by whatever the edits left whole.  A
+    context is the word before and the word after: copies of a leak share
+    theirs, and don't make an item's n-grams common.  Where a stretch of an
+    item has too few rare ones, its least common ones are seeds too.
     A passage is aligned with an item if it holds two of its seeds (one, if the
     item has only one).  Items under three words have no seed and are never
     reported.  Null texts count as empty, repeated rows and items are reported
@@ -128,17 +133,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = SCORE
     grams = stored(tests.mapInPandas(_item_grams, "item_id long, at int, gram long"), "item-grams")
     known = _marked(grams)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch):
-                _, found, at, _ = _hits(part, known.value)
-                gram, n = np.unique(found[at], return_counts=True)
-                yield pd.DataFrame({"gram": gram, "n": n})
-
-    seen = texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rarest = Window.partitionBy("item_id", F.floor(F.col("at") / STRETCH)).orderBy(F.coalesce("n", F.lit(0)), "at")
-    seeds = stored(grams.join(seen, "gram", "left").withColumn("rank", F.row_number().over(rarest))
-                   .where(F.col("rank") <= SEEDS).select("item_id", "gram").distinct(), "seeds")
+                word, found, at, starts = _hits(part, known.value)
+                # A text's first word has 0 before it, and its last one 0 after it.
+                around = np.insert(word, np.append(starts, len(word)), 0)
+                here = at + np.searchsorted(starts, at, "right")
+                context = around[here - 1] * 31 + around[here + WORDS]
+                yield pd.DataFrame({"gram": found[at], "context": context}).drop_duplicates()
+
+    # An n-gram that no document holds can't find anything, so it takes no place among the seeds.
+    seen = texts.mapInPandas(contexts, "gram long, context long").groupBy("gram").agg(F.approx_count_distinct("context").alias("n"))
+    rarest = Window.partitionBy("item_id", F.floor(F.col("at") / STRETCH)).orderBy("n", "at")
+    seeds = stored(grams.join(seen, "gram").withColumn("rank", F.row_number().over(rarest))
+                   .where((F.col("n") <= RARE) | (F.col("rank") <= SEEDS)).select("item_id", "gram").distinct(), "seeds")
     wanted = _marked(seeds)
     items = stored(tests.mapInPandas(_item_words, "item_id long, item array<long>")
                    .join(seeds.groupBy("item_id").agg(F.least(F.lit(2), F.count("*")).alias("least_seeds")), "item_id"), "items")

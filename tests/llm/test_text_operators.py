@@ -149,6 +149,17 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert got[0, 0].score == 1 and (got[0, 0].first_word, got[0, 0].end_word) == (200, 230)
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_leaks_are_found_with_many_words_changed(spark, monkeypatch, every):
+    monkeypatch.setattr(decontamination, "RARE", 3)
+    items = [prose(300 + k, 16 + k, "t") for k in range(20)]
+    edited = [" ".join(f"x{k}" if k % every == every - 1 else w for k, w in enumerate(item.split())) for item in items]
+    # Many exact copies of the first item must not hide its edited one.
+    texts = [*(f"{prose(k, 40)} {t} {prose(50 + k, 40)}" for k, t in enumerate(edited)), *[f"so {items[0]} it is"] * 9]
+    got = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, k) for k in range(20)} | {(k, 0) for k in range(20, 29)}
+
+
 def test_quality_counts_equal_plain_python(spark):
     texts = [*ODD, "a b c a b c a b", "x\nx\n \n \nx y", "# 5% & <b>|", "k k k k k", *(prose(k, 80) for k in range(30))]
     got = {r.doc_id: r for r in quality_rules.adaptive_quality(documents(spark, texts)).collect()}
