@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: characters per tag, lowered by the share of link
-text.  The element whose children have the largest sum of densities, or the
-highest one above it that is still dense enough, is the article.
+text.  The element whose children have the largest sum of densities is the
+article, with all other parts of the page that are as dense as its surroundings.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ RAW = frozenset("script style textarea title noscript iframe template svg noembe
 ASIDE = RAW | frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 #: Elements inside a line; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark an element as page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side-?bar|nav(?:bar|igation)?|menu|"
@@ -142,23 +143,50 @@ def _measure(body: Node, pieces: list) -> list[Node]:
     return order
 
 
+def _dense_beside(node: Node, threshold: float) -> list[Node]:
+    """The elements outside ``node`` that reach the threshold, and the headings right before kept ones."""
+    kept = []
+    while node.up:
+        follows = False
+        for child in reversed(node.up.children):
+            if child is node:
+                follows = True
+                continue
+            heading = follows and child.tag in HEADINGS
+            found, stack = len(kept), [child]
+            while stack:
+                part = stack.pop()
+                if part.aside or not part.chars:
+                    continue
+                if part.density >= threshold or heading:
+                    kept.append(part)
+                elif part.tag not in INLINE:
+                    stack.extend(part.children)
+            follows = len(kept) > found
+        node = node.up
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as one line; empty if there is none."""
     body, pieces = parse(page or "")
     best = max(_measure(body, pieces), key=lambda n: n.total)
-    # The least density on the path from the body to the best element is the threshold; what lies
-    # above the best one and is an article by its tag, or dense enough with more text, holds it all.
+    # What lies above the best element and is an article by its tag, or has about as much text, holds it all.
+    # Otherwise the least density on the path from the body to the best one is the threshold for the rest of the page.
     threshold, node, path = best.density, best, []
     while node:
         threshold = min(threshold, node.density)
         path.append(node)
         node = node.up
     marked = [n for n in path if n.tag in ("article", "main")]
-    top = marked[-1] if marked else next((n for n in reversed(path) if n.density >= threshold and n.total >= 0.5 * best.total), best)
+    top = marked[-1] if marked else next((n for n in reversed(path) if n.total >= 0.5 * best.total), best)
+    kept = [top] if marked else sorted([top, *_dense_beside(top, threshold)], key=lambda n: n.first)
     parts = []
-    for text, block, node in pieces[top.first : top.last]:
-        if not node.aside:
-            parts.append(" " + text if block else text)
+    for part in kept:
+        parts.append(" ")
+        for text, block, node in pieces[part.first : part.last]:
+            if not node.aside:
+                parts.append(" " + text if block else text)
     return " ".join("".join(parts).split())
 
 

@@ -210,6 +210,14 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_main_text_keeps_all_sections():
+    parts = [[prose(10 * k + i, 70) for i in range(10)] for k in range(3)]
+    first, second, third = ("".join(f"<p>{p}</p>" for p in part) for part in parts)
+    links = "<ul>" + "<li><a href=x>Some other page</a></li>" * 9 + "</ul>"
+    page = f"<body>{links}<div>{first}</div><h2>Part two</h2><div>{second}</div><div>{links}<div>{third}</div></div>{links}</body>"
+    assert html_text.main_text(page) == " ".join([*parts[0], "Part two", *parts[1], *parts[2]])
+
+
 def test_empty_tables(spark):
     docs, none = documents(spark, ["a"]).limit(0), spark.createDataFrame([], "item_id long, text string")
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
