@@ -31,11 +31,17 @@ ASIDE = RAW | frozenset("head nav footer aside form button select dialog menu ob
 #: Elements inside a line; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in a class, id or role that mark an element as page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|side-?bar|nav(?:bar|igation)?|menu|"
+#: Names in a class, id or role that mark an element as page furniture, and words that such a name may hold besides.
+_NAMES = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|side-?bar|nav(?:bar|igation)?|menu|"
     r"breadcrumbs?|comments?|respond|disqus|replies|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"share|sharing|social|related|recommended|footer|masthead|toolbar|pagination|pager|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+    r"share|sharing|social|related|recommended|footer|masthead|toolbar|pagination|pager|contentinfo|complementary|search)")
+_BESIDE = (
+    r"(?:site|page|post|posts|article|articles|main|top|bottom|left|right|header|primary|secondary|global|user|reader|google|media|"
+    r"area|bar|block|body|box|buttons?|container|form|icons?|inner|items?|links?|list|outer|section|slot|thread|unit|widgets?|wrap|wrapper|\d+)")
+FURNITURE = re.compile(rf"(?:{_BESIDE}[_-]+)*{_NAMES}(?:[_-]+(?:{_NAMES}|{_BESIDE}))*", re.I)
+#: The share of a page's text from which an element is no furniture, whatever its name.
+NEARLY_ALL = 0.8
 #: An open element of these kinds ends where another of its kind, or a block that can't lie inside, begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -44,10 +50,10 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 class Node:
     """An element, its counts of characters and tags with and without links, and its place in the page."""
 
-    __slots__ = ("tag", "up", "chars", "tags", "link_chars", "link_tags", "children", "aside", "first", "last", "density", "total")
+    __slots__ = ("tag", "up", "chars", "tags", "link_chars", "link_tags", "children", "aside", "named", "first", "last", "density", "total")
 
-    def __init__(self, tag: str, up: Node | None, aside: bool, first: int):
-        self.tag, self.up, self.aside, self.first, self.last = tag, up, aside, first, first
+    def __init__(self, tag: str, up: Node | None, aside: bool, named: bool, first: int):
+        self.tag, self.up, self.aside, self.named, self.first, self.last = tag, up, aside, named, first, first
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.children, self.density, self.total = [], 0.0, 0.0
         if up:
@@ -59,7 +65,7 @@ def parse(page: str) -> tuple[Node, list[tuple[str, bool, Node]]]:
 
     Tags that are never closed or never opened are tolerated as browsers do.
     """
-    body = Node("body", None, False, 0)
+    body = Node("body", None, False, False, 0)
     here, pieces, at, block = body, [], 0, True
     length = len(page)
     while at < length:
@@ -93,14 +99,15 @@ def parse(page: str) -> tuple[Node, list[tuple[str, bool, Node]]]:
                         here.last, here = len(pieces), here.up
                     here.last, here = len(pieces), here.up
             marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(found[3])) if found[3] else ""
-            hidden = here.aside or name in ASIDE or name == "header" and not _within(here, "article", "main") or bool(marks and FURNITURE.search(marks))
+            hidden = here.aside or name in ASIDE or name == "header" and not _within(here, "article", "main")
+            named = any(map(FURNITURE.fullmatch, marks.split()))
             if name in VOID or found[3].endswith("/"):
                 here.tags += 1
             elif name in RAW:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else length
             else:
-                here = Node(name, here, hidden, len(pieces))
+                here = Node(name, here, hidden, named, len(pieces))
         block = block or name not in INLINE
     while here:
         here.last, here = len(pieces), here.up
@@ -115,6 +122,28 @@ def _within(node: Node, *tags: str) -> bool:
     return False
 
 
+def _set_named_aside(order: list[Node], pieces: list) -> None:
+    """Set elements aside that are named as furniture, unless they hold the page's article or nearly all of its text."""
+    size, outside = dict.fromkeys(order, 0), {}
+    for text, _, node in pieces:
+        if not node.aside:
+            size[node] += len("".join(text.split()))
+    for node in reversed(order):
+        if node.up:
+            size[node.up] += size[node]
+    for node in order:
+        outside[node] = not node.named and (not node.up or outside[node.up])
+    # Readers' comments are often article elements too: one outside of all furniture goes first, and one with a furniture name doesn't count.
+    article = max((n for n in order if n.tag in ("article", "main") and size[n] and not n.named), key=lambda n: (outside[n], size[n]), default=None)
+    spared, node = set(), article
+    while node:
+        spared.add(node)
+        node = node.up
+    for node in order:
+        large = not article and size[node] >= NEARLY_ALL * size[order[0]]
+        node.aside = node.aside or bool(node.up and node.up.aside) or node.named and node not in spared and not large
+
+
 def _measure(body: Node, pieces: list) -> list[Node]:
     """Count characters and tags below every element and set the densities; all elements in page order."""
     order, stack = [], [body]
@@ -122,6 +151,8 @@ def _measure(body: Node, pieces: list) -> list[Node]:
         node = stack.pop()
         order.append(node)
         stack.extend(reversed(node.children))
+    if any(node.named for node in order):
+        _set_named_aside(order, pieces)
     for text, _, node in pieces:
         if not node.aside:
             node.chars += len("".join(text.split()))

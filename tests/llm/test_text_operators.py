@@ -218,6 +218,19 @@ def test_main_text_keeps_all_sections():
     assert html_text.main_text(page) == " ".join([*parts[0], "Part two", *parts[1], *parts[2]])
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "post comments-open", "social-policy", "content sidebar", "related"])
+@pytest.mark.parametrize("tag", ["article", "main", "section"])
+def test_main_text_survives_its_wrappers_name(name, tag):
+    text = prose(1, 80)
+    around = "<div class='site-footer'><p>All rights reserved</p></div><div id=comments class='comment-list'><p>So true</p></div>"
+    assert html_text.main_text(f"<div class='{name}'><{tag}><p>{text}</p><p>{text}</p></{tag}></div>{around}") == f"{text} {text}"
+
+
+def test_main_text_leaves_long_comments_out():
+    page = "<div><p>A short text of its own.</p></div><div class=comments><p>A reply that is longer than the text.</p></div>"
+    assert html_text.main_text(page) == "A short text of its own."
+
+
 def test_empty_tables(spark):
     docs, none = documents(spark, ["a"]).limit(0), spark.createDataFrame([], "item_id long, text string")
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
