@@ -1,9 +1,10 @@
 """Language-model scores from word classes: class transitions times the words that a class emits.
 
 Exchange clustering puts words into classes so that the class of a word tells
-most about the class of the next.  Frequent words are clustered one by one.
-All rarer words with the same ending are clustered as one unit, so every word
-has a class, seen or not.
+most about the class of the next.  The most frequent words and the endings of
+all others start the classes.  Then every word that occurs often enough moves
+to the class that suits its own neighbours best.  Very rare and unseen words
+stay with their ending, so every word has a class.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words clustered one by one, ending groups of the others, and classes.
+#: Words that start the classes one by one, ending groups of the others, and classes.
 WORDS, ENDINGS, CLASSES = 512, 256, 48
 #: The most frequent words whose counts every task holds; the counts of the others are joined.
 HELD_WORDS = 200_000
+#: Occurrences from which a word gets a class of its own choice, how often all words choose, and units in a stored run.
+LEAST, ROUNDS, RUN = 10, 3, 256
 #: Added to every count of a word, and to every count of a class transition.
 SMOOTH, SMOOTH_STEP = 0.1, 0.5
 #: Bytes of an ending, and the token that ends a text: a number that stands for no word.
@@ -58,17 +61,17 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merged()
 
 
-def _find(head: tuple, word: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find(head: tuple, words: int, word: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(count, unit)`` of each word, looked up among the held ``(words in order, counts, ranks)``.
 
     The count is 0 for a word that is not held.
     """
     held_word, n, rank = head
     if not len(held_word):
-        return np.zeros(len(word)), WORDS + ending
+        return np.zeros(len(word)), words + ending
     at = np.minimum(np.searchsorted(held_word, word), len(held_word) - 1)
     held = held_word[at] == word
-    return np.where(held, n[at], 0), np.where(held & (rank[at] < WORDS), rank[at], WORDS + ending)
+    return np.where(held, n[at], 0), np.where(held & (rank[at] < words), rank[at], words + ending)
 
 
 def _gain(x: np.ndarray) -> np.ndarray:
@@ -117,6 +120,62 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
     return label
 
 
+def _steps(runs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Every unit in the runs that has a next one, and that next one."""
+    unit = np.concatenate([*runs, np.empty(0, np.int32)]).astype(np.int64)
+    inner = np.ones(len(unit), bool)
+    inner[np.cumsum([0, *runs.map(len)])[:-1]] = False
+    second = np.flatnonzero(inner)
+    return unit[second - 1], unit[second]
+
+
+def _tally(runs: DataFrame, label: np.ndarray, words: int) -> tuple[np.ndarray, DataFrame]:
+    """How often each class follows each other one, and the classes beside each word: ``(word, beside, n)``.
+
+    ``beside`` is the class after the word, or the number of classes plus the class before it.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table, near = np.zeros(CLASSES * CLASSES, np.int64), np.zeros(words * 2 * CLASSES, np.int32)
+        for batch in batches:
+            left, right = _steps(batch["units"])
+            table += np.bincount(label[left] * CLASSES + label[right], minlength=len(table))
+            for word, beside in ((left, label[right]), (right, CLASSES + label[left])):
+                free = (word >= WORDS) & (word < words)
+                key, n = np.unique(word[free] * 2 * CLASSES + beside[free], return_counts=True)
+                near[key] += n.astype(np.int32)
+        yield pd.DataFrame({"word": -1, "beside": np.arange(len(table)), "n": table})
+        used = np.flatnonzero(near)
+        for key in np.split(used, range(1_000_000, len(used), 1_000_000)):
+            yield pd.DataFrame({"word": key // (2 * CLASSES), "beside": key % (2 * CLASSES), "n": near[key]})
+
+    counted = stored(runs.mapInPandas(count, "word int, beside int, n long"), "class-neighbours")
+    steps = counted.where("word < 0").groupBy("beside").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(CLASSES * CLASSES)
+    table[steps["beside"]] = steps["n"]
+    return table.reshape(CLASSES, CLASSES), counted.where("word >= 0")
+
+
+def _choose(near: DataFrame, table: np.ndarray) -> pd.DataFrame:
+    """The class that makes each word's neighbours most likely: ``(word, label)``."""
+    after = np.log(table.T + SMOOTH_STEP) - np.log(table.sum(axis=1) + 1)
+    before = np.log(table + SMOOTH_STEP) - np.log(table.sum(axis=0) + 1)
+    weight = np.concatenate([after, before])
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row = np.repeat(np.arange(len(batch)), batch["n"].map(len))
+            key = row * 2 * CLASSES + np.concatenate([*batch["beside"], np.empty(0, np.int64)]).astype(np.int64)
+            n = np.bincount(key, np.concatenate([*batch["n"], np.empty(0)]), len(batch) * 2 * CLASSES).reshape(len(batch), -1)
+            yield pd.DataFrame({"word": batch["word"], "label": (n @ weight).argmax(axis=1)})
+
+    return near.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n")) \
+        .mapInPandas(best, "word int, label int").toPandas()
+
+
+def _likelihood(table: np.ndarray) -> float:
+    return _gain(table).sum() - _gain(table.sum(axis=0)).sum() - _gain(table.sum(axis=1)).sum()
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """The log10 probability of every text under a class bigram model.
 
@@ -149,36 +208,54 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     order = np.argsort(head["word"].to_numpy())
     held = spark.sparkContext.broadcast((head["word"].to_numpy()[order], head["n"].to_numpy()[order], order))
+    words = max(WORDS, int((head["n"] >= LEAST).sum()))
+    # Where each unit belongs among those that start the classes.
+    start = np.concatenate([np.arange(WORDS), WORDS + head["ending"].to_numpy(int)[WORDS:words], WORDS + np.arange(ENDINGS)])
     width = WORDS + ENDINGS
 
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(width * width, np.int64)
+    def to_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch):
                 codes, word, ending, _ = _coded(part["text"])
-                unit = _find(held.value, word, ending)[1][codes]
-                # Texts follow each other, so an end token stands before each first word.
-                pairs += np.bincount(np.concatenate([unit[-1:], unit[:-1]]) * width + unit, minlength=len(pairs))
+                unit = _find(held.value, words, word, ending)[1][codes].astype(np.int32)
+                # Texts follow each other, so an end token stands before each first word; runs share their edges.
+                unit = np.concatenate([unit[-1:], unit])
+                yield pd.DataFrame({"units": [unit[k : k + RUN + 1] for k in range(0, len(unit) - 1, RUN)]})
+
+    runs = stored(train.mapInPandas(to_units, "units array<int>"), "units")
+
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = np.zeros(width * width, np.int64)
+        for batch in batches:
+            left, right = _steps(batch["units"])
+            pairs += np.bincount(start[left] * width + start[right], minlength=len(pairs))
         used = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": used, "n": pairs[used]})
 
-    counted = train.mapInPandas(count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = runs.mapInPandas(count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(width * width)
     pairs[counted["pair"]] = counted["n"]
-    pairs = pairs.reshape(width, width)
-    label = exchange_classes(pairs)
-    member = np.eye(CLASSES)[label]
-    steps = member.T @ pairs @ member
-    share = (steps.sum(axis=0) + 1) / (steps.sum() + CLASSES)
+    label = exchange_classes(pairs.reshape(width, width))[start]
+    steps, near = _tally(runs, label, words)
+    for _ in range(ROUNDS if words > WORDS else 0):
+        chosen = _choose(near, steps)
+        moved = label.copy()
+        moved[chosen["word"]] = chosen["label"]
+        after, near = _tally(runs, moved, words)
+        # All words choose at once, so a round can also make things worse; then the last one stands.
+        if _likelihood(after) <= _likelihood(steps):
+            break
+        label, steps = moved, after
+    tokens = steps.sum(axis=0)
+    share = (tokens + 1) / (steps.sum() + CLASSES)
     steps = np.log10((steps + SMOOTH_STEP * CLASSES * share) / (steps.sum(axis=1, keepdims=True) + SMOOTH_STEP * CLASSES))
     # Words and tokens of each class; the words of an ending are counted without those clustered alone.
-    kinds = np.zeros(width)
+    kinds = np.zeros(words + ENDINGS)
     endings = vocabulary.groupBy("ending").count().toPandas()
-    kinds[WORDS + endings["ending"].to_numpy(int)] = endings["count"]
-    alone = head.iloc[:WORDS]
+    kinds[words + endings["ending"].to_numpy(int)] = endings["count"]
+    alone = head.iloc[:words]
     kinds[: len(alone)] = 1
-    np.subtract.at(kinds, WORDS + alone["ending"].to_numpy(int), 1)
-    tokens = np.bincount(label, pairs.sum(axis=0), CLASSES)
+    np.subtract.at(kinds, words + alone["ending"].to_numpy(int), 1)
     spread = np.log10(tokens + SMOOTH * (np.bincount(label, kinds, CLASSES) + 1))
     base = np.log10(total + SMOOTH * (distinct + 1))
     unseen = float(np.log10(SMOOTH))
@@ -188,7 +265,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 codes, word, ending, starts = _coded(part["text"])
-                count, unit = _find(held.value, word, ending)
+                count, unit = _find(held.value, words, word, ending)
                 kind, count, last = label[unit][codes], count[codes], label[unit[-1]]
                 before = np.concatenate([[last], kind[:-1]])
                 n = np.diff(np.append(starts, len(codes)))

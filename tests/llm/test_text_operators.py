@@ -191,6 +191,15 @@ def test_models_on_held_out_rows(spark, small_dir, data_root):
     assert lm.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0] > 0.9
 
 
+def test_every_word_that_recurs_gets_its_own_class(spark):
+    # Two kinds of words take turns; their endings don't tell them apart, and most are not among the most frequent.
+    rng = random.Random(5)
+    texts = [" ".join(f"{'ab'[k % 2]}{rng.randrange(1000)}xyz" for k in range(200)) for _ in range(400)]
+    got = class_model.score_texts(documents(spark, texts), F.col("doc_id") < 360).where("doc_id >= 360")
+    # Knowing the kind of the next word halves the choice: log10(2) a word.
+    assert got.agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0] > 0.25
+
+
 def test_base_score_equals_word_frequencies(spark):
     texts = ["a b a", "B c", None, "z a", ""]
     tokens = [(t or "").lower().split() + ["\n"] for t in texts]
