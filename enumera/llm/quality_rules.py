@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from enumera.llm.text import stored
 
 WORD = r"([^\x20\x09-\x0D]+)"
-#: Shares of a text that junk has too much of.
-SHARES = ("symbols", "dup_lines", "repeats", "odd_length")
-#: How many times the upper half of the middle spread a share may lie above the median, and the least spread.
-REACH, LEAST_SPREAD = 4.0, 0.1
+#: Shares of a text that junk has too much of, and the least spread of each: a single repeated line or phrase
+#: or a few symbols in the shortest text that passes the base rules are no junk.
+SHARES = {"symbols": 0.02, "dup_lines": 0.06, "repeats": 0.06, "odd_length": 0.02}
+#: How many times the spread a share may lie above the median, and the most that the outer quantile adds to the spread.
+REACH, OUTER_SPREAD = 4.0, 0.1
 #: Documents that a source needs for thresholds of its own; the sketches of smaller ones only feed their language's.
 OWN_SKETCH = 200
 
@@ -58,7 +59,9 @@ def adaptive_quality(docs: DataFrame) -> DataFrame:
 
     A first pass counts words, symbols and repetitions.  Quantile sketches of
     the derived shares are built per language and source and merged per
-    language; their quartiles give the highest share that passes.  A small
+    language; their quantiles give the highest share that passes: the spread is
+    that of the upper quartile or, up to a bound that keeps junk from widening
+    it, of the highest tenth.  A small
     source takes its language's thresholds, and no threshold is laxer than
     its language's own, so a source full of junk can't vouch for itself.
     Documents that fail the base rules (under 50 words, or more than half of
@@ -78,9 +81,9 @@ def adaptive_quality(docs: DataFrame) -> DataFrame:
     sketches = rated.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in SHARES))
 
-    def limit(sketch: str) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + REACH * F.greatest(upper - middle, F.lit(LEAST_SPREAD))
+    def limit(share: str) -> Column:
+        middle, upper, outer = (F.kll_sketch_get_quantile_double(share, F.lit(q)) for q in (0.5, 0.75, 0.9))
+        return middle + REACH * F.greatest(upper - middle, F.least(outer - middle, F.lit(OUTER_SPREAD)), F.lit(SHARES[share]))
 
     own = sketches.select("lang", "source", *(F.when(F.col("n") >= OWN_SKETCH, limit(c)).alias(f"{c}_own") for c in SHARES))
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(c) for c in SHARES)) \

@@ -174,6 +174,14 @@ def test_quality_counts_equal_plain_python(spark):
     assert all(got[k].kept for k in range(len(texts) - 30, len(texts)))
 
 
+def test_quality_thresholds_follow_the_texts(spark):
+    # Every fourth word of the last text but one is a symbol; the last one has a single symbol.
+    clean = [prose(k, 80) for k in range(60)]
+    texts = [*clean, " ".join("#" if k % 4 == 0 else w for k, w in enumerate(prose(99, 80).split())), f"{prose(98, 80)} & so on"]
+    got = {r.doc_id: r.kept for r in quality_rules.adaptive_quality(documents(spark, texts)).collect()}
+    assert [k for k, kept in got.items() if not kept] == [60]
+
+
 def test_models_on_held_out_rows(spark, small_dir, data_root):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("held", F.col("doc_id") % 3 == 0)
     model = language.fit_language_model(docs.where("NOT held"))
