@@ -77,15 +77,15 @@ class QuadraticDiscriminant:
 
 
 def fit_quality_model(labelled: DataFrame, texts: int = LABELLED_TEXTS) -> QuadraticDiscriminant | float:
-    """Learn from ``text`` and ``quality`` (0 or 1) of at most about ``texts`` rows, chosen by a hash of the text.
+    """Learn from ``text`` and ``quality`` (0 or 1) of at most about ``texts`` rows, chosen by a hash of ``doc_id`` and text.
 
-    Rows without a label are left out.  If a class has under two rows, the
+    Copies of a text are chosen one by one, so they keep their share.  Rows without a label are left out.  If a class has under two rows, the
     model is a constant: the share of label 1, or a half without any labels.
     """
-    known = labelled.select("text", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
+    known = labelled.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
     rate = texts / max(1, known.count())
     if rate < 1:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20))
+        known = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < rate * (1 << 20))
     rows = known.mapInPandas(_measure, "quality int, x array<double>").toPandas()
     y = rows["quality"].to_numpy(int)
     if min(np.bincount(y, minlength=2)) < 2:

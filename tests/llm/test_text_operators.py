@@ -199,6 +199,14 @@ def test_models_on_held_out_rows(spark, small_dir, data_root):
     assert lm.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0] > 0.9
 
 
+def test_copies_of_a_labelled_text_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "QuadraticDiscriminant", lambda x, y: y)
+    for copied in (prose(k, 30) for k in range(3)):
+        docs = documents(spark, [copied if k % 2 else prose(k, 30) for k in range(1200)]).withColumn("quality", (F.col("doc_id") % 2).cast("int"))
+        y = quality_classifier.fit_quality_model(docs, texts=400)
+        assert 130 < y.sum() < 270 and 130 < len(y) - y.sum() < 270
+
+
 def test_every_word_that_recurs_gets_its_own_class(spark):
     # Two kinds of words take turns; their endings don't tell them apart, and most are not among the most frequent.
     rng = random.Random(5)
