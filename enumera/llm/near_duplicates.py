@@ -1,9 +1,9 @@
-"""Near-duplicate join on word n-grams: a forest of min-hash prefix tries finds candidates, exact sets decide.
+"""Near-duplicate join on word n-grams: bands of min-hashes find candidates, exact sets decide.
 
-Every text gets one label per tree: a string of min-hashes.  Two texts match at
-depth ``d`` of a tree with probability ``similarity ** d``.  The shared prefix
-asked for is shortened from the full label until texts at the threshold meet
-in some tree with the target probability.
+Every text gets one label per tree: a hash of ``d`` min-hashes, which two texts
+share with probability ``similarity ** d``.  ``d`` is the same for all texts:
+the largest at which texts at the threshold share some label with the target
+probability.
 """
 
 from __future__ import annotations
