@@ -7,6 +7,7 @@ stripes' statistics and Bloom filters without reading the others.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from enumera.llm.tokens import tokenizer_dir
 from enumera.session import ship_by_value
@@ -24,6 +26,8 @@ from enumera.session import ship_by_value
 ship_by_value(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
+#: Letters of plain words: each is one character in every normal form but for its case.
+WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: The id that ends a document, and pieces of text remembered by one task.
 END, REMEMBERED_PIECES = 1, 500_000
 #: Bytes of a stripe, rows between two entries of its index, and columns with a Bloom filter.
@@ -31,22 +35,36 @@ ORC = {"compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.create.inde
        "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
 
+COLUMNS = "doc_id long, ids array<int>, part int, upto long"
+
+
 class WordEncoder(dict):
     """Token ids of texts in the word vocabulary, as 16-bit integers (it has 49,408 entries).
 
-    No token spans white space, so each distinct piece between spaces and line
-    ends is encoded once.
+    No token spans white space, nor the end of a run of letters and an ASCII
+    character behind it.  So each distinct piece is encoded once, and the
+    letters apart from the punctuation that follows them.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the vocabulary writes each letter of a plain word, which needs no other normalisation.
+        self.letters = {ord(c): spelled.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(256)) if WORD.fullmatch(c)}
         self[""] = b""
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        word = WORD.match(piece)
+        if word and word.end() == len(piece):
+            ids = array("H", [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.letters))]).tobytes()
+        elif word and piece[word.end()].isascii():
+            ids = self[word[0]] + self[piece[word.end() :]]
+        else:
+            ids = array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -61,8 +79,8 @@ def _encode(path: str):
             ids = [encoder.encode(text or "") + end for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *(len(x) // 2 for x in ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.uint16).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends[:-1])],
-                                             ["doc_id", "ids", "part", "before"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends[1:])],
+                                             ["doc_id", "ids", "part", "upto"])
             before += int(ends[-1])
 
     return encode
@@ -72,8 +90,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
     """Write the token ids of every text to ORC files below ``path``, in the order of ``doc_id``.
 
     Files have the columns ``doc_id``, ``ids`` (with :data:`END` behind each
-    text), ``part`` (the file's number) and ``before`` (ids of the documents
-    further up in it).  Each task writes one range of documents.
+    text), ``part`` (the file's number) and ``upto`` (ids in the file up to the
+    document's end).  Each task writes one range of documents.
 
     ``vocabulary`` is the path of a tokenizer file.  Null texts count as empty,
     repeated rows are written each, rows without ``doc_id`` come first, other
@@ -81,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
     """
     order = ["doc_id", F.xxhash64("text")]
     encoded = (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(_encode(vocabulary or os.path.join(tokenizer_dir(), VOCABULARY)), "doc_id long, ids array<int>, part int, before long"))
+               .mapInArrow(_encode(vocabulary or os.path.join(tokenizer_dir(), VOCABULARY)), COLUMNS))
     encoded.write.options(**ORC).orc(path)
     return path
 
@@ -91,11 +109,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     A condition on ``doc_id`` reads only the stripes that may hold it.
     """
-    rows = spark.read.schema("doc_id long, ids array<int>, part int, before long").orc(path)
+    rows = spark.read.schema(COLUMNS).orc(path)
     # One row per file.
-    sizes = rows.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("n"))
+    sizes = rows.groupBy("part").agg(F.max("upto").alias("n"))
     starts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
-    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "ids")
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("base") + F.col("upto") - F.size("ids")).alias("start"), "ids")
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,6 +115,15 @@ def test_draw_prefers_what_the_target_holds(spark):
     assert len(kept) == 40 and sum(r.doc_id % 10 == 0 for r in kept) > 3 * 4
 
 
+def test_words_apart_from_their_punctuation_give_the_vocabularys_ids():
+    path = os.path.join(tokenizer_dir(), token_files.VOCABULARY)
+    reference, encoder, rng = Tokenizer.from_file(path), token_files.WordEncoder(path), random.Random(8)
+    marks = ["don't", "Élan", "ß", "ÿ", "×", "e\u0301", "\u0301", "'s", "'", "’", "12", ".", ",'t", "<|endoftext|>", "<|ENDOFTEXT|>", "İ", "Σ", "日本", "\xa0", "\u2028", "\r", "\x1f", "_", "ª"]
+    for _ in range(3000):
+        text = "".join(rng.choice([*marks, "Word", "naïve", " ", "\n"]) for _ in range(rng.randrange(1, 12)))
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rows = [*enumerate([*ODD, *texts(7, 40), "many  " * 3000]), (None, "no id"), (BIG, "large id"), (5, "a repeated id")]
     path = token_files.write_token_files(documents(spark, rows).repartition(6), str(tmp_path / "tokens"))
