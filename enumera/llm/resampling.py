@@ -137,7 +137,9 @@ def weigh_and_draw(docs: DataFrame, target: DataFrame, percent: float = PERCENT,
     weighed and ranked each, a null ``doc_id`` ranks before others of its score, other columns are left out,
     and an empty ``docs`` gives no rows.  With an empty ``target`` rare words weigh most.
     """
-    return draw(importance_weights(docs, bucket_gains(bucket_counts(docs), bucket_counts(target)), seed), percent, least_words)
+    gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
+    # Written first, as the range partitioning reads its input twice.
+    return draw(stored(importance_weights(docs, gains, seed), "weights"), percent, least_words)
 
 
 def resample(docs: DataFrame, target: DataFrame, percent: float = PERCENT, least_words: int = LEAST_WORDS, seed: int = SEED) -> DataFrame:

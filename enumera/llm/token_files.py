@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,9 +71,12 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def _encode(path: str):
+def _encode(path: str, kept: Broadcast):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(path), TaskContext.get().partitionId(), 0
+        # A worker keeps its copy of a broadcast value, so the pieces that one task has encoded serve the next one.
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = WordEncoder(path)
+        encoder, part, before = kept.value["encoder"], TaskContext.get().partitionId(), 0
         end = array("H", [END]).tobytes()
         for batch in batches:
             ids = [encoder.encode(text or "") + end for text in batch["text"].to_pylist()]
@@ -98,8 +101,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
     columns are left out, and texts may have any length.
     """
     order = ["doc_id", F.xxhash64("text")]
+    encode = _encode(vocabulary or os.path.join(tokenizer_dir(), VOCABULARY), docs.sparkSession.sparkContext.broadcast({}))
     encoded = (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(_encode(vocabulary or os.path.join(tokenizer_dir(), VOCABULARY)), COLUMNS))
+               .mapInArrow(encode, COLUMNS))
     encoded.write.options(**ORC).orc(path)
     return path
 
