@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enumera.llm.text import mixed, slices, stored, word_hashes
+from enumera.llm.text import map_frames, mixed, slices, stored, word_hashes
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -281,8 +281,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     "rare": np.split(tail["word"].to_numpy(), cuts), "times": np.split(tail["count"].to_numpy(), cuts)})
                 done += len(part)
 
-    texts = stored(docs.select("doc_id", "text").mapInPandas(
-        score, "row long, doc_id long, n_tokens long, n_known long, emitted double, stepped double, rare array<long>, times array<long>"), "scores")
+    texts = stored(map_frames(
+        docs.select("doc_id", "text"), score, "row long, doc_id long, n_tokens long, n_known long, emitted double, stepped double, rare array<long>, times array<long>"), "scores")
     found = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("t"))
              .select("row", F.col("t.rare").alias("word"), F.col("t.times").alias("times")).join(vocabulary, "word")
              .groupBy("row").agg(F.sum("times").alias("seen"), F.sum(F.col("times") * (F.log10(F.col("n") + SMOOTH) - unseen)).alias("more")))

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enumera.llm.text import map_frames
 from enumera.llm.tokens import Encoder, tokenizer_dir
 from enumera.session import ship_by_value
 
@@ -140,7 +141,7 @@ def prefix_trees(turns: DataFrame, folder: str | None = None) -> DataFrame:
                 F.transform("rows", lambda t: F.md5(F.concat_ws("\0", t["role"], t["text"]).cast("binary"))).alias("path"))
     )
     ordered = conversations.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.drop("path").mapInPandas(_build(folder or tokenizer_dir()), SEQUENCES)
+    return map_frames(ordered.drop("path"), _build(folder or tokenizer_dir()), SEQUENCES)
 
 
 def _read(folder: str):
@@ -163,13 +164,13 @@ def _read(folder: str):
                 for end in ends:
                     n, whole, chars, lost, length = seen[end["node"]]
                     out.append((end["conv_id"], n, whole.hexdigest(), chars, lost.hexdigest(), length))
-            yield pd.DataFrame(out, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield pd.DataFrame(out, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"], dtype=object)
 
     return read
 
 
 def conversation_digests(trees: DataFrame, folder: str | None = None) -> DataFrame:
     """Read every conversation back out of its tree: turns, and the text under the loss mask, as digests."""
-    return trees.mapInPandas(
-        _read(folder or tokenizer_dir()),
+    return map_frames(
+        trees, _read(folder or tokenizer_dir()),
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

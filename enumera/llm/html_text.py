@@ -10,17 +10,21 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from enumera.llm.text import map_frames
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+#: The same for pages whose quotes don't come in pairs: they end no tag and protect nothing.
+LOOSE_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,6 +64,21 @@ class Node:
             up.children.append(self)
 
 
+def tags(page: str) -> Iterator[re.Match]:
+    """All tags, comments and declarations in order; the caller sends the place where to go on, if it isn't the tag's end.
+
+    A ``<`` that begins none is text.  Every character is read a fixed number of times, however malformed the page is.
+    """
+    pattern, at, last = TAG, page.find("<"), page.rfind(">")
+    # Behind the last > only a comment can begin.
+    while 0 <= at and (at < last or page.startswith("<!--", at)):
+        found = pattern.match(page, at)
+        if not found and pattern is TAG and page[at + 1 : at + 3].strip("/")[:1].isalpha():
+            pattern = LOOSE_TAG
+            continue
+        at = page.find("<", ((yield found) or found.end()) if found else at + 1)
+
+
 def parse(page: str) -> tuple[Node, list[tuple[str, bool, Node]]]:
     """The body element and the page's pieces of text: ``(text, begins a block, element)``.
 
@@ -67,61 +86,61 @@ def parse(page: str) -> tuple[Node, list[tuple[str, bool, Node]]]:
     """
     body = Node("body", None, False, False, 0)
     here, pieces, at, block = body, [], 0, True
-    length = len(page)
+    length, opened = len(page), Counter()
+    found_tags, go_on = tags(page), None
+
+    def close(node: Node) -> Node:
+        node.last = len(pieces)
+        opened[node.tag] -= 1
+        return node.up
+
     while at < length:
-        found = TAG.search(page, at)
+        try:
+            found = found_tags.send(go_on)
+        except StopIteration:
+            found = None
         text = page[at : found.start() if found else length]
         if text:
             pieces.append((html.unescape(text), block, here))
             block = False
         if not found:
             break
-        at = found.end()
+        at = go_on = found.end()
         name = (found[2] or "").lower()
         if not name or name in ("html", "body"):
             continue
         if found[1]:
-            node = here
-            while node.up and node.tag != name:
-                node = node.up
-            if node.up:
-                while here is not node:
-                    here.last, here = len(pieces), here.up
-                here.last, here = len(pieces), here.up
+            if opened[name]:
+                while here.tag != name:
+                    here = close(here)
+                here = close(here)
         else:
-            if name in ENDS_PARAGRAPH or name in CLOSED_BY:
+            if name in ENDS_PARAGRAPH and opened["p"] or name in CLOSED_BY:
                 node = here
                 while node.up and node.tag in INLINE:
                     node = node.up
                 ends = ENDS_PARAGRAPH if node.tag == "p" else CLOSED_BY.get(node.tag, ())
                 if name in ends:
                     while here is not node:
-                        here.last, here = len(pieces), here.up
-                    here.last, here = len(pieces), here.up
+                        here = close(here)
+                    here = close(here)
             marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(found[3])) if found[3] else ""
-            hidden = here.aside or name in ASIDE or name == "header" and not _within(here, "article", "main")
+            hidden = here.aside or name in ASIDE or name == "header" and not (opened["article"] or opened["main"])
             named = any(map(FURNITURE.fullmatch, marks.split()))
             if name in VOID or found[3].endswith("/"):
                 here.tags += 1
             elif name in RAW:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else length
+                at = go_on = end.end() if end else length
             else:
                 here = Node(name, here, hidden, named, len(pieces))
+                opened[name] += 1
         block = block or name not in INLINE
     while here:
         here.last, here = len(pieces), here.up
     return body, pieces
 
 
-def _within(node: Node, *tags: str) -> bool:
-    while node:
-        if node.tag in tags:
-            return True
-        node = node.up
-    return False
-
-
 def _set_named_aside(order: list[Node], pieces: list) -> None:
     """Set elements aside that are named as furniture, unless they hold the page's article or nearly all of its text."""
     size, outside = dict.fromkeys(order, 0), {}
@@ -236,4 +255,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     pages = pages.drop("text", "n_chars")
     kept = [f for f in pages.schema if f.name != "html"]
-    return pages.mapInPandas(extract, StructType([*kept, StructField("text", StringType()), StructField("n_chars", LongType())]))
+    return map_frames(pages, extract, StructType([*kept, StructField("text", StringType()), StructField("n_chars", LongType())]))

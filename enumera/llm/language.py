@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from enumera.llm.text import slices, stored
+from enumera.llm.text import map_frames, slices, stored
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -76,7 +76,7 @@ def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
     """The most probable language of every whole text, with its posterior probability.
 
     Returns the columns of ``docs`` but ``text``, with ``lang_pred`` and
-    ``score``.  A null text, or one without letters, gets ``und`` with score 0,
+    ``score``, which replace columns of these names.  A null text, or one without letters, gets ``und`` with score 0,
     as do all texts if the model has seen no language.  Ties go to the first
     language by name.
     """
@@ -92,11 +92,12 @@ def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
                     total += np.add.reduceat(matrix[column], starts, axis=0, dtype=np.float64)
                 total = np.exp(total - total.max(axis=1, keepdims=True))
                 best = total.argmax(axis=1)
-                known = part["text"].str.contains(r"[^\W\d_]", regex=True).to_numpy(bool) & bool(names)
+                known = np.array([any(map(str.isalpha, text)) for text in part["text"]]) & bool(names)
                 yield part.drop(columns="text").assign(
                     lang_pred=np.where(known, np.array([*names, UNDETERMINED], object)[np.where(known, best, -1)], UNDETERMINED),
                     score=np.where(known, 1 / total.sum(axis=1), 0.0))
 
+    docs = docs.drop("lang_pred", "score")
     kept = [f for f in docs.schema if f.name != "text"]
     schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.mapInPandas(predict, schema)
+    return map_frames(docs, predict, schema)

@@ -13,11 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from enumera.llm.text import stored
+from enumera.llm.text import map_frames, stored
 from enumera.llm.tokens import Encoder, tokenizer_dir
 from enumera.session import ship_by_value
 
@@ -72,8 +75,10 @@ def _serve(block: int, docs: list, credit: np.ndarray, share: np.ndarray, window
 
 
 def _pack(window: int, least: int):
-    def pack(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values(["at", "doc_id"], kind="stable").reset_index(drop=True)
+    wanted = to_arrow_schema(StructType.fromDDL(PIECES))
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        docs = rows.to_pandas(integer_object_nulls=True).sort_values(["at", "doc_id"], kind="stable").reset_index(drop=True)
         names, first = np.unique(docs["source"].to_numpy(str), return_index=True)
         codes = np.searchsorted(names, docs["source"].to_numpy(str))
         tokens = docs["ids"].map(len).to_numpy() // 2
@@ -82,11 +87,11 @@ def _pack(window: int, least: int):
         credit = docs["due"].to_numpy()[first] - docs["at"].to_numpy()[first]
         doc_ids, ids, out = docs["doc_id"].tolist(), docs["ids"].tolist(), []
         queue = list(zip(codes.tolist(), tokens.tolist()))
-        for k, start, end, sequence, offset in _serve(int(key[0]), queue, credit.astype(float), share, window, least):
+        for k, start, end, sequence, offset in _serve(key[0].as_py(), queue, credit.astype(float), share, window, least):
             piece = ids[k][2 * start : 2 * end]
             crc = zlib.crc32(np.frombuffer(piece, "<u2").astype("<u4").tobytes())
             out.append((doc_ids[k], names[codes[k]], start, end - start, piece, crc, tokens[k], sequence, offset))
-        return pd.DataFrame(out, columns=["doc_id", "source", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+        return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), wanted.types)], schema=wanted)
 
     return pack
 
@@ -113,8 +118,7 @@ def pack_documents(docs: DataFrame, shares: dict[str, float] | None = None, fold
     """
     spark = docs.sparkSession
     tokens = stored(
-        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")
-        .mapInPandas(_tokenize(folder or tokenizer_dir()), TOKENS), "tokens")
+        map_frames(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text"), _tokenize(folder or tokenizer_dir()), TOKENS), "tokens")
     sizes = tokens.groupBy("source", "task").agg((F.sum(F.octet_length("ids")) / 2).cast("long").alias("n"))
     queue = Window.partitionBy("source")
     starts = sizes.select("source", "task", (F.sum("n").over(queue.orderBy("task")) - F.col("n")).alias("base"),
@@ -131,4 +135,4 @@ def pack_documents(docs: DataFrame, shares: dict[str, float] | None = None, fold
     placed = (tokens.join(starts, ["source", "task"]).withColumn("at", F.col("before") + F.col("base"))
               .withColumn("block", F.floor(F.col("at") / step)).withColumn("due", F.col("block") * step))
     return (placed.select("block", "doc_id", "source", "ids", "at", "due", "share")
-            .groupBy("block").applyInPandas(_pack(window, least_piece), PIECES))
+            .groupBy("block").applyInArrow(_pack(window, least_piece), PIECES))

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from enumera.llm.text import slices, utf8
+from enumera.llm.text import map_frames, slices, utf8
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -99,11 +100,11 @@ def _scores(texts: pd.Series, model: QuadraticDiscriminant | float) -> np.ndarra
 
 def keep_good_documents(docs: DataFrame, model: QuadraticDiscriminant | float, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, unchanged; null texts count as empty."""
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[_scores(batch["text"].fillna(""), model) >= threshold]
+            yield batch.filter(pa.array(_scores(batch["text"].to_pandas().fillna(""), model) >= threshold))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def score_documents(docs: DataFrame, model: QuadraticDiscriminant | float, threshold: float = THRESHOLD) -> DataFrame:
@@ -121,4 +122,4 @@ def score_documents(docs: DataFrame, model: QuadraticDiscriminant | float, thres
 
     docs = docs.drop("score", "predicted")
     kept = [f for f in docs.schema if f.name != "text"]
-    return docs.mapInPandas(score, StructType([*kept, StructField("score", DoubleType()), StructField("predicted", IntegerType())]))
+    return map_frames(docs, score, StructType([*kept, StructField("score", DoubleType()), StructField("predicted", IntegerType())]))

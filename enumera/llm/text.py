@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from enumera.session import fresh_dir, ship_by_value
 
@@ -30,6 +33,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str | StructType) -> DataFrame:
+    """``mapInPandas`` that keeps whole numbers exact beside nulls, which otherwise turn them into floating point."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in function(batch.to_pandas(integer_object_nulls=True) for batch in batches):
+            yield pa.RecordBatch.from_pandas(frame, wanted, preserve_index=False)
+
+    return df.mapInArrow(run, schema)
+
+
 def slices(frame: pd.DataFrame, column: str = "text") -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of rows of about :data:`SLICE_CHARS` characters; null texts become empty."""
     if frame.empty:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 
 import numpy as np
@@ -15,6 +16,8 @@ ship_by_value(__name__)
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space too long for the pattern, which would go back over it character by character.
+LONG_GAP = re.compile(r"([ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,})")
 #: The vocabulary's special token, which no merge gives.
 SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces remembered by one task; the memory is emptied when it is full.
@@ -41,6 +44,7 @@ class Encoder(dict):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.unsplit = tiktoken.Encoding("byte_bpe_50k-unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
@@ -49,6 +53,15 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        parts, at = [], 0
+        for gap in LONG_GAP.finditer(text) if len(text) >= 10_000 else ():
+            # White space is one piece up to its last character, which belongs to what follows, if that is text.
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(self.special, gap.end()))
+            parts += [self._encode(text[at : gap.start()]), np.array(self.unsplit.encode_ordinary(text[gap.start() : end]), "<u2").tobytes()]
+            at = end
+        return b"".join([*parts, self._encode(text[at:])])
+
+    def _encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return np.array(self.bpe.encode(text, allowed_special="all"), "<u2").tobytes()
         inner = text.strip()
