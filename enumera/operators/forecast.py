@@ -4,10 +4,13 @@ The model is an additive decomposition in the manner of Taylor and Letham,
 "Forecasting at Scale" (2018): a piecewise-linear trend with changepoints in
 the first 80% of the history, Fourier terms for yearly (order 10) and weekly
 (order 3) seasonality, a Laplace prior on the slope changes (its scale is the
-changepoint prior scale) and Gaussian priors elsewhere.  The maximum a
-posteriori fit is found by iteratively reweighted ridge regression with
-NumPy.  Intervals are ``yhat +/- z * deviation``, from the residuals and from
-how far the trend may turn after the history, which grows with the horizon.
+changepoint prior scale) and Gaussian priors elsewhere.  An active-set method
+finds the most probable parameters exactly, and days that lie far off the
+model, such as outages, lose their weight in the fit.
+
+Intervals are learnt from the model's own past errors: it is fitted again to
+the history up to earlier days, and a forecast day's interval is as wide as
+the errors were that many days ahead.
 
 Spark reduces the facts to one daily series per key (partial aggregation,
 so a hot key costs nothing extra), then each task fits its share of the
@@ -19,7 +22,6 @@ volume, and thousands of series fit in parallel.
 from __future__ import annotations
 
 import math
-import warnings
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,11 @@ from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
-Z80 = 1.2815515655446004  # standard normal quantile for an 80% interval
+COVERAGE, Z80 = 0.8, 1.2815515655446004  # part of the days inside an interval, and the normal quantile for it
+HUBER, BIWEIGHT = 1.345, 4.685  # deviations from which a day counts less, and from which it counts nothing
+LEAST_DEVIATION = 0.05  # the least deviation that sets days aside, as a part of a high day's load
+ORIGINS, ORIGIN_STEP = 9, 90  # earlier days from which the model is tested at most, and the days between them
+NEARBY, HALF_LIFE = 30, 365.0  # forecast days that share their errors, and days after which an error counts half
 YEAR, WEEK = 365.25, 7.0
 EPOCH = np.datetime64("1970-01-01", "D")
 
@@ -46,22 +52,51 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
+def sparse_minimum(curve: np.ndarray, pull: np.ndarray, price: float, x: np.ndarray, gap: float = 1e-6) -> np.ndarray:
+    """The ``x`` at which ``x'Cx / 2 - p'x + price * sum|x|`` is least, from any start.
+
+    An active-set method: the entries in use are solved for at once, one that
+    reaches zero leaves, and the one with the steepest slope joins.  It ends
+    when the duality gap is below ``gap``.
+    """
+    sign = np.sign(x)
+    for _ in range(100 * len(x)):
+        used = np.flatnonzero(sign)
+        best = np.zeros_like(x)
+        best[used] = np.linalg.solve(curve[np.ix_(used, used)], pull[used] - price * sign[used])
+        turned = used[best[used] * sign[used] <= 0]
+        if len(turned):
+            # Go as far as the first entry that reaches zero.
+            way = x[turned] / np.where(x[turned] == best[turned], 1, x[turned] - best[turned])
+            x = x + way.min() * (best - x)
+            first = turned[np.argmin(way)]
+            x[first] = sign[first] = 0
+            continue
+        x = best
+        slope = pull - curve @ x
+        over = slope - np.clip(slope, -price, price)
+        if over @ np.linalg.solve(curve, over) / 2 <= gap:
+            break
+        joins = np.argmax(np.abs(over))
+        sign[joins] = np.sign(slope[joins])
+    return x
+
+
 class TrendSeasonModel:
     """Fit and predict one daily series (``ds`` dates, ``y`` values)."""
 
     def __init__(self, changepoint_prior_scale: float = 0.05, n_changepoints: int = 25,
                  changepoint_range: float = 0.8, yearly: bool | None = None, weekly: bool | None = None,
                  yearly_order: int = 10, weekly_order: int = 3, seasonality_prior_scale: float = 10.0,
-                 interval_z: float = Z80, max_iter: int = 2000, tol: float = 1e-6):
+                 robust: bool = True, max_iter: int = 100, tol: float = 1e-4):
         self.tau = changepoint_prior_scale
         self.n_changepoints = n_changepoints
         self.changepoint_range = changepoint_range
         self.yearly, self.weekly = yearly, weekly
         self.yearly_order, self.weekly_order = yearly_order, weekly_order
         self.season_scale = seasonality_prior_scale
-        self.z = interval_z
-        self.max_iter = max_iter
-        self.tol = tol
+        self.robust, self.max_iter, self.tol = robust, max_iter, tol
+        self.errors = None
 
     def _days(self, ds) -> np.ndarray:
         return (np.asarray(ds, dtype="datetime64[D]") - EPOCH).astype(float)
@@ -76,74 +111,74 @@ class TrendSeasonModel:
 
     def _design(self, days: np.ndarray) -> np.ndarray:
         t = (days - self.t0) / self.t_span
-        hinge = np.maximum(t[:, None] - self.cps[None, :], 0.0) if len(self.cps) else np.zeros((len(t), 0))
-        return np.column_stack([t, np.ones_like(t), hinge, self._season(days)])
+        hinge = np.maximum(t[:, None] - self.cps[None, :], 0.0)
+        return np.column_stack([hinge, t, np.ones_like(t), self._season(days)])
 
     def fit(self, ds, y) -> "TrendSeasonModel":
-        order = np.argsort(np.asarray(ds, dtype="datetime64[D]"))
-        days = self._days(ds)[order]
-        y = np.asarray(y, dtype=float)[order]
+        days, y = self._days(ds), np.asarray(y, dtype=float)
+        order = np.argsort(days)
+        days, y = days[order], y[order]
         n = len(y)
         if n == 0:
             raise ValueError("empty series")
         self.t0, self.last_day = days[0], days[-1]
         span = days[-1] - days[0]
         self.t_span = span if span > 0 else 1.0
-        self.use_yearly = self.yearly if self.yearly is not None else span >= 2 * 365
-        self.use_weekly = self.weekly if self.weekly is not None else span >= 14
-        scale = float(np.max(np.abs(y))) if n else 1.0
-        self.y_scale = scale if scale > 0 else 1.0
-        ys = y / self.y_scale
-        t = (days - self.t0) / self.t_span
+        # Unless told otherwise, the model has a term for every ten observed days at most.
+        self.use_yearly = self.yearly if self.yearly is not None else span >= 2 * 365 and n >= 20 * self.yearly_order
+        self.use_weekly = self.weekly if self.weekly is not None else span >= 14 and n >= 20 * self.weekly_order
+        # A few outlying days don't set the scale of a robust fit, on which the priors depend.
+        self.y_scale = (float(np.quantile(np.abs(y), 0.95)) if self.robust else 0.0) or float(np.max(np.abs(y))) or 1.0
         hist = int(math.floor(n * self.changepoint_range))
-        n_cp = min(self.n_changepoints, max(hist - 1, 0))
-        if n_cp > 0:
-            idx = np.round(np.linspace(0, hist - 1, n_cp + 1)).astype(int)[1:]
-            self.cps = t[idx]
-        else:
-            self.cps = np.zeros(0)
-        if n < 2:
-            self.theta = np.zeros(2 + len(self.cps) + self._season(days).shape[1])
-            self.theta[1] = ys[0]
-            self.sigma = 0.0
-            return self
-        X = self._design(days)
-        p = X.shape[1]
-        n_cp = len(self.cps)
-        k0 = (ys[-1] - ys[0]) / (t[-1] - t[0]) if t[-1] > t[0] else 0.0
-        theta = np.zeros(p)
-        theta[0], theta[1] = k0, ys[0] - k0 * t[0]
-        base = np.zeros(p)
-        base[0] = base[1] = 1.0 / 25.0
-        base[2 + n_cp:] = 1.0 / self.season_scale ** 2
-        resid = ys - X @ theta
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
-        delta_mag = np.full(n_cp, self.tau)
-        XtX, Xty = X.T @ X, X.T @ ys
-        diagonal = np.diag_indices(p)
-        self.iterations = 0
+        n_cp = min(self.n_changepoints, n // 10)
+        at = np.round(np.linspace(0, max(hist - 1, 0), n_cp + 1)).astype(int)[1:]
+        self.cps = (days[at] - self.t0) / self.t_span
+        self._solve(self._design(days), y / self.y_scale, n_cp)
+        return self
+
+    def _solve(self, X: np.ndarray, y: np.ndarray, n_cp: int) -> None:
+        """Set the parameters, the deviation of the residuals and whether the fit has settled.
+
+        Each round fits with the weights and the deviation that the last one
+        left.  The deviation settles while far days still count a little; then
+        it stays, and days far off lose their weight altogether.
+        """
+        theta, weight = np.zeros(X.shape[1]), np.ones(len(y))
+        deviation, settling = max(float(np.std(y)), 1e-4), True
         for _ in range(self.max_iter):
-            self.iterations += 1
-            d = base.copy()
-            d[2:2 + n_cp] = 1.0 / (self.tau * np.maximum(delta_mag, 1e-10))
-            A = XtX / sigma2
-            A[diagonal] += d
-            try:
-                new = np.linalg.solve(A, Xty / sigma2)
-            except np.linalg.LinAlgError:
-                new = np.linalg.lstsq(A, Xty / sigma2, rcond=None)[0]
-            resid = ys - X @ new
-            sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
-            moved = float(np.max(np.abs(new - theta)))
+            new = self._most_probable(X, y, weight, deviation, theta[:n_cp])
+            moved = float(np.max(np.abs(X @ (new - theta))))
             theta = new
-            delta_mag = np.abs(theta[2:2 + n_cp])
-            if moved < self.tol * (1.0 + float(np.max(np.abs(theta)))):
+            off = np.abs(y - X @ theta)
+            self.settled = moved < self.tol * deviation
+            if settling:
+                spread = 1.4826 * float(np.median(off)) if self.robust else math.sqrt(float(np.mean(off**2)))
+                spread, before = max(spread, 1e-4), deviation
+                deviation = spread
+                settling = abs(spread - before) > 0.01 * before
+                self.settled &= not self.robust and not settling
+            if self.settled:
                 break
-        else:
-            warnings.warn(f"the fit still moved by {moved:.2g} after {self.max_iter} iterations", stacklevel=2)
-        self.theta = theta
-        self.sigma = math.sqrt(sigma2)
-        return self
+            if self.robust:
+                # On smooth series small misfits, say of a wave that grows, are no outliers.
+                far = off / max(deviation, LEAST_DEVIATION)
+                weight = np.minimum(1, HUBER / np.maximum(far, HUBER)) if settling else np.maximum(1 - (far / BIWEIGHT) ** 2, 0) ** 2
+        self.theta, self.sigma = theta, deviation
+
+    def _most_probable(self, X: np.ndarray, y: np.ndarray, weight: np.ndarray, deviation: float, bends: np.ndarray) -> np.ndarray:
+        """The most probable parameters: the slope changes by themselves, then all others, which follow from them."""
+        n_cp = len(bends)
+        weighted = X.T * (weight / deviation**2)
+        A, b = weighted @ X, weighted @ y
+        prior = np.full(X.shape[1] - n_cp, 1.0 / self.season_scale**2)
+        prior[:2] = 1.0 / 25.0
+        rest = A[n_cp:, n_cp:] + np.diag(prior)
+        follow = np.linalg.solve(rest, np.column_stack([b[n_cp:], A[n_cp:, :n_cp]]))
+        if n_cp:
+            curve = A[:n_cp, :n_cp] - A[:n_cp, n_cp:] @ follow[:, 1:]
+            curve[np.diag_indices(n_cp)] += 1e-9 * np.trace(curve) + 1e-9
+            bends = sparse_minimum(curve, b[:n_cp] - A[:n_cp, n_cp:] @ follow[:, 0], 1.0 / self.tau, bends)
+        return np.concatenate([bends, follow[:, 0] - follow[:, 1:] @ bends])
 
     def _trend_variance(self, days: np.ndarray) -> np.ndarray:
         """How far the trend may have turned by each day after the history.
@@ -154,15 +189,44 @@ class TrendSeasonModel:
         if not len(self.cps):
             return np.zeros(len(days))
         ahead = np.maximum(days - self.last_day, 0.0) / self.t_span
-        size = float(np.mean(np.abs(self.theta[2:2 + len(self.cps)])))
+        size = float(np.mean(np.abs(self.theta[:len(self.cps)])))
         return len(self.cps) * 2 * size**2 * ahead**3 / 3
 
     def predict_days(self, days: np.ndarray) -> pd.DataFrame:
         X = self._design(days)
         yhat = (X @ self.theta) * self.y_scale
-        half = self.z * self.y_scale * np.sqrt(self.sigma**2 + self._trend_variance(days))
+        half = Z80 * self.y_scale * np.sqrt(self.sigma**2 + self._trend_variance(days))
         return pd.DataFrame({"yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
 
+    def calibrate(self, ds, y, horizon: int, origins: int = ORIGINS) -> "TrendSeasonModel":
+        """Fit to all days, and learn the intervals from forecasts that start :data:`ORIGIN_STEP` days apart in the past.
+
+        An origin needs twice the horizon behind it.  Without
+        any, the intervals follow from the residuals and the trend's turns.
+        """
+        days, y = self._days(ds), np.asarray(y, dtype=float)
+        last, ahead, errors, age = days.max(), [], [], []
+        for start in last - ORIGIN_STEP * np.arange(1, origins + 1):
+            if start - days.min() < 2 * horizon:
+                break
+            past, next_ = days <= start, (days > start) & (days <= start + horizon)
+            self.fit(ds[past], y[past])
+            ahead.append(days[next_] - start)
+            errors.append(np.abs(y[next_] - np.maximum(self.predict_days(days[next_])["yhat"].to_numpy(), 0)))
+            age.append(np.full(next_.sum(), last - start))
+        self.fit(ds, y)
+        if sum(map(len, errors)):
+            self.errors = tuple(map(np.concatenate, (ahead, errors, age)))
+        return self
+
+    def _learnt_half(self, lead: np.ndarray) -> np.ndarray:
+        """The size that 80% of the errors so many days ahead stayed below; near days and recent errors count most."""
+        ahead, errors, age = self.errors
+        order = np.argsort(errors)
+        count = np.maximum(1 - np.abs(ahead[order] - np.minimum(lead, ahead.max())[:, None]) / NEARBY, 1e-9) * 0.5 ** (age[order] / HALF_LIFE)
+        below = np.cumsum(count, axis=1)
+        return errors[order][(below < COVERAGE * below[:, -1:]).sum(axis=1)]
+
     def forecast(self, horizon: int | None = None, until=None) -> pd.DataFrame:
         """Days after the last observed one: ``horizon`` of them, or up to ``until``."""
         if until is not None:
@@ -171,17 +235,23 @@ class TrendSeasonModel:
         horizon = max(int(horizon or 0), 0)
         days = self.last_day + np.arange(1, horizon + 1, dtype=float)
         out = self.predict_days(days)
+        if self.errors is not None and horizon:
+            half = self._learnt_half(days - self.last_day)
+            out["yhat_lower"], out["yhat_upper"] = out["yhat"] - half, out["yhat"] + half
         out.insert(0, "date", (EPOCH + days.astype("int64")).astype("datetime64[D]"))
         return out
 
 
 def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 180, until=None,
                     changepoint_prior_scale: float = 0.05, yearly: bool | None = None,
-                    weekly: bool | None = None, after: str | None = None) -> DataFrame:
+                    weekly: bool | None = None, after: str | None = None, robust: bool = True,
+                    origins: int = ORIGINS) -> DataFrame:
     """Fit one model per ``keys`` group of (keys..., ds, y) and forecast.
 
     The horizon starts after the group's last day, or after the date in the
-    key column ``after`` if it is given.
+    key column ``after`` if it is given.  Intervals come from up to ``origins``
+    earlier forecasts of the same length.  ``robust`` sets outlying days aside;
+    it suits totals, but not small counts, where few large days carry the load.
     Returns (keys..., date, yhat, yhat_lower, yhat_upper), unclipped.
     """
     key_cols = list(keys) or ["_series"]
@@ -194,8 +264,8 @@ def forecast_series(series: DataFrame, keys: list[str], horizon: int | None = 18
         pdf = pdf.dropna(subset=["ds", "y"])
         if pdf.empty:
             return pd.DataFrame(columns=[*key_cols, "date", "yhat", "yhat_lower", "yhat_upper"])
-        model = TrendSeasonModel(changepoint_prior_scale=cps, yearly=yearly_, weekly=weekly_)
-        model.fit(pdf["ds"].to_numpy().astype("int64").astype("datetime64[D]"), pdf["y"].to_numpy())
+        model = TrendSeasonModel(changepoint_prior_scale=cps, yearly=yearly_, weekly=weekly_, robust=robust)
+        model.calibrate(pdf["ds"].to_numpy().astype("int64").astype("datetime64[D]"), pdf["y"].to_numpy(), horizon_ or 0, origins if horizon_ else 0)
         if after:
             start = np.datetime64(pdf[after].iloc[0], "D")
             out = model.forecast(until=start + horizon_)

@@ -156,7 +156,7 @@ def pincode_load_forecast(spark, data_dir, horizon: int = 28):
     rows = bio.row_load(bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC)))
     series = (rows.filter(F.col("pincode").isNotNull()).groupBy("pincode", F.col("date").alias("ds"))
               .agg(F.coalesce(F.sum("load"), F.lit(0)).cast("double").alias("y")))
-    out = fc.forecast_series(series, ["pincode"], horizon=horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE)
+    out = fc.forecast_series(series, ["pincode"], horizon=horizon, changepoint_prior_scale=CAPACITY_PRIOR_SCALE, robust=False, origins=1)
     return _clipped(out, ["pincode"])
 
 
