@@ -22,7 +22,7 @@ from enumera.plans.biometric import merge_district_duplicates, normalize_geograp
 from enumera.plans.demographic import DEMOGRAPHIC_FEATURES_SQL
 from enumera.plans.enrolment import typed_enrolment
 from enumera.session import fresh_dir
-from enumera.sources.files import parquet_sink, tolerant_shard_scan, write_result
+from enumera.sources.files import list_folder, parquet_sink, tolerant_shard_scan, write_result
 from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC, REGION_OUTLINES, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,12 @@ def demographic_analysis_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def biometric_shard_load(spark: SparkSession, data_dir: str, paths: list[str] | None = None) -> DataFrame:
-    """All readable biometric shards as one typed table; skipped shards are logged."""
-    paths = paths or [table_path(data_dir, BIOMETRIC)]
+    """All readable biometric shards as one typed table; skipped shards are logged.
+
+    Without ``paths``, every file of the table's folder is a shard.
+    """
+    table = table_path(data_dir, BIOMETRIC)
+    paths = paths or list_folder(spark, table)
     load = tolerant_shard_scan(spark, paths, fmt="parquet")
     for path, reason in load.skipped:
         log.warning("skipped shard %s: %s", path, reason)

@@ -72,3 +72,30 @@ def test_writing_jobs_leave_tables_behind(spark, small_dir, tmp_path):
     census = spark.read.parquet(str(tmp_path / "merged-census")).first()
     districts = sorted({r.district for r in merged.select("district").distinct().collect() if r.district is not None})
     assert census["districts"] == districts and census["district_count"] == len(districts)
+
+
+def test_a_damaged_part_of_the_table_is_skipped_in_a_plan_of_constant_size(spark, small_dir, tmp_path, caplog):
+    rows = spark.read.parquet(os.path.join(small_dir, "biometric_rows.parquet"))
+    sizes = []
+    for parts in (3, 12):
+        folder = tmp_path / str(parts) / "biometric_rows.parquet"
+        rows.repartition(parts, "row_id").write.parquet(str(folder))
+        hurt = sorted(folder.glob("part-*"))[1]
+        lost = {r.row_id for r in spark.read.parquet(str(hurt)).select("row_id").collect()}
+        hurt.write_bytes(hurt.read_bytes()[:-200])  # deliberately corrupted for the test: the footer is cut off
+        (folder / f".{hurt.name}.crc").unlink()
+        caplog.clear()
+        load = biometric_shard_load(spark, str(tmp_path / str(parts)))
+        assert hurt.name in caplog.text and caplog.text.count("skipped shard") == 1
+        assert {r.row_id for r in load.select("row_id").collect()} == {r.row_id for r in rows.select("row_id").collect()} - lost
+        sizes.append(str(load._jdf.queryExecution().optimizedPlan()).count("\n"))
+    assert sizes[0] == sizes[1]
+
+
+def test_shards_with_other_columns_and_without_rows_load_together(spark, tmp_path):
+    spark.sql("SELECT 1 AS a, 'x' AS b").write.parquet(str(tmp_path / "one"))
+    spark.sql("SELECT 'y' AS b, 2.5D AS c").write.parquet(str(tmp_path / "two"))
+    spark.sql("SELECT 1 AS a, 'x' AS b WHERE 1 = 0").write.parquet(str(tmp_path / "none"))
+    load = tolerant_shard_scan(spark, [str(tmp_path / name) for name in ("one", "none", "two")])
+    assert not load.skipped
+    assert sorted(map(tuple, load.frame.select("a", "b", "c").collect()), key=str) == [(1, "x", None), (None, "y", 2.5)]
