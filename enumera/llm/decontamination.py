@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enumera.llm.text import slices, stored, window_hashes, word_hashes
+from enumera.llm.text import mixed, slices, stored, window_hashes, word_hashes
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
@@ -25,8 +25,11 @@ WORDS, RARE = 3, 1000
 STRETCH, SEEDS = 4, 2
 #: Points for a wrong word and for a left-out or added one (a right word has 1), and the least score per item word.
 WRONG, GAP, SCORE = -0.5, -0.5, 0.5
-#: Slots of the table that tells whether an n-gram may belong to an item; its size doesn't depend on the items.
-SLOTS = 1 << 22
+#: Words from which an item needs two seeds in a passage; edits can leave a shorter one with a single seed.
+LONG_ITEM = 24
+#: Bits per n-gram and probes of the Bloom filter that tells whether an n-gram may belong to an item.
+#: Whatever the number of items, it lets at most 1 in 200 other n-grams pass.
+BITS, PROBES = 16, 3
 
 
 def _item_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,19 +46,38 @@ def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"item_id": batch["item_id"], "item": np.split(flat.view(np.int64), np.cumsum(counts)[:-1])})
 
 
+def bloom_filter(grams: np.ndarray) -> np.ndarray:
+    """The bits of a filter for these n-grams, in bytes; their number is a power of two."""
+    bits = np.zeros(1 << max(10, int(BITS * len(grams)).bit_length()), bool)
+    for probe in range(PROBES):
+        bits[_places(grams, probe, len(bits))] = True
+    return np.packbits(bits)
+
+
+def _places(grams: np.ndarray, probe: int, size: int) -> np.ndarray:
+    return mixed(grams.view(np.uint64) + np.uint64(probe)) & np.uint64(size - 1)
+
+
+def may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The positions of the n-grams that the filter lets pass."""
+    at = np.arange(len(grams))
+    for probe in range(PROBES):
+        place = _places(grams[at], probe, 8 * len(bloom))
+        at = at[(bloom[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8)) & 128 > 0]
+    return at
+
+
 def _marked(grams: DataFrame):
-    """A broadcast table with a mark at the slot of every n-gram in ``grams``."""
-    slots = np.zeros(SLOTS, bool)
-    slots[grams.select(F.pmod("gram", F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
-    return grams.sparkSession.sparkContext.broadcast(slots)
+    """A broadcast Bloom filter of the n-grams in ``grams``: two to four bytes for each of the items' n-grams."""
+    return grams.sparkSession.sparkContext.broadcast(bloom_filter(grams.select("gram").distinct().toPandas()["gram"].to_numpy(np.int64)))
 
 
-def _hits(part: pd.DataFrame, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _hits(part: pd.DataFrame, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts, their n-grams, where marked ones begin, and where each text begins."""
     flat, counts, _ = word_hashes(part["text"])
     grams = window_hashes(flat, WORDS).view(np.int64)
     starts = np.cumsum(counts) - counts
-    at = np.flatnonzero(slots[grams % SLOTS])
+    at = may_hold(bloom, grams)
     row = np.searchsorted(starts, at, "right") - 1
     return flat.view(np.int64), grams, at[at + WORDS <= (starts + counts)[row]], starts
 
@@ -123,8 +145,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = SCORE
     context is the word before and the word after: copies of a leak share
     theirs, and don't make an item's n-grams common.  Where a stretch of an
     item has too few rare ones, its least common ones are seeds too.
-    A passage is aligned with an item if it holds two of its seeds (one, if the
-    item has only one).  Items under three words have no seed and are never
+    A passage is aligned with an item if it holds two of its seeds, or one if
+    the item has under :data:`LONG_ITEM` words.  Items under three words have no seed and are never
     reported.  Null texts count as empty, repeated rows and items are reported
     once, and an empty table on either side gives no rows.
     """
@@ -150,7 +172,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = SCORE
                    .where((F.col("n") <= RARE) | (F.col("rank") <= SEEDS)).select("item_id", "gram").distinct(), "seeds")
     wanted = _marked(seeds)
     items = stored(tests.mapInPandas(_item_words, "item_id long, item array<long>")
-                   .join(seeds.groupBy("item_id").agg(F.least(F.lit(2), F.count("*")).alias("least_seeds")), "item_id"), "items")
+                   .join(seeds.groupBy("item_id").agg(F.count("*").alias("seeds")), "item_id")
+                   .select("item_id", "item", F.when(F.size("item") < LONG_ITEM, 1).otherwise(F.least(F.lit(2), F.col("seeds"))).alias("least_seeds")), "items")
     reach = items.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0]
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
