@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from enumera.operators.grouped import map_sorted_groups
+from enumera.operators.profile import exact_quantiles
 from enumera.session import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -128,7 +129,7 @@ def detect_anomalies(features: DataFrame, key: str = "pincode", value: str = "de
         return pd.Series(np.power(2.0, -mean / norm))
 
     scored = materialize(points.withColumn("_score", score(F.col(value).cast("double"))), "anomaly-scores")
-    cut = scored.agg(F.percentile(F.col("_score"), F.lit(1.0 - contamination))).scalar()
+    cut = exact_quantiles(scored.withColumn("_all", F.lit(0)), "_all", "_score", [1.0 - contamination]).select("q0").scalar()
     flagged = scored.filter(F.col("_score") > cut)
     return flagged.drop("_score").withColumn("anomaly_flag", F.lit(-1).cast("int"))
 
