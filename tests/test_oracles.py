@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import compare, duckdb_over
 
-MODULES = ["demographic", "enrolment", "biometric", "profile", "forecast", "jobs", "streams", "quality", "directory"]
+MODULES = ["demographic", "enrolment", "biometric", "profile", "forecast", "jobs", "streams", "quality", "directory", "trends"]
 SKIP: set[str] = set()
 
 
