@@ -265,3 +265,15 @@ def test_empty_tables(spark):
                quality_classifier.score_documents(docs, quality_classifier.fit_quality_model(docs.withColumn("quality", F.lit(1))))):
         assert df.count() == 0
     assert decontamination.find_leaks(documents(spark, ["a b c d"]), none).count() == 0
+
+
+@pytest.mark.parametrize("shares", [{"a": 1.0}, {"a": 0.2, "b": 0.6}, {"a": 0.5, "b": 0.1}, {"none": 0.9}])
+def test_given_shares_hold_while_sources_last_and_leave_no_gaps(spark, shares):
+    rows = [(k, prose(k, 300), "aabbbbcd"[k % 8]) for k in range(800)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), shares, block_tokens=100_000)
+    pieces = sorted(packed.select("sequence_id", "offset", "source", "length").collect())
+    tokens, sequences = sum(r.length for r in pieces), len({r.sequence_id for r in pieces})
+    assert tokens >= 0.95 * 2048 * sequences and {r.source for r in pieces} == set("abcd")
+    early = pieces[: next(i for i, _ in enumerate(pieces) if sum(r.length for r in pieces[:i]) > 0.25 * tokens)]
+    for source in {"a", "b"} & set(shares):
+        assert abs(sum(r.length for r in early if r.source == source) / sum(r.length for r in early) - shares[source]) < 0.05
