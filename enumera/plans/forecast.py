@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from enumera.functions.numbers import round_half_even
 from enumera.operators import biometric as bio
 from enumera.operators import forecast as fc
-from enumera.operators.places import normalize_state
+from enumera.operators.load_plan import faded, split_load
+from enumera.operators.places import normalize_geography, normalize_state
 from enumera.operators.ranking import top_n
 from enumera.plans.biometric import daily_biometric, load_share, locality_loads, seasonal_forecast
 from enumera.session import fresh_dir
 from enumera.sources.files import write_result
-from enumera.sources.tables import BIOMETRIC, STATE_ALIASES, read_table
+from enumera.sources.tables import BIOMETRIC, DISTRICT_ALIASES, STATE_ALIASES, read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,20 @@ def capacity_forecast_job(spark, data_dir, out_dir: str | None = None, horizon:
     return table
 
 
+def load_plan_job(spark, data_dir, out_dir: str | None = None, horizon: int = 180):
+    """Write every district's part of the national forecast that capacity is bought on, per day."""
+    out_dir = out_dir or fresh_dir(spark, "load_plan")
+    national = fc.forecast_series(national_total_series(spark, data_dir), [], horizon=horizon, origins=0,
+                                  changepoint_prior_scale=CAPACITY_PRIOR_SCALE, yearly=True, weekly=True)
+    rows = bio.with_strict_dates(read_table(spark, data_dir, BIOMETRIC))
+    load = F.coalesce(bio.CHILD, F.lit(0)) + F.coalesce(bio.ADULT, F.lit(0))
+    past = rows.groupBy("state", "district").agg(F.sum(faded(load, F.col("date"), rows.agg(F.max("date")).scalar())).alias("load"))
+    named = normalize_geography(past, read_table(spark, data_dir, STATE_ALIASES), read_table(spark, data_dir, DISTRICT_ALIASES),
+                                district_col="district")
+    forecast = national.select("date", F.greatest(F.col("yhat"), F.lit(0.0)).alias("national_load"))
+    return write_result(split_load(named, forecast), f"{out_dir}/plan")
+
+
 def peak_load_days(spark, data_dir, n: int = 10):
     return fc.peak_load_days(capacity_forecast(spark, data_dir), n)
 
