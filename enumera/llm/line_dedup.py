@@ -1,9 +1,10 @@
-"""Removes passages of several lines that the corpus already holds.
+"""Removes passages of lines that an earlier document already holds.
 
-Rolling hashes over the hashes of consecutive lines are looked up in the whole
-corpus.  A chunk begins where they turn from unique to repeated and ends where
-they turn back.  So its boundaries depend on the content alone: lines inserted
-before a passage shift it but don't hide it.
+From every line, and back from every line, the shortest run of lines with
+enough words is a chunk.  So its boundaries depend on its content alone: lines
+inserted before a passage shift its chunks but don't change them.  Rolling
+hashes over the hashes of the lines find the chunks that occur earlier in the
+corpus, and a comparison of their bytes confirms them.
 """
 
 from __future__ import annotations
@@ -16,75 +17,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from enumera.llm.text import hashes, stored, utf8, window_hashes
+from enumera.llm.text import hashes, mixed, stored, utf8
 from enumera.session import ship_by_value
 
 ship_by_value(__name__)
 
-#: Lines under one rolling hash, and words that a repeated chunk needs at least.
-LINES, LEAST_WORDS = 2, 50
+#: Words that a chunk needs at least.
+LEAST_WORDS = 50
+#: The base of the rolling hash, an odd number, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
-WINDOW_BYTES = ArrayType(StructType([StructField("hash", LongType()), StructField("bytes", BinaryType())]))
+CHUNK_BYTES = StructType([StructField("hash", LongType()), StructField("bytes", BinaryType())])
 CUT = StructType([StructField("text", StringType()), StructField("removed_lines", IntegerType())])
 
 
-def _windows(text: str, least_words: int) -> tuple[list[int], list[int], np.ndarray]:
-    """First line, number of lines and hash of every window that can show a repetition.
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
 
-    These are all runs of :data:`LINES` lines, and single lines that are long
-    enough to be a chunk by themselves.
+
+def chunks(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of the shortest chunks that begin or end at each line.
+
+    Any run of lines with ``least_words`` words is covered by the chunks inside it.
     """
     lines = [utf8(x) for x in text.split("\n")]
-    line = hashes(lines)
-    rolling = window_hashes(line, LINES)
-    long = [k for k, x in enumerate(lines) if len(x) >= 2 * least_words - 1 and len(x.split()) >= least_words]
-    return ([*range(len(rolling)), *long], [LINES] * len(rolling) + [1] * len(long),
-            np.concatenate([rolling, line[long]]).view(np.int64))
+    words = np.cumsum([0, *(len(x.split()) for x in lines)])
+    if words[-1] < least_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    end = np.searchsorted(words, words[:-1] + least_words)
+    start = np.searchsorted(words, words[1:] - least_words, side="right") - 1
+    forward, back = np.flatnonzero(end <= len(lines)), np.flatnonzero(start >= 0)
+    bounds = np.unique(np.concatenate([np.stack([forward, end[forward]], 1), np.stack([start[back], back + 1], 1)]), axis=0)
+    start, end = bounds.T
+    total = np.concatenate([[np.uint64(0)], np.cumsum(hashes(lines) * _powers(BASE, len(lines) - 1))])
+    rolling = (total[end] - total[start]) * _powers(INVERSE, len(lines))[start]
+    return start, end - start, mixed(rolling + (end - start).astype(np.uint64)).view(np.int64)
 
 
 def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Remove repeated chunks of lines from ``text``; their first occurrence in the corpus stays.
+    """Remove the passages of ``text`` that the corpus already holds; their first occurrence stays.
 
-    A chunk is a run of lines in which every rolling hash occurs earlier, in a
-    document with a lower ``doc_id`` or further up in the same one.  It is
-    removed if it has at least ``least_words`` words and its bytes equal those
-    of the earlier occurrence.  The earliest occurrence of a line always stays,
-    so no line vanishes from the corpus.
+    A line goes if it lies in a run of lines with at least ``least_words``
+    words that occurs as a whole, byte for byte, in one document with a lower
+    ``doc_id`` or further up in the same one.  The first occurrence of a line
+    always stays, so no line vanishes from the corpus.
 
     The columns of ``docs`` stay as they are, and ``removed_lines`` is added.
-    Null texts stay null, and lines without a word don't count as repeated on
-    their own.  Rows that repeat a ``doc_id`` are treated alike: the first of
-    them counts.  An empty table gives no rows.
+    Null texts and rows with a null ``doc_id`` stay untouched.  Different texts
+    under one ``doc_id`` are documents of their own, in a fixed order; rows
+    that repeat both the id and the text are one document and get the same
+    result.  A text of any length is compared whole.  An empty table gives no rows.
     """
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_windows(text, least_words) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
-                "line": np.concatenate([np.array(f[0], np.int32) for f in found]),
-                "lines": np.concatenate([np.array(f[1], np.int32) for f in found]),
-                "hash": np.concatenate([f[2] for f in found])})
-
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL AND text <> ''")
-    shown = texts.mapInPandas(windows, "doc long, line int, lines int, hash long")
-    firsts = shown.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line")).alias("first")).where("n > 1")
-    repeated = stored(shown.join(firsts, "hash").select("doc", "line", "lines", "hash", "first"), "repeated-lines")
-    # The byte comparison: a hash that stands for two different windows proves nothing.
-    places = repeated.groupBy("doc").agg(F.collect_list(F.struct("line", "lines", "hash")).alias("at"))
-    shown_bytes = texts.join(places, F.col("doc_id") == F.col("doc")).select(
-        F.explode(_cut_windows("text", "at.line", "at.lines", "at.hash")).alias("w")).select("w.*")
-    unequal = shown_bytes.groupBy("hash").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a <> b").select("hash")
-    later = repeated.where("doc <> first.doc OR line <> first.line").join(unequal, "hash", "left_anti")
-    spans = later.groupBy(F.col("doc").alias("_of_doc")).agg(
-        F.collect_list("line").alias("_line"), F.collect_list("lines").alias("_lines"))
-    marked = docs.drop("removed_lines").join(spans, F.col("doc_id") == F.col("_of_doc"), "left")
-    cut = F.when(F.col("_of_doc").isNotNull(), _cut_chunks("text", "_line", "_lines", F.lit(least_words)))
+            found = [chunks(text, least_words) for text in batch["text"]]
+            count = [len(f[0]) for f in found]
+            line, lines, hash_ = (np.concatenate(part) for part in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+            yield pd.DataFrame({"doc": np.repeat(batch["doc_id"].to_numpy(), count), "version": np.repeat(batch["version"].to_numpy(), count),
+                                "line": line, "lines": lines, "hash": hash_})
+
+    version = F.xxhash64("text")
+    texts = docs.select("doc_id", version.alias("version"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL AND text <> ''")
+    shown = texts.mapInPandas(find, "doc long, version long, line int, lines int, hash long")
+    place = F.struct("doc", "version", "line")
+    firsts = shown.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    repeated = shown.join(firsts, "hash").where(place != F.col("first"))
+    # Chunks overlap; a few of each document cover the same lines, and only their bytes are compared.
+    covering = stored(repeated.groupBy("doc", "version").agg(F.collect_list(F.struct("line", "lines", "hash", "first")).alias("all"))
+                      .select("doc", "version", F.explode(F.transform(_cover("all.line", "all.lines"), lambda k: F.get("all", k))).alias("c"))
+                      .select("doc", "version", "c.*"), "repeated-chunks")
+    sources = covering.groupBy("hash", "lines").agg(F.min("first").alias("first")).select("first.*", "lines", "hash")
+    places = covering.drop("first").unionByName(sources).groupBy(F.col("doc").alias("of_doc"), F.col("version").alias("of_version")) \
+        .agg(F.collect_list(F.struct("line", "lines", "hash")).alias("at"))
+    compared = texts.join(places, F.expr("doc_id = of_doc AND version = of_version")) \
+        .select(F.explode(_chunk_bytes("text", "at.line", "at.lines", "at.hash")).alias("c")).select("c.*")
+    unequal = compared.groupBy("hash").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a <> b").select("hash")
+    spans = covering.join(unequal, "hash", "left_anti").groupBy(F.col("doc").alias("_of_doc"), F.col("version").alias("_of_version")) \
+        .agg(F.collect_list("line").alias("_line"), F.collect_list("lines").alias("_lines"))
+    marked = docs.drop("removed_lines").join(spans, (F.col("doc_id") == F.col("_of_doc")) & (version == F.col("_of_version")), "left")
+    cut = F.when(F.col("_of_doc").isNotNull(), _without("text", "_line", "_lines"))
     return (marked.withColumn("_cut", cut).withColumn("text", F.coalesce("_cut.text", "text"))
-            .withColumn("removed_lines", F.coalesce("_cut.removed_lines", F.lit(0))).drop("_of_doc", "_line", "_lines", "_cut"))
+            .withColumn("removed_lines", F.coalesce("_cut.removed_lines", F.lit(0)))
+            .drop("_of_doc", "_of_version", "_line", "_lines", "_cut"))
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _cover(line: pd.Series, lines: pd.Series) -> pd.Series:
+    """Positions of the fewest of a document's chunks that cover the same lines as all of them."""
+    out = []
+    for starts, counts in zip(line, lines):
+        ends = starts + counts
+        chosen, covered, best = [], 0, None
+        for k in np.argsort(starts, kind="stable").tolist():
+            if starts[k] > covered:
+                if best is not None:
+                    chosen.append(best)
+                    covered, best = ends[best], None
+                covered = max(covered, starts[k])
+            if ends[k] > (covered if best is None else ends[best]):
+                best = k
+        out.append(chosen if best is None else [*chosen, best])
+    return pd.Series(out)
 
 
-@F.pandas_udf(WINDOW_BYTES)
-def _cut_windows(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.Series) -> pd.Series:
+@F.pandas_udf(ArrayType(CHUNK_BYTES))
+def _chunk_bytes(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.Series) -> pd.Series:
     out = []
     for t, starts, counts, keys in zip(text, line, lines, hash_):
         parts = t.split("\n")
@@ -93,23 +131,13 @@ def _cut_windows(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.S
 
 
 @F.pandas_udf(CUT)
-def _cut_chunks(text: pd.Series, line: pd.Series, lines: pd.Series, least_words: pd.Series) -> pd.DataFrame:
+def _without(text: pd.Series, line: pd.Series, lines: pd.Series) -> pd.DataFrame:
     out = []
-    for t, starts, counts, least in zip(text, line, lines, least_words):
+    for t, starts, counts in zip(text, line, lines):
         if starts is None:
             out.append((t, 0))
             continue
         parts = t.split("\n")
-        repeated = np.zeros(len(parts) + 2, np.int8)
-        for s, n in zip(starts, counts):
-            repeated[s + 1 : s + n + 1] = 1
-        edges = np.flatnonzero(np.diff(repeated))
-        kept, at = [], 0
-        for begin, end in edges.reshape(-1, 2).tolist():
-            kept += parts[at:begin]
-            if sum(len(utf8(x).split()) for x in parts[begin:end]) < least:
-                kept += parts[begin:end]
-            at = end
-        kept += parts[at:]
-        out.append(("\n".join(kept), len(parts) - len(kept)))
+        gone = {k for s, n in zip(starts, counts) for k in range(s, s + n)}
+        out.append(("\n".join(x for k, x in enumerate(parts) if k not in gone), len(gone)))
     return pd.DataFrame(out, columns=["text", "removed_lines"])
