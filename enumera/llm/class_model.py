@@ -5,6 +5,10 @@ most about the class of the next.  The most frequent words and the endings of
 all others start the classes.  Then every word that occurs often enough moves
 to the class that suits its own neighbours best.  Very rare and unseen words
 stay with their ending, so every word has a class.
+
+Tasks hold only the most frequent words.  All others choose in a distributed
+pass, each by the classes that come before it, and their classes stay in a
+table.  To the word after it, such a word counts as a member of its ending.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ ship_by_value(__name__)
 
 #: Words that start the classes one by one, ending groups of the others, and classes.
 WORDS, ENDINGS, CLASSES = 512, 256, 48
-#: The most frequent words whose counts every task holds; the counts of the others are joined.
+#: The most frequent words whose counts and classes every task holds; those of the others are joined.
 HELD_WORDS = 200_000
 #: Occurrences from which a word gets a class of its own choice, how often all words choose, and units in a stored run.
 LEAST, ROUNDS, RUN = 10, 3, 256
@@ -155,7 +159,7 @@ def _tally(runs: DataFrame, label: np.ndarray, words: int) -> tuple[np.ndarray,
     return table.reshape(CLASSES, CLASSES), counted.where("word >= 0")
 
 
-def _choose(near: DataFrame, table: np.ndarray) -> pd.DataFrame:
+def _choose(near: DataFrame, table: np.ndarray) -> DataFrame:
     """The class that makes each word's neighbours most likely: ``(word, label)``."""
     after = np.log(table.T + SMOOTH_STEP) - np.log(table.sum(axis=1) + 1)
     before = np.log(table + SMOOTH_STEP) - np.log(table.sum(axis=0) + 1)
@@ -169,7 +173,7 @@ def _choose(near: DataFrame, table: np.ndarray) -> pd.DataFrame:
             yield pd.DataFrame({"word": batch["word"], "label": (n @ weight).argmax(axis=1)})
 
     return near.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n")) \
-        .mapInPandas(best, "word int, label int").toPandas()
+        .mapInPandas(best, "word long, label int")
 
 
 def _likelihood(table: np.ndarray) -> float:
@@ -191,9 +195,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ``doc_id`` are scored each.  An empty table gives no rows, and without
     training rows every word is equally unlikely.
 
-    Each task holds the counts of the most frequent words only.  The other
-    words of a text are joined to their counts, and since no rare word is a
-    hot key, the join is even.
+    Each task holds the counts and classes of the most frequent words only.
+    The other words of a text are joined to theirs, and since no rare word is
+    a hot key, the join is even.
     """
     spark = docs.sparkSession
     train = docs.where(training).select("text")
@@ -238,7 +242,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     label = exchange_classes(pairs.reshape(width, width))[start]
     steps, near = _tally(runs, label, words)
     for _ in range(ROUNDS if words > WORDS else 0):
-        chosen = _choose(near, steps)
+        chosen = _choose(near, steps).toPandas()
         moved = label.copy()
         moved[chosen["word"]] = chosen["label"]
         after, near = _tally(runs, moved, words)
@@ -246,9 +250,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         if _likelihood(after) <= _likelihood(steps):
             break
         label, steps = moved, after
-    tokens = steps.sum(axis=0)
-    share = (tokens + 1) / (steps.sum() + CLASSES)
-    steps = np.log10((steps + SMOOTH_STEP * CLASSES * share) / (steps.sum(axis=1, keepdims=True) + SMOOTH_STEP * CLASSES))
     # Words and tokens of each class; the words of an ending are counted without those clustered alone.
     kinds = np.zeros(words + ENDINGS)
     endings = vocabulary.groupBy("ending").count().toPandas()
@@ -256,7 +257,37 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     alone = head.iloc[:words]
     kinds[: len(alone)] = 1
     np.subtract.at(kinds, words + alone["ending"].to_numpy(int), 1)
-    spread = np.log10(tokens + SMOOTH * (np.bincount(label, kinds, CLASSES) + 1))
+    kinds = np.bincount(label, kinds, CLASSES)
+
+    def find_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch):
+                codes, word, ending, _ = _coded(part["text"])
+                count, unit = _find(held.value, words, word, ending)
+                kind = label[unit][codes]
+                free = count[codes] == 0
+                near = pd.DataFrame({"word": word[codes[free]], "beside": CLASSES + np.roll(kind, 1)[free]})
+                yield near.value_counts(sort=False).rename("n").reset_index()
+
+    others = vocabulary.where((size < int(fitting.min())) if len(fitting) else F.lit(True)) \
+        .select("word", "n", F.element_at(F.lit(label[words:].tolist()), F.col("ending") + 1).alias("old"))
+    frequent, chosen = others.where(F.col("n") >= LEAST), None
+    others = others.withColumn("label", F.col("old"))
+    if not frequent.isEmpty():
+        near = stored(train.mapInPandas(find_before, "word long, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+                      .join(frequent.select("word", "old"), "word"), "rare-neighbours")
+        chosen = stored(_choose(near, steps), "rare-classes")
+        moved = near.join(chosen, "word").groupBy("old", "label", "beside").agg(F.sum("n").alias("n")).toPandas().astype(int)
+        changed = frequent.join(chosen, "word").groupBy("old", "label").count().toPandas().astype(int)
+        for column, sign in (("old", -1), ("label", 1)):
+            np.add.at(steps, (moved["beside"] - CLASSES, moved[column]), sign * moved["n"])
+            np.add.at(kinds, changed[column], sign * changed["count"])
+        others = others.drop("label").join(chosen, "word", "left").withColumn("label", F.coalesce("label", "old"))
+    tokens = steps.sum(axis=0)
+    share = (tokens + 1) / (steps.sum() + CLASSES)
+    steps = np.log10((steps + SMOOTH_STEP * CLASSES * share) / (steps.sum(axis=1, keepdims=True) + SMOOTH_STEP * CLASSES))
+    spread = np.log10(tokens + SMOOTH * (kinds + 1))
+    steps -= spread
     base = np.log10(total + SMOOTH * (distinct + 1))
     unseen = float(np.log10(SMOOTH))
 
@@ -266,27 +297,34 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             for part in slices(batch):
                 codes, word, ending, starts = _coded(part["text"])
                 count, unit = _find(held.value, words, word, ending)
-                kind, count, last = label[unit][codes], count[codes], label[unit[-1]]
-                before = np.concatenate([[last], kind[:-1]])
+                kind, count = label[unit][codes], count[codes]
+                before = np.roll(kind, 1)  # The last token ends a text, as the one before the first does.
                 n = np.diff(np.append(starts, len(codes)))
                 row = np.repeat(np.arange(len(part)), n)
                 rare = count == 0
-                tail = pd.DataFrame({"row": row[rare], "word": word[codes[rare]]}).value_counts(sort=False).reset_index()
+                tail = pd.DataFrame({"row": row[rare], "word": word[codes[rare]], "before": before[rare]}).value_counts(sort=False).reset_index()
                 cuts = np.searchsorted(tail["row"].to_numpy(), np.arange(1, len(part)))
                 yield pd.DataFrame({
                     "row": task + done + np.arange(len(part)), "doc_id": part["doc_id"], "n_tokens": n,
                     "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64),
                     "emitted": np.add.reduceat(np.where(count > 0, np.log10(count + SMOOTH), unseen), starts),
-                    "stepped": np.add.reduceat(steps[before, kind] - spread[kind], starts),
-                    "rare": np.split(tail["word"].to_numpy(), cuts), "times": np.split(tail["count"].to_numpy(), cuts)})
+                    "stepped": np.add.reduceat(steps[before, kind], starts),
+                    "rare": np.split(tail["word"].to_numpy(), cuts), "before": np.split(tail["before"].to_numpy(), cuts), "times": np.split(tail["count"].to_numpy(), cuts)})
                 done += len(part)
 
     texts = stored(map_frames(
-        docs.select("doc_id", "text"), score, "row long, doc_id long, n_tokens long, n_known long, emitted double, stepped double, rare array<long>, times array<long>"), "scores")
-    found = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("t"))
-             .select("row", F.col("t.rare").alias("word"), F.col("t.times").alias("times")).join(vocabulary, "word")
-             .groupBy("row").agg(F.sum("times").alias("seen"), F.sum(F.col("times") * (F.log10(F.col("n") + SMOOTH) - unseen)).alias("more")))
+        docs.select("doc_id", "text"), score, "row long, doc_id long, n_tokens long, n_known long, emitted double, stepped double, rare array<long>, before array<int>, times array<long>"), "scores")
+
+    @F.pandas_udf("double")
+    def step_change(before: pd.Series, old: pd.Series, new: pd.Series) -> pd.Series:
+        return pd.Series(steps[before, new] - steps[before, old])
+
+    change = step_change("before", "old", "label") if chosen else F.lit(0.0)
+    found = (texts.select("row", F.explode(F.arrays_zip("rare", "before", "times")).alias("t"))
+             .select("row", F.col("t.rare").alias("word"), "t.before", "t.times").join(others, "word").groupBy("row").agg(
+                 F.sum("times").alias("seen"), F.sum(F.col("times") * (F.log10(F.col("n") + SMOOTH) - unseen)).alias("more"),
+                 F.sum(F.col("times") * change).alias("moved")))
     emitted = F.col("emitted") + F.coalesce("more", F.lit(0.0))
     return texts.join(found, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (emitted - F.col("n_tokens") * float(base)).alias("base_score"), (emitted + F.col("stepped")).alias("score"))
+        (emitted - F.col("n_tokens") * float(base)).alias("base_score"), (emitted + F.col("stepped") + F.coalesce("moved", F.lit(0.0))).alias("score"))
