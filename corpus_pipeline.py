@@ -23,11 +23,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; a document of which nothing remains goes."""
-    cut = line_dedup.dedup_lines(docs)
+    # The documents may have a column of this name already; it stays theirs.
+    cut = line_dedup.dedup_lines(docs.withColumnRenamed("removed_lines", "_own_removed_lines"))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars")))
-    return cut.where("removed_lines = 0 OR text <> ''").select(docs.columns)
+    kept = cut.where("removed_lines = 0 OR text <> ''").drop("removed_lines")
+    return kept.withColumnRenamed("_own_removed_lines", "removed_lines").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
