@@ -17,8 +17,8 @@ from enumera.session import fresh_dir, ship_by_value
 
 ship_by_value(__name__)
 
-#: Characters handled at once inside a task; bounds the memory of the word and character arrays.
-SLICE_CHARS = 4_000_000
+#: Characters handled at once inside a task.  Its word and character arrays take up to about 40 bytes for each.
+SLICE_CHARS = 1_000_000
 
 
 def remainder(doc_id: Column, divisor: int) -> Column:
