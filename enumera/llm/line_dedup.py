@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from enumera.llm.text import hashes, mixed, stored, utf8
 from enumera.session import ship_by_value
@@ -28,7 +29,6 @@ LEAST_WORDS = 50
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-CHUNK_BYTES = StructType([StructField("hash", LongType()), StructField("bytes", BinaryType())])
 CUT = StructType([StructField("text", StringType()), StructField("removed_lines", IntegerType())])
 
 
@@ -68,6 +68,9 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     under one ``doc_id`` are documents of their own, in a fixed order; rows
     that repeat both the id and the text are one document and get the same
     result.  A text of any length is compared whole.  An empty table gives no rows.
+
+    Leave out columns before the call rather than after it: a result that
+    drops some of them shuffles the texts twice.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +81,9 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                                 "line": line, "lines": lines, "hash": hash_})
 
     version = F.xxhash64("text")
-    texts = docs.select("doc_id", version.alias("version"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL AND text <> ''")
+    has_lines = F.expr("doc_id IS NOT NULL AND text IS NOT NULL AND text <> ''")
+    docs = docs.drop("removed_lines")
+    texts = docs.where(has_lines).select("doc_id", version.alias("version"), "text")
     shown = texts.mapInPandas(find, "doc long, version long, line int, lines int, hash long")
     place = F.struct("doc", "version", "line")
     firsts = shown.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
@@ -90,16 +95,19 @@ def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     sources = covering.groupBy("hash", "lines").agg(F.min("first").alias("first")).select("first.*", "lines", "hash")
     places = covering.drop("first").unionByName(sources).groupBy(F.col("doc").alias("of_doc"), F.col("version").alias("of_version")) \
         .agg(F.collect_list(F.struct("line", "lines", "hash")).alias("at"))
-    compared = texts.join(places, F.expr("doc_id = of_doc AND version = of_version")) \
-        .select(F.explode(_chunk_bytes("text", "at.line", "at.lines", "at.hash")).alias("c")).select("c.*")
+    # The comparison and the cut both need the texts beside their chunks.  They read the same rows in the same order, all
+    # columns included, so Spark shuffles the texts once for both.
+    dealt = docs.where(has_lines).withColumn("_version", version).repartition("doc_id", "_version")
+    compared = dealt.join(places, F.expr("doc_id = of_doc AND _version = of_version")).mapInArrow(_chunk_bytes, "hash long, bytes binary")
     unequal = compared.groupBy("hash").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a <> b").select("hash")
     spans = covering.join(unequal, "hash", "left_anti").groupBy(F.col("doc").alias("_of_doc"), F.col("version").alias("_of_version")) \
         .agg(F.collect_list("line").alias("_line"), F.collect_list("lines").alias("_lines"))
-    marked = docs.drop("removed_lines").join(spans, (F.col("doc_id") == F.col("_of_doc")) & (version == F.col("_of_version")), "left")
+    marked = dealt.join(spans, F.expr("doc_id = _of_doc AND _version = _of_version"), "left")
     cut = F.when(F.col("_of_doc").isNotNull(), _without("text", "_line", "_lines"))
     return (marked.withColumn("_cut", cut).withColumn("text", F.coalesce("_cut.text", "text"))
             .withColumn("removed_lines", F.coalesce("_cut.removed_lines", F.lit(0)))
-            .drop("_of_doc", "_of_version", "_line", "_lines", "_cut"))
+            .drop("_version", "_of_doc", "_of_version", "_line", "_lines", "_cut")
+            .unionByName(docs.where(~has_lines).withColumn("removed_lines", F.lit(0))))
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -121,13 +129,16 @@ def _cover(line: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@F.pandas_udf(ArrayType(CHUNK_BYTES))
-def _chunk_bytes(text: pd.Series, line: pd.Series, lines: pd.Series, hash_: pd.Series) -> pd.Series:
-    out = []
-    for t, starts, counts, keys in zip(text, line, lines, hash_):
-        parts = t.split("\n")
-        out.append([{"hash": k, "bytes": utf8("\n".join(parts[s : s + n]))} for s, n, k in zip(starts, counts, keys)])
-    return pd.Series(out)
+def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and the bytes of every chunk that ``at`` lists for a text."""
+    for batch in batches:
+        keys, found = [], []
+        for text, at in zip(batch["text"], batch["at"]):
+            parts = text.as_py().split("\n")
+            for chunk in at.as_py():
+                keys.append(chunk["hash"])
+                found.append(utf8("\n".join(parts[chunk["line"] : chunk["line"] + chunk["lines"]])))
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], ["hash", "bytes"])
 
 
 @F.pandas_udf(CUT)

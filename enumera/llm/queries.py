@@ -61,7 +61,8 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that earlier documents already hold."""
-    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs).select("doc_id", "removed_lines", "text")
 
 
 def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

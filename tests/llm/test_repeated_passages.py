@@ -54,3 +54,17 @@ def test_repeated_ids_and_odd_rows(spark):
     assert sorted(r.removed_lines for r in got if r.doc_id == 1) == [0, 2]
     assert [r.text for r in got if r.doc_id is None] == [passage]
     assert all(r.doc == r.version == "kept" for r in got)
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    rows = [(k, f"passage number {k % 5} of six words\nand a second line, {k}") for k in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    # A plan that doesn't change while it runs shows every shuffle.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = dedup_lines(spark.read.parquet(str(tmp_path / "docs")), LEAST)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert sum(r.removed_lines for r in result.collect()) == 35
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("REPARTITION_BY_COL") == plan.count("ReusedExchange [doc_id") + 1 == 2
