@@ -14,6 +14,7 @@ from enumera.plans.biometric import STRICT_DATE_SQL, py_title_sql
 from enumera.plans.demographic import CLEAN_DEMOGRAPHIC_SQL
 from enumera.plans.enrolment import MIXED_DATE_SQL
 from enumera.plans.profile import LOCALITY_ACTIVITY_ROLLUP_SQL, _canon_district, _canon_sql, locality_activity_rollup
+from enumera.session import materialize
 from enumera.sources.tables import BIOMETRIC, DEMOGRAPHIC, DISTRICT_ALIASES, ENROLMENT, STATE_ALIASES, read_table
 
 
@@ -24,15 +25,18 @@ def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a district sent a registry nothing, which distort its seasons and forecasts."""
-    tables = {"enrolment": enrolment_to_typed(read_table(spark, data_dir, ENROLMENT)),
+    spot = ["state", "district", "date"]
+    # A date is parsed once for each spelling of a place and day, not for every row.
+    tables = {"enrolment": enrolment_to_typed(read_table(spark, data_dir, ENROLMENT).dropDuplicates(spot)),
               "demographic": cleaning.clean_demographic(read_table(spark, data_dir, DEMOGRAPHIC)),
-              "biometric": with_strict_dates(read_table(spark, data_dir, BIOMETRIC))}
+              "biometric": with_strict_dates(read_table(spark, data_dir, BIOMETRIC).dropDuplicates(spot))}
     # Names are canonicalised on the distinct spellings of each day.
     days = reduce(DataFrame.unionByName, [
         t.select(F.lit(name).alias("registry"), "state", "district", "date").dropna().distinct() for name, t in tables.items()])
     named = places.normalize_geography(days, read_table(spark, data_dir, STATE_ALIASES), read_table(spark, data_dir, DISTRICT_ALIASES),
                                        district_col="district")
-    return trends.reporting_gaps(named)
+    # The gaps need the days several times over, so the registries are read once and their few distinct days are kept.
+    return trends.reporting_gaps(materialize(named.distinct(), "reporting_days"))
 
 
 # ---------------------------------------------------------------------------

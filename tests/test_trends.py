@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from enumera.operators.trends import activity_trend, reporting_gaps
+from enumera.plans.trends import reporting_gaps as gaps_of_registries
 
 
 def test_twelve_month_totals_against_the_year_before(spark):
@@ -30,3 +31,17 @@ def test_a_day_on_which_all_are_silent(spark):
     rows = [("r", "S", d, dt.date(2025, 3, k)) for d in "AB" for k in (1, 3)]
     got = reporting_gaps(spark.createDataFrame(rows, "registry string, state string, district string, date date")).collect()
     assert [r.silent_share for r in got] == pytest.approx([1.0, 1.0])
+
+
+def test_the_registries_are_read_once(spark, tmp_path):
+    places = "date string, state string, district string, pincode string"
+    tables = {
+        "enrolment_rows": ([(f"{d:02d}-03-2025", "S", "D", "560001", 1, 1, 1) for d in (1, 1, 4)], f"{places}, age_0_5 int, age_5_17 int, age_18_greater int"),
+        "demographic_rows": ([(f"{d:02d}-03-2025", "S", "D", "560001", "1", "1") for d in (1, 2)], f"{places}, demo_age_5_17 string, demo_age_17_ string"),
+        "biometric_rows": ([(f"{d:02d}-03-2025", "S", "D", "560001", 1, 1) for d in (1, 3)], f"{places}, bio_age_5_17 long, bio_age_17_ long"),
+        "state_aliases": ([], "alias string, state string"), "district_aliases": ([], "state string, alias string, district string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    gaps = gaps_of_registries(spark, str(tmp_path))
+    assert sorted((r.registry, r.first_day.day, r.last_day.day) for r in gaps.collect()) == [("biometric", 2, 2), ("enrolment", 2, 3)]
+    assert not [f for f in gaps.inputFiles() if str(tmp_path) in f and "_rows.parquet" in f]
