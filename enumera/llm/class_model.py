@@ -32,6 +32,8 @@ WORDS, ENDINGS, CLASSES = 512, 256, 48
 HELD_WORDS = 200_000
 #: Occurrences from which a word gets a class of its own choice, how often all words choose, and units in a stored run.
 LEAST, ROUNDS, RUN = 10, 3, 256
+#: Runs that a task takes apart at once; the arrays for their units take up to about 20 KB for each.
+RUNS_AT_ONCE = 1000
 #: Added to every count of a word, and to every count of a class transition.
 SMOOTH, SMOOTH_STEP = 0.1, 0.5
 #: Bytes of an ending, and the token that ends a text: a number that stands for no word.
@@ -42,8 +44,9 @@ def _coded(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     """All tokens with the end tokens: ``(codes, word hashes by code, ending groups by code, where each text begins)``."""
     word, counts, last = word_hashes(texts, LAST_BYTES)
     stops = np.cumsum(counts)
-    word, first, codes = np.unique(np.insert(word.view(np.int64), stops, END), return_index=True, return_inverse=True)
-    ending = np.insert((mixed(last) % np.uint64(ENDINGS)).astype(np.int32), stops, 0)[first]
+    codes, word = pd.factorize(np.insert(word.view(np.int64), stops, END))
+    ending = np.zeros(len(word), np.int32)
+    ending[codes] = np.insert((mixed(last) % np.uint64(ENDINGS)).astype(np.int32), stops, 0)
     return codes, word, ending, (stops + np.arange(len(stops)) - counts).astype(np.int64)
 
 
@@ -124,43 +127,54 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
     return label
 
 
-def _steps(runs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Every unit in the runs that has a next one, and that next one."""
-    unit = np.concatenate([*runs, np.empty(0, np.int32)]).astype(np.int64)
-    inner = np.ones(len(unit), bool)
-    inner[np.cumsum([0, *runs.map(len)])[:-1]] = False
-    second = np.flatnonzero(inner)
-    return unit[second - 1], unit[second]
+def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every unit in the runs that has a next one, and that next one, for :data:`RUNS_AT_ONCE` at a time."""
+    for batch in batches:
+        for k in range(0, len(batch), RUNS_AT_ONCE):
+            runs = batch["units"].iloc[k : k + RUNS_AT_ONCE]
+            unit = np.concatenate(runs.to_list()).astype(np.int64)
+            inner = np.ones(len(unit), bool)
+            inner[np.cumsum([0, *runs.map(len)])[:-1]] = False
+            second = np.flatnonzero(inner)
+            yield unit[second - 1], unit[second]
+
+
+def _listed(near: DataFrame) -> DataFrame:
+    """One row for each word, with its ``beside`` and ``n`` as arrays."""
+    return near.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n"))
 
 
 def _tally(runs: DataFrame, label: np.ndarray, words: int) -> tuple[np.ndarray, DataFrame]:
-    """How often each class follows each other one, and the classes beside each word: ``(word, beside, n)``.
+    """How often each class follows each other one, and the classes beside each word: ``(word, beside, n)`` with arrays.
 
     ``beside`` is the class after the word, or the number of classes plus the class before it.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, near = np.zeros(CLASSES * CLASSES, np.int64), np.zeros(words * 2 * CLASSES, np.int32)
-        for batch in batches:
-            left, right = _steps(batch["units"])
+        for left, right in _steps(batches):
             table += np.bincount(label[left] * CLASSES + label[right], minlength=len(table))
             for word, beside in ((left, label[right]), (right, CLASSES + label[left])):
                 free = (word >= WORDS) & (word < words)
                 key, n = np.unique(word[free] * 2 * CLASSES + beside[free], return_counts=True)
                 near[key] += n.astype(np.int32)
-        yield pd.DataFrame({"word": -1, "beside": np.arange(len(table)), "n": table})
-        used = np.flatnonzero(near)
-        for key in np.split(used, range(1_000_000, len(used), 1_000_000)):
+        # Numbers below 0 stand for the classes themselves, with the classes after them.
+        yield pd.DataFrame({"word": np.repeat(-1 - np.arange(CLASSES), CLASSES), "beside": np.tile(np.arange(CLASSES), CLASSES), "n": table})
+        for k in range(0, len(near), 1_000_000):
+            key = k + np.flatnonzero(near[k : k + 1_000_000])
             yield pd.DataFrame({"word": key // (2 * CLASSES), "beside": key % (2 * CLASSES), "n": near[key]})
 
-    counted = stored(runs.mapInPandas(count, "word int, beside int, n long"), "class-neighbours")
-    steps = counted.where("word < 0").groupBy("beside").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(CLASSES * CLASSES)
-    table[steps["beside"]] = steps["n"]
-    return table.reshape(CLASSES, CLASSES), counted.where("word >= 0")
+    # Every task counts most words, so one shuffle by word adds up the counts and lists them.
+    counted = runs.mapInPandas(count, "word int, beside int, n long").repartition("word").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    counted = stored(_listed(counted), "class-neighbours")
+    steps = counted.where("word < 0").toPandas()
+    table = np.zeros((CLASSES, CLASSES))
+    for word, beside, n in steps.itertuples(index=False):
+        table[-1 - word, beside] = n
+    return table, counted.where("word >= 0")
 
 
 def _choose(near: DataFrame, table: np.ndarray) -> DataFrame:
-    """The class that makes each word's neighbours most likely: ``(word, label)``."""
+    """The class that makes each word's listed neighbours most likely: ``(word, label)``."""
     after = np.log(table.T + SMOOTH_STEP) - np.log(table.sum(axis=1) + 1)
     before = np.log(table + SMOOTH_STEP) - np.log(table.sum(axis=0) + 1)
     weight = np.concatenate([after, before])
@@ -172,8 +186,7 @@ def _choose(near: DataFrame, table: np.ndarray) -> DataFrame:
             n = np.bincount(key, np.concatenate([*batch["n"], np.empty(0)]), len(batch) * 2 * CLASSES).reshape(len(batch), -1)
             yield pd.DataFrame({"word": batch["word"], "label": (n @ weight).argmax(axis=1)})
 
-    return near.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n")) \
-        .mapInPandas(best, "word long, label int")
+    return near.mapInPandas(best, "word long, label int")
 
 
 def _likelihood(table: np.ndarray) -> float:
@@ -230,8 +243,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(width * width, np.int64)
-        for batch in batches:
-            left, right = _steps(batch["units"])
+        for left, right in _steps(batches):
             pairs += np.bincount(start[left] * width + start[right], minlength=len(pairs))
         used = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": used, "n": pairs[used]})
@@ -241,11 +253,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     pairs[counted["pair"]] = counted["n"]
     label = exchange_classes(pairs.reshape(width, width))[start]
     steps, near = _tally(runs, label, words)
-    for _ in range(ROUNDS if words > WORDS else 0):
+    for more in reversed(range(ROUNDS if words > WORDS else 0)):
         chosen = _choose(near, steps).toPandas()
         moved = label.copy()
         moved[chosen["word"]] = chosen["label"]
-        after, near = _tally(runs, moved, words)
+        # Neighbours are counted for the next round to choose by, and the last has none.
+        after, near = _tally(runs, moved, words if more else 0)
         # All words choose at once, so a round can also make things worse; then the last one stands.
         if _likelihood(after) <= _likelihood(steps):
             break
@@ -276,7 +289,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     if not frequent.isEmpty():
         near = stored(train.mapInPandas(find_before, "word long, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
                       .join(frequent.select("word", "old"), "word"), "rare-neighbours")
-        chosen = stored(_choose(near, steps), "rare-classes")
+        chosen = stored(_choose(_listed(near), steps), "rare-classes")
         moved = near.join(chosen, "word").groupBy("old", "label", "beside").agg(F.sum("n").alias("n")).toPandas().astype(int)
         changed = frequent.join(chosen, "word").groupBy("old", "label").count().toPandas().astype(int)
         for column, sign in (("old", -1), ("label", 1)):

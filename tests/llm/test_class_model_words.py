@@ -4,7 +4,10 @@ All texts are made up for the tests.
 """
 
 import random
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +44,18 @@ def test_probabilities_of_all_short_texts_add_up(spark, monkeypatch, held):
     assert all(r.n_known == r.n_tokens for r in got)
     # These are all texts of up to two words.  An end follows two of five words, whichever they are: 0.4 + 0.6 * 0.4.
     assert sum(10**r.score for r in got) == pytest.approx(0.64, abs=0.03)
+
+
+def test_neighbours_are_added_up_over_all_tasks(spark):
+    # Units from 512 to 519 are words that choose a class; the others have a fixed one.
+    words, first = class_model.WORDS + 8, class_model.WORDS
+    rng = random.Random(3)
+    label = np.array([rng.randrange(class_model.CLASSES) for _ in range(words + class_model.ENDINGS)])
+    runs = [[rng.randrange(first - 4, words + 4) for _ in range(rng.randrange(1, 40))] for _ in range(200)]
+    steps, near = class_model._tally(spark.createDataFrame([(r,) for r in runs], "units array<int>").repartition(5), label, words)
+    pairs = [pair for run in runs for pair in pairwise(run)]
+    beside = Counter((a, label[b]) for a, b in pairs if first <= a < words)
+    beside += Counter((b, class_model.CLASSES + label[a]) for a, b in pairs if first <= b < words)
+    found = [(r.word, b, n) for r in near.collect() for b, n in zip(r.beside, r.n, strict=True)]
+    assert sorted(found) == sorted((*key, n) for key, n in beside.items())
+    assert {(a, b): n for (a, b), n in np.ndenumerate(steps) if n} == Counter((label[a], label[b]) for a, b in pairs)
