@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -124,6 +125,26 @@ def test_words_apart_from_their_punctuation_give_the_vocabularys_ids():
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_words_of_many_texts_are_encoded_once_and_together(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 300)
+    monkeypatch.setattr(token_files, "TOGETHER", 7)
+    path = os.path.join(tokenizer_dir(), token_files.VOCABULARY)
+    reference, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    for seed in range(8):
+        rows = [*ODD, *texts(seed, 20), *(t.title().replace(" ", ", ") for t in texts(seed, 20))]
+        ids, ends = encoder.encode_all(pa.array(rows), (1,))
+        want = [[*reference.encode(t or "", add_special_tokens=False).ids, 1] for t in rows]
+        assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want and ends[-1] == len(ids)
+    # Capitals and punctuation make no new words.
+    encoder.clear()
+    encoder.encode("some words")
+    known = len(encoder)
+    encoder.encode("Some WORDS some Words")
+    assert len(encoder) == known
+    encoder.encode("Some, words, WORDS, some,")
+    assert len(encoder) == known + 1
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rows = [*enumerate([*ODD, *texts(7, 40), "many  " * 3000]), (None, "no id"), (BIG, "large id"), (5, "a repeated id")]
     path = token_files.write_token_files(documents(spark, rows).repartition(6), str(tmp_path / "tokens"))
