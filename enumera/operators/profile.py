adult_change_histogram: compute the values once

Symptom: adult_change_histogram shuffled its rows twice: 132 MB for 32 MB of demographic rows.
Evidence: The histogram reads its values for their range and again to count them. Each time the rows were cleaned, shuffled and put in order to find the adult change.
Fix: Write the one column of kept values to the work folder, then read the range and the counts from there, as the summary statistics already do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 802 s, shuffle 4.93 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.87 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 436 -> 419 MB; at 6 GB of input CPU 8323 -> 4392 s, shuffle 27.25 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 5.21 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1641 -> 738 s, shuffle 4.37 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.84 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 403 -> 419 MB.

@@ -103,13 +103,15 @@ def histogram(df: DataFrame, col: str, bins: int = 100, lo: float | None = None,
 
     The edges are ``min + i * (max - min) / bins`` as in NumPy; a value at the
     maximum falls in the last bin, and a constant column is widened by 0.5 on
-    each side.  The range (two numbers) is read first; counting is a grouped count.
+    each side.  The kept values are written once, since they are read twice: for
+    the range (two numbers), then for a grouped count.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if lo is not None:
         values = values.filter(F.col("v") >= float(lo))
     if hi is not None:
         values = values.filter(F.col("v") <= float(hi))
+    values = materialize(values, "histogram-values")
     lo_hi = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
     if lo_hi is None or lo_hi["mn"] is None:
         return values.sparkSession.createDataFrame([], "bin int, lower double, upper double, count bigint")

@@ -46,6 +46,12 @@ def test_feature_lag_is_spread_by_day_chunks(spark, small_dir):
     assert "hashpartitioning(pincode" in plan and "_bucket" in plan
 
 
+def test_histogram_does_not_compute_its_values_again(spark, small_dir):
+    from enumera.plans import profile
+    plan = plan_of(profile.adult_change_histogram(spark, small_dir))
+    assert "Window" not in plan and "pincode" not in plan
+
+
 def test_month_filter_runs_before_the_aggregate(spark, small_dir):
     from enumera.plans import enrolment
     df = enrolment.service_status(spark, small_dir)

@@ -67,6 +67,10 @@ def test_histogram_bins(spark):
     assert out[0].lower == 0.0 and out[-1].upper == 10.0
     const = profile.histogram(spark.createDataFrame([(3.0,), (3.0,)], "v double"), "v", bins=2).orderBy("bin").collect()
     assert [r["count"] for r in const] == [0, 2] and const[0].lower == 2.5
+    twice = spark.createDataFrame([(0.0,), (None,), (10.0,)] * 2, "v double")
+    assert [r["count"] for r in profile.histogram(twice, "v", bins=2).orderBy("bin").collect()] == [2, 2]
+    for rows in ([], [(None,)]):
+        assert profile.histogram(spark.createDataFrame(rows, "v double"), "v").collect() == []
 
 
 def test_seasonal_mean_over_years_with_rows(spark):
