@@ -7,7 +7,7 @@ map-side before the shuffle) followed, for the rankings, by a top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enumera.functions.numbers import EPS, ratio_or_inf
@@ -86,14 +86,36 @@ def state_migration(df: DataFrame) -> DataFrame:
     return _geo(df, ["state"]).groupBy("state").agg(F.avg("adult_change").alias("avg_monthly_adult_change"))
 
 
+def _event_order():
+    return [*pincode_order(), F.col("date").asc_nulls_last(), F.col("row_id").asc()]
+
+
 def shock_events(df: DataFrame, threshold: float = -500.0, n: int = 10,
                  bucket_width: int = 1 << 20) -> DataFrame:
-    """Rows whose change of adult_change falls below ``threshold``."""
-    shocked = migration_shock(df.select("row_id", "date", "state", "district", "pincode", ADULT, "adult_change"),
+    """Rows whose change of adult_change falls below ``threshold``.
+
+    ``df`` may lack state and district; :func:`with_places` adds them.
+    """
+    names = [c for c in DISTRICT if c in df.columns]
+    shocked = migration_shock(df.select("row_id", "date", *names, "pincode", ADULT, "adult_change"),
                               bucket_width=bucket_width)
     hits = shocked.filter(F.col("shock") < F.lit(float(threshold)))
-    order = [*pincode_order(), F.col("date").asc_nulls_last(), F.col("row_id").asc()]
-    return hits.orderBy(*order).limit(n).select(
+    return hits.orderBy(*_event_order()).limit(n)
+
+
+def with_places(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add state and district of the clean row that each event came from.
+
+    If an id comes more than once, each event takes another row that is like it.
+    """
+    values = F.struct("date", "pincode", ADULT)
+    number = F.row_number().over(Window.partitionBy("row_id", "_event").orderBy("shock"))
+    numbered = events.withColumn("_event", values).withColumn("_number", number)
+    rows = rows.select("row_id", *DISTRICT, values.alias("_row"))
+    alike_first = F.col("_row").eqNullSafe(F.col("_event")).desc()
+    choice = F.row_number().over(Window.partitionBy("row_id", "_event", "_number").orderBy(alike_first, *DISTRICT))
+    placed = rows.join(numbered, "row_id").withColumn("_choice", choice).filter("_choice = _number")
+    return placed.orderBy(*_event_order()).select(
         "row_id", "date", "state", "district", "pincode", ADULT, "adult_change", "shock")
 
 

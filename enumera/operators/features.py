@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enumera.functions.numbers import EPS
-from enumera.operators.windows import day_number_nulls_last, ordered_lag
+from enumera.operators.windows import day_number_nulls_last, day_of_number, ordered_lag
 
 CHILD, ADULT = "demo_age_5_17", "demo_age_17_"
 
@@ -35,25 +35,30 @@ def child_share(df: DataFrame, child: str = CHILD) -> DataFrame:
     return df.withColumn("child_share", F.col(child) / (F.col("total_population_proxy") + F.lit(EPS)))
 
 
+def _lag_by_date(df: DataFrame, value: str, out: str, bucket_width: int) -> DataFrame:
+    """Add ``out`` = ``value`` of the pincode's previous row; rows are shuffled with the day's number as their date."""
+    numbered = df.withColumn("date", day_number_nulls_last("date"))
+    lagged = ordered_lag(numbered, "pincode", "date", "row_id", value, out, bucket_width)
+    return lagged.withColumn("date", day_of_number("date"))
+
+
 def migration_proxy(df: DataFrame, adult: str = ADULT, fill_first: float | None = 0.0,
                     bucket_width: int = 1 << 20) -> DataFrame:
     """``adult_change`` = adult minus the previous row's, per pincode by date.
 
     ``fill_first=None`` leaves the first row of each pincode null.
     """
-    keyed = df.withColumn("_day", day_number_nulls_last("date"))
-    lagged = ordered_lag(keyed, "pincode", "_day", "row_id", adult, "_prev_adult", bucket_width)
+    lagged = _lag_by_date(df, adult, "_prev_adult", bucket_width)
     change = F.col(adult) - F.col("_prev_adult")
     if fill_first is not None:
         change = F.coalesce(change, F.lit(float(fill_first)))
-    return lagged.withColumn("adult_change", change).drop("_prev_adult", "_day")
+    return lagged.withColumn("adult_change", change).drop("_prev_adult")
 
 
 def migration_shock(df: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     """``shock`` = ``adult_change`` minus the previous row's; null on the first row."""
-    keyed = df.withColumn("_day", day_number_nulls_last("date"))
-    lagged = ordered_lag(keyed, "pincode", "_day", "row_id", "adult_change", "_prev_change", bucket_width)
-    return lagged.withColumn("shock", F.col("adult_change") - F.col("_prev_change")).drop("_prev_change", "_day")
+    lagged = _lag_by_date(df, "adult_change", "_prev_change", bucket_width)
+    return lagged.withColumn("shock", F.col("adult_change") - F.col("_prev_change")).drop("_prev_change")
 
 
 FEATURE_COLUMNS = ["dependency_ratio", "adult_change", "total_population_proxy", "child_share"]

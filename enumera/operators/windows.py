@@ -34,6 +34,11 @@ def day_number_nulls_last(c) -> Column:
     return F.coalesce(F.unix_date(col).cast("long"), F.lit(NULLS_LAST_DAY).cast("long"))
 
 
+def day_of_number(c: str) -> Column:
+    """The date that :func:`day_number_nulls_last` numbered."""
+    return F.date_from_unix_date(F.nullif(F.col(c), F.lit(NULLS_LAST_DAY)).cast("int"))
+
+
 def ordered_lag(df: DataFrame, key: str, order_col: str, tiebreak: str, value: str,
                 out: str, bucket_width: int = 1 << 20, whole_key_rows: int = WHOLE_KEY_ROWS) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same ``key``.

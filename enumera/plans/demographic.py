@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enumera.operators import cleaning, demographic as demo
 from enumera.operators.features import (ADULT, CHILD, child_share, dependency_ratio, engineer_features,
@@ -71,9 +72,12 @@ def state_migration(spark, data_dir):
 
 def shock_events(spark, data_dir, threshold: float = -500.0, n: int = 10):
     # The second lag starts from the written result of the first, so the raw rows are cleaned and sorted once.
-    columns = ["row_id", "date", "state", "district", "pincode", ADULT, "adult_change"]
+    # Place names would be half of what both lags shuffle, so they are read for the n events only.
+    columns = ["row_id", "date", "pincode", ADULT, "adult_change"]
     changes = materialize(demographic_features(spark, data_dir).select(*columns), "adult-changes")
-    return demo.shock_events(changes, threshold, n)
+    events = materialize(demo.shock_events(changes, threshold, n), "shock-events")
+    ids = [row.row_id for row in events.select("row_id").collect()]
+    return demo.with_places(events, clean_demographic(spark, data_dir).filter(F.col("row_id").isin(ids)))
 
 
 def state_dependency(spark, data_dir, n: int = 10):

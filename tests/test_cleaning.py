@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enumera.operators import cleaning
-from enumera.operators.demographic import migration_index, shock_events
+from enumera.operators.demographic import migration_index, shock_events, with_places
 from enumera.operators.features import engineer_features, migration_shock
 
 
@@ -59,6 +59,31 @@ def test_features_and_shock(dirty):
     assert migration_index(feats).first().avg_monthly_adult_change == pytest.approx(-5)
 
 
+def test_shock_events_find_their_places(spark):
+    # Made-up rows: ids that come twice, once with other names, a missing date and a copy of a whole row.
+    rows = [(0, "1-1-2024", "S", "D", "100001", "0", "900"), (1, "2-1-2024", "S", "E", "100001", "0", "0"),
+            (1, "2-1-2024", "T", "F", "100002", "0", "7"), (2, "1-1-2024", "T", "F", "100002", "0", "1"),
+            (3, None, "S", "G", "100001", "0", "950"), (4, None, "S", "G", "100001", "0", "5"), (4, None, "S", "G", "100001", "0", "5")]
+    clean = cleaning.clean_demographic(spark.createDataFrame(
+        rows, "row_id long, date string, state string, district string, pincode string, demo_age_5_17 string, demo_age_17_ string"))
+    feats = engineer_features(clean)
+    found = with_places(shock_events(feats.drop("state", "district")), clean).collect()
+    assert found == shock_events(feats).collect()
+    assert [(r.row_id, r.date, r.district, r.shock) for r in found] == [
+        (1, dt.date(2024, 1, 2), "E", -900), (4, None, "G", -1895)]
+
+
+def test_events_alike_but_for_their_names_take_one_name_each(spark):
+    # Made-up rows: the id 2 comes twice, on one day and with one count, in two districts.
+    schema = "row_id long, date date, state string, district string, pincode string, demo_age_17_ double, adult_change double"
+    day = dt.date(2024, 1, 1)
+    rows = [(1, day, "S", "D", "100001", 5.0, 2000.0), (2, day, "S", "D", "100001", 5.0, 1000.0), (2, day, "S", "E", "100001", 5.0, 1000.0),
+            (3, day, "S", "D", "100001", 5.0, 0.0)]
+    changes = spark.createDataFrame(rows, schema)
+    found = with_places(shock_events(changes.drop("state", "district"), threshold=1), changes).collect()
+    assert sorted((r.row_id, r.district, r.shock) for r in found if r.row_id == 2) == [(2, "D", -1000), (2, "E", 0)]
+
+
 def test_first_row_can_stay_null(dirty):
     from enumera.operators.features import migration_proxy
     feats = migration_proxy(cleaning.clean_demographic(dirty), fill_first=None)

@@ -52,6 +52,17 @@ def test_histogram_does_not_compute_its_values_again(spark, small_dir):
     assert "Window" not in plan and "pincode" not in plan
 
 
+def test_shocks_are_found_without_place_names(spark, small_dir, monkeypatch):
+    from enumera.plans import demographic
+    shuffled = []
+    find = demographic.demo.shock_events
+    monkeypatch.setattr(demographic.demo, "shock_events", lambda df, *args: shuffled.append(df.columns) or find(df, *args))
+    found = demographic.shock_events(spark, small_dir)
+    assert len(shuffled) == 1 and not {"state", "district"} & set(shuffled[0])
+    assert {"state", "district"} <= set(found.columns)
+    assert demographic.shock_events(spark, small_dir, threshold=-1e9).collect() == []
+
+
 def test_month_filter_runs_before_the_aggregate(spark, small_dir):
     from enumera.plans import enrolment
     df = enrolment.service_status(spark, small_dir)
